@@ -74,7 +74,11 @@ def dot_const(a: Column | str, w: Sequence[float]) -> Column:
 
 
 def squared_distance_const_sql(a: str, c: Sequence[float]) -> str:
-    if len(c) > UNROLL_LIMIT:
+    return _sq_dist_sql(a, c, len(c) <= UNROLL_LIMIT)
+
+
+def _sq_dist_sql(a: str, c: Sequence[float], unrolled: bool) -> str:
+    if not unrolled:
         return (f"aggregate(zip_with({a}, {array_sql(c)}, (p, q) -> (p - q) * (p - q)), 0D, "
                 f"(acc, v) -> acc + v)")
     diffs = [f"({a}[{i}] - {double_sql(v)})" for i, v in enumerate(c)]
@@ -93,7 +97,10 @@ def nearest_centre(a: Column | str, centres: Sequence[Sequence[float]]) -> Colum
     lower centre id.
     """
     name = _name(a)
-    cands = [f"named_struct('sq_distance', {squared_distance_const_sql(name, c)}, "
+    # Unrolled terms for all centres must fit one generated method; past that
+    # size each centre becomes one array literal.
+    unrolled = sum(len(c) for c in centres) <= UNROLL_LIMIT
+    cands = [f"named_struct('sq_distance', {_sq_dist_sql(name, c, unrolled)}, "
              f"'cluster', {i})" for i, c in enumerate(centres)]
     return F.expr(cands[0] if len(cands) == 1 else "least(" + ", ".join(cands) + ")")
 

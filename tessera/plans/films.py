@@ -12,6 +12,8 @@ collapse map-side.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from tessera.operators.clustering import (as_vectors, assign_nearest, centres_fr
 from tessera.operators.factorization import FactorModel, fit_als
 from tessera.operators.features import hash_unit
 from tessera.operators.ranking import top_k, top_n_per_group
-from tessera.operators.sizing import broadcast_if_small, collect_bounded
+from tessera.operators.sizing import collect_bounded
 from tessera.plans.common import small_frame
 from tessera.session import new_run_dir
 from tessera.sources.lines import validate_ratings
@@ -292,7 +294,7 @@ HOLDOUT_KS = (2, 3, 4, 5, 10, 20)
 
 
 def film_k_holdout_sweep(spark: SparkSession, base_dir: str, ks: tuple[int, ...] = HOLDOUT_KS,
-                         train_share: float = 0.6, seed: int = 123) -> DataFrame:
+                         train_share: float = 0.6, seed: int = 123, parallel: int = 4) -> DataFrame:
     """Held-out k-means cost on film and user factors for each k.
 
     Ids are split 60/40 by a seeded hash; k-means (10 iterations, best of
@@ -300,19 +302,25 @@ def film_k_holdout_sweep(spark: SparkSession, base_dir: str, ks: tuple[int, ...]
     distances is measured on the other 40%.
     """
     model, _ = fit_rating_model(spark, base_dir, 50, 7, 0.1)
-    rows = []
+    tasks = []
     for side, factors in (("item", model.item_factors()), ("user", model.user_factors())):
         vecs = factors.select("id", F.transform("factors", lambda x: x.cast("double")).alias("features"))
         vecs = as_vectors(vecs).withColumn("_u", hash_unit(F.col("id"), seed))
         train = vecs.filter(F.col("_u") < train_share).persist(StorageLevel.MEMORY_AND_DISK)
         test = vecs.filter(F.col("_u") >= train_share).persist(StorageLevel.MEMORY_AND_DISK)
         n_train, n_test = train.count(), test.count()
-        for k in ks:
-            if n_train < k:
-                continue
-            centres = centres_of(fit_best_of(train, k, 10, CLUSTER_SEEDS))
-            cost = assign_nearest(test, centres).agg(F.sum("sq_distance")).first()[0]
-            rows.append((side, k, n_train, n_test, cost))
+        tasks += [(side, k, train, test, n_train, n_test) for k in ks if n_train >= k]
+
+    def run(task):
+        side, k, train, test, n_train, n_test = task
+        centres = centres_of(fit_best_of(train, k, 10, CLUSTER_SEEDS))
+        cost = assign_nearest(test, centres).agg(F.sum("sq_distance")).first()[0]
+        return (side, k, n_train, n_test, cost)
+
+    # The fits are independent jobs over cached inputs; a few driver threads
+    # let the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = list(pool.map(run, tasks))
     return small_frame(spark, rows, "side string, k int, n_train bigint, n_holdout bigint, "
                                     "holdout_cost double")
 
@@ -327,5 +335,3 @@ def film_factor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_if(F.col("v") != 0).alias("nonzero"))
             .select("side", F.col("j").cast("int"), "mean", "min", "max", "variance", "nonzero"))
 
-
-__all__ = ["broadcast_if_small"]

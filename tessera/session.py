@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -82,3 +83,31 @@ def _join(*parts: str) -> str:
     if "://" in head:
         return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
     return os.path.join(head, *rest)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Jobs that run Python over Arrow batches pickle functions that import
+    ``tessera``; the package is zipped into the checkpoint folder and added
+    with ``addPyFile`` so every executor receives it.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    target_dir = root if "://" not in root else tempfile.mkdtemp(prefix="tessera-pkg-")
+    target = os.path.join(target_dir, f"tessera-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
