@@ -31,7 +31,6 @@ from tessera.sources.lines import validate_ratings
 from tessera.sources.tables import read_table, write_table
 
 MAX_GENRES = 10_000
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp")
 
 
 # ---------------------------------------------------------------- current ratings
@@ -39,7 +38,8 @@ EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp")
 def reduce_to_current(rows: DataFrame) -> DataFrame:
     """One row per (user_id, item_id): the latest rating, NULL times oldest, ties to the higher rating."""
     latest = F.max(F.struct(F.col("rated_at").isNotNull().alias("has_time"),
-                            F.coalesce(F.col("rated_at"), EPOCH).alias("t"),
+                            F.coalesce(F.col("rated_at"), F.timestamp_seconds(F.lit(0)))
+                            .alias("t"),
                             F.col("rating").alias("rating"),
                             F.col("rated_at").alias("rated_at"))).alias("m")
     return (rows.groupBy("user_id", "item_id").agg(latest)

@@ -57,7 +57,7 @@ def parse_cover_lines(lines: DataFrame) -> Parsed:
     well_formed = (F.size(f) == COVER_FIELDS) & _all_match(f, INTEGER)
     df = lines.withColumn("_f", f)
     nums = _doubles(F.col("_f"))
-    label = F.element_at(nums, COVER_FIELDS) - 1.0
+    label = F.try_element_at(nums, F.lit(COVER_FIELDS)) - 1.0
     ok = well_formed & label.between(0.0, 6.0)
     features = F.concat(
         F.slice(nums, 1, 10),
@@ -91,7 +91,7 @@ def parse_page_lines(lines: DataFrame) -> Parsed:
     f = _split(F.translate(F.col("line"), '"', ""), "\t")
     df = lines.withColumn("_f", f)
     fields = F.col("_f")
-    label_txt = F.element_at(fields, PAGE_FIELDS)
+    label_txt = F.try_element_at(fields, F.lit(PAGE_FIELDS))
     ok = (F.size(fields) == PAGE_FIELDS) & label_txt.isin("0", "1")
     feats = F.transform(
         F.slice(fields, 5, PAGE_FEATURES),
@@ -102,7 +102,7 @@ def parse_page_lines(lines: DataFrame) -> Parsed:
         .otherwise(F.lit("label not 0 or 1"))
     return _split_by(
         df, ok,
-        [F.col("line_no"), F.element_at(fields, 4).alias("category"),
+        [F.col("line_no"), F.try_element_at(fields, F.lit(4)).alias("category"),
          feats.alias("features"), label_txt.cast("double").alias("label")],
         [F.col("line_no"), F.col("line"), reason.alias("reason")],
     )
@@ -129,7 +129,7 @@ def parse_connection_lines(lines: DataFrame) -> Parsed:
         .otherwise(F.lit("non-numeric feature"))
     return _split_by(
         df, ok,
-        [F.col("line_no"), F.element_at(fields, CONN_FIELDS).alias("label"),
+        [F.col("line_no"), F.try_element_at(fields, F.lit(CONN_FIELDS)).alias("label"),
          _doubles(raw).alias("features")],
         [F.col("line_no"), F.col("line"), reason.alias("reason")],
     )
