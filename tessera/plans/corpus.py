@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import has_digit, is_vocabulary_candidate, space_tokens, word_tokens
+from tessera.functions.text import (STOP_WORDS, has_digit, is_vocabulary_candidate, space_tokens,
+                                    word_tokens)
 from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.plans.common import parent_folder
 from tessera.session import new_run_dir
@@ -101,3 +102,64 @@ def vocabulary_sample(spark: SparkSession, base_dir: str, fraction: float = 0.3,
                       seed: int = 42, n: int = 100) -> DataFrame:
     """A with-replacement sample of vocabulary rows, at most n of them."""
     return vocabulary(posts(spark, base_dir)).sample(True, fraction, seed).limit(n)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of the same results over the ``posts`` table, used by
+# the tests as an independent check of the DataFrame plans above.
+
+_WORD_TOKENS_SQL = """
+WITH docs AS (
+  SELECT path, regexp_replace(text, '[^A-Za-z0-9_]+$', '') AS t FROM posts),
+tokens AS (
+  SELECT path, lower(unnest(regexp_split_to_array(t, '[^A-Za-z0-9_]+'))) AS token
+  FROM docs WHERE t <> '')"""
+
+_STOP_WORDS_SQL = ", ".join(f"'{w}'" for w in STOP_WORDS)
+
+_VOCABULARY_SQL = _WORD_TOKENS_SQL + f""",
+vocab AS (
+  SELECT token, count(*) AS n FROM tokens
+  WHERE NOT regexp_matches(token, '[0-9]') AND token NOT IN ({_STOP_WORDS_SQL})
+    AND length(token) >= 2
+  GROUP BY token HAVING count(*) >= 2)"""
+
+DOCUMENTS_PER_GROUP_SQL = """
+SELECT regexp_extract(path, '([^/]*)/[^/]*$', 1) AS "group", count(*) AS n
+FROM posts GROUP BY 1"""
+
+VOCABULARY_SQL = _VOCABULARY_SQL + "\nSELECT token, n FROM vocab"
+
+SPACE_TOKEN_COUNTS_SQL = """
+SELECT token, count(*) AS n FROM (
+  SELECT lower(unnest(string_split(regexp_replace(text, ' +$', ''), ' '))) AS token FROM posts)
+GROUP BY token"""
+
+VOCABULARY_FUNNEL_SQL = _VOCABULARY_SQL + """,
+spaced AS (
+  SELECT DISTINCT lower(unnest(string_split(regexp_replace(text, ' +$', ''), ' '))) AS token
+  FROM posts),
+words AS (SELECT DISTINCT token FROM tokens)
+SELECT 'space' AS stage, (SELECT count(*) FROM spaced) AS n_distinct
+UNION ALL SELECT 'words', (SELECT count(*) FROM words)
+UNION ALL SELECT 'no_digits', (SELECT count(*) FROM words WHERE NOT regexp_matches(token, '[0-9]'))
+UNION ALL SELECT 'vocabulary', (SELECT count(*) FROM vocab)"""
+
+EXTREME_TOKENS_SQL = _VOCABULARY_SQL + """
+SELECT * FROM (
+  SELECT 'top' AS "end", CAST(row_number() OVER (ORDER BY n DESC, token) AS INTEGER) AS rank,
+         token, n FROM vocab
+  UNION ALL
+  SELECT 'bottom', CAST(row_number() OVER (ORDER BY n, token) AS INTEGER), token, n FROM vocab)
+WHERE rank <= 20"""
+
+GROUP_TOP_TOKENS_SQL = _WORD_TOKENS_SQL + f""",
+counts AS (
+  SELECT regexp_extract(path, '([^/]*)/[^/]*$', 1) AS "group", token, count(*) AS n FROM tokens
+  WHERE NOT regexp_matches(token, '[0-9]') AND token NOT IN ({_STOP_WORDS_SQL})
+    AND length(token) >= 2
+  GROUP BY 1, 2 HAVING count(*) >= 2),
+ranked AS (
+  SELECT "group", CAST(row_number() OVER (PARTITION BY "group" ORDER BY n DESC, token) AS INTEGER)
+         AS rank, token, n FROM counts)
+SELECT * FROM ranked WHERE rank <= 10"""

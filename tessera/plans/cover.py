@@ -155,3 +155,42 @@ def cover_tree_grid_search(spark: SparkSession, base_dir: str,
                               F.col("depth"), F.col("bins")])
     return ranked.select("impurity", "depth", "bins", "train_accuracy", "validation_accuracy",
                          F.col("rank").cast("int"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same results as plain SQL over ``cover_lines``, used by the tests as an
+# independent check of the DataFrame plans above.
+
+_COVER_EXAMPLES_SQL = """
+WITH f AS (SELECT line_no, string_split(line, ',') AS a FROM cover_lines),
+ok AS (
+  SELECT line_no, list_transform(a, lambda x: CAST(x AS DOUBLE)) AS v FROM f
+  WHERE len(a) = 55 AND list_bool_and(list_transform(a, lambda x: regexp_full_match(x, '-?[0-9]+')))),
+examples AS (
+  SELECT line_no, v[55] - 1 AS label,
+         list_concat(v[1:10],
+                     [CAST(coalesce(list_position(v[11:14], 1.0), 0) - 1 AS DOUBLE)],
+                     [CAST(coalesce(list_position(v[15:54], 1.0), 0) - 1 AS DOUBLE)]) AS features
+  FROM ok WHERE v[55] - 1 BETWEEN 0 AND 6),
+split AS (
+  SELECT line_no, label,
+         CAST(('0x' || substr(md5('42:' || CAST(line_no AS VARCHAR)), 1, 8)) AS BIGINT)
+           / CAST(4294967296 AS DOUBLE) AS u
+  FROM examples)"""
+
+COVER_EXAMPLES_SQL = _COVER_EXAMPLES_SQL + "\nSELECT line_no, label, features FROM examples"
+
+COVER_CLASS_PRIORS_SQL = _COVER_EXAMPLES_SQL + """
+SELECT label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM examples GROUP BY label"""
+
+COVER_SPLIT_SQL = _COVER_EXAMPLES_SQL + """
+SELECT line_no, label,
+       CASE WHEN u < 0.8 THEN 'train' WHEN u < 0.9 THEN 'validation' ELSE 'test' END AS part
+FROM split"""
+
+COVER_RANDOM_GUESS_SQL = _COVER_EXAMPLES_SQL + """,
+p AS (SELECT label, count(*) / sum(count(*)) OVER () AS p FROM split WHERE u < 0.8 GROUP BY label),
+q AS (SELECT label, count(*) / sum(count(*)) OVER () AS q FROM split
+      WHERE u >= 0.8 AND u < 0.9 GROUP BY label)
+SELECT coalesce(sum(p * q), 0.0) AS accuracy FROM p JOIN q USING (label)"""

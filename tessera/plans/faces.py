@@ -155,3 +155,11 @@ def face_pca_svd_agreement(spark: SparkSession, base_dir: str, k: int = K,
                      lambda j: F.abs(F.element_at("scores", j + 1) -
                                      F.element_at("scores", j + 1 + width)) <= tolerance)
     return scored.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(close).alias("n_match"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+IMAGE_INVENTORY_SQL = """
+SELECT regexp_extract(path, '([^/]*)/[^/]*$', 1) AS person, count(*) AS n_files,
+       CAST(sum(length) AS BIGINT) AS total_bytes
+FROM face_images GROUP BY 1"""

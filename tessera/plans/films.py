@@ -335,3 +335,71 @@ def film_factor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_if(F.col("v") != 0).alias("nonzero"))
             .select("side", F.col("j").cast("int"), "mean", "min", "max", "variance", "nonzero"))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same results as plain SQL over ``ratings``, ``films`` and ``genres``,
+# used by the tests as an independent check of the DataFrame plans above.
+
+_CURRENT_RATINGS_SQL = """
+WITH current AS (
+  SELECT user_id, item_id, rating, rated_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, item_id
+                                 ORDER BY rated_at DESC NULLS LAST, rating DESC) AS rn
+    FROM ratings WHERE rating IS NOT NULL)
+  WHERE rn = 1),
+dictionary AS (
+  SELECT idx, name FROM genres WHERE idx IS NOT NULL AND name IS NOT NULL AND name <> ''),
+film_genres AS (
+  SELECT f.item_id, f.title,
+         coalesce((SELECT list(d.name ORDER BY d.idx, d.name) FROM dictionary d
+                   WHERE f.genre_flags[d.idx + 1] = 1), []::VARCHAR[]) AS genres
+  FROM films f)"""
+
+RATING_HISTOGRAM_SQL = "SELECT rating, count(*) AS n FROM ratings GROUP BY rating"
+
+CLEAN_RATINGS_SQL = """
+SELECT user_id, item_id, rating, rated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_id
+                               ORDER BY rated_at DESC NULLS LAST, rating DESC) AS rn
+  FROM ratings WHERE rating IN (1, 2, 3, 4, 5))
+WHERE rn = 1"""
+
+FILM_GENRES_SQL = _CURRENT_RATINGS_SQL + "\nSELECT item_id, title, genres FROM film_genres"
+
+USER_TOP_RATED_SQL = _CURRENT_RATINGS_SQL + """,
+ranked AS (
+  SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, item_id)
+                       AS INTEGER) AS rank, item_id, rating
+  FROM current)
+SELECT r.user_id, r.rank, r.item_id, r.rating, f.title
+FROM ranked r LEFT JOIN films f ON r.item_id = f.item_id WHERE r.rank <= 10"""
+
+USER_RATING_HISTORY_SQL = _CURRENT_RATINGS_SQL + """
+SELECT c.item_id, c.rating, c.rated_at, f.title
+FROM current c LEFT JOIN films f ON c.item_id = f.item_id
+WHERE c.user_id = (SELECT min(user_id) FROM ratings)"""
+
+GENRE_RATING_PROFILE_SQL = _CURRENT_RATINGS_SQL + """,
+rated AS (
+  SELECT c.user_id, c.rating, unnest(g.genres) AS genre
+  FROM current c JOIN film_genres g ON c.item_id = g.item_id)
+SELECT genre, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating
+FROM rated GROUP BY genre"""
+
+GENRE_SIMILAR_FILMS_SQL = """
+WITH v AS (SELECT item_id, title, CAST(genre_flags AS DOUBLE[]) AS vec FROM films),
+q AS (SELECT vec AS qv FROM v WHERE item_id = 1),
+s AS (
+  SELECT v.item_id, v.title,
+         CASE WHEN sqrt(list_sum(list_transform(vec, lambda x: x * x)))
+                   * sqrt(list_sum(list_transform(qv, lambda x: x * x))) > 0
+              THEN list_sum(list_transform(list_zip(vec, qv), lambda p: p[1] * p[2]))
+                   / (sqrt(list_sum(list_transform(vec, lambda x: x * x)))
+                      * sqrt(list_sum(list_transform(qv, lambda x: x * x))))
+         END AS similarity
+  FROM v, q WHERE v.item_id <> 1),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY similarity DESC NULLS LAST, item_id) AS INTEGER) AS rank,
+         item_id, title, similarity FROM s)
+SELECT * FROM ranked WHERE rank <= 10"""

@@ -204,3 +204,30 @@ def page_feature_set_comparison(spark: SparkSession, base_dir: str) -> DataFrame
     for df in (scaled_only, cat_scaled_df, ex):
         df.unpersist()
     return small_frame(spark, rows, "feature_set string, " + METRICS_SCHEMA)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same results as plain SQL over ``page_lines``, used by the tests as an
+# independent check of the DataFrame plans above.
+
+_PAGE_EXAMPLES_SQL = r"""
+WITH f AS (SELECT line_no, string_split(replace(line, '"', ''), chr(9)) AS a FROM page_lines),
+examples AS (
+  SELECT line_no, a[4] AS category,
+         list_transform(a[5:26], lambda x: coalesce(
+           CASE WHEN regexp_full_match(trim(x), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                THEN TRY_CAST(trim(x) AS DOUBLE) END, 0.0)) AS features,
+         CAST(a[27] AS DOUBLE) AS label
+  FROM f WHERE len(a) = 27 AND a[27] IN ('0', '1'))"""
+
+PAGE_EXAMPLES_SQL = _PAGE_EXAMPLES_SQL + "\nSELECT line_no, category, features, label FROM examples"
+
+PAGE_CATEGORY_INDEX_SQL = _PAGE_EXAMPLES_SQL + """
+SELECT category, CAST(dense_rank() OVER (ORDER BY category) - 1 AS INTEGER) AS idx, count(*) AS n
+FROM examples GROUP BY category"""
+
+PAGE_FEATURE_SUMMARY_SQL = _PAGE_EXAMPLES_SQL + """
+SELECT CAST(j AS INTEGER) AS j, avg(v) AS mean, min(v) AS min, max(v) AS max,
+       var_samp(v) AS variance, count(*) FILTER (WHERE v <> 0) AS nonzero
+FROM (SELECT unnest(range(22)) AS j, unnest(features) AS v FROM examples)
+GROUP BY j"""

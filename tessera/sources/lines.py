@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tables import Parsed
 
-# A whole string of ASCII digits (ids, counts) and an optionally signed integer.
-DIGITS = r"^[0-9]+$"
-INTEGER = r"^-?[0-9]+$"
-# A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Whole-string patterns (``\z`` is the true end of input; ``$`` would also
+# accept a trailing newline): ASCII digits, an optionally signed integer, and a
+# plain decimal number with optional sign, fraction and exponent.
+DIGITS = r"^[0-9]+\z"
+INTEGER = r"^-?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Leading or trailing white space and control characters.
 EDGE_SPACE = r"^[\s\p{Cntrl}]+|[\s\p{Cntrl}]+$"
 

@@ -201,3 +201,23 @@ def online_regression_error(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.pow(F.col("prediction") - F.col("label"), 2)).alias("mse"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LABELED_ROWS_SQL = r"""
+WITH d AS (SELECT DISTINCT seq, received_at, line FROM regression_feed),
+p AS (SELECT seq, received_at, string_split(line, chr(9)) AS parts FROM d),
+q AS (
+  SELECT seq, received_at, trim(parts[1]) AS l,
+         list_transform(string_split(parts[2], ','), lambda v: trim(v)) AS x
+  FROM p WHERE len(parts) = 2),
+r AS (
+  SELECT seq, received_at, TRY_CAST(l AS DOUBLE) AS label,
+         list_transform(x, lambda v: TRY_CAST(v AS DOUBLE)) AS features, l, x
+  FROM q
+  WHERE regexp_full_match(l, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND len(x) = 100
+    AND list_bool_and(list_transform(x, lambda v: regexp_full_match(
+          v, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))))
+SELECT seq, received_at, label, features FROM r
+WHERE isfinite(label) AND list_bool_and(list_transform(features, lambda v: isfinite(v)))"""
