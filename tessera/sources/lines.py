@@ -27,7 +27,8 @@ def _split(line: Column, sep: str) -> Column:
 
 
 def _doubles(arr: Column) -> Column:
-    return F.transform(arr, lambda x: x.cast("double"))
+    # try_cast: validity checks run on every line, malformed ones included.
+    return F.transform(arr, lambda x: x.try_cast("double"))
 
 
 def _all_match(arr: Column, pattern: str) -> Column:
@@ -97,7 +98,7 @@ def parse_page_lines(lines: DataFrame) -> Parsed:
     feats = F.transform(
         F.slice(fields, 5, PAGE_FEATURES),
         lambda x: F.coalesce(
-            F.when(F.trim(x).rlike(DECIMAL), F.trim(x).cast("double")), F.lit(0.0)),
+            F.when(F.trim(x).rlike(DECIMAL), F.trim(x).try_cast("double")), F.lit(0.0)),
     )
     reason = F.when(F.size(fields) != PAGE_FIELDS, F.lit("field count")) \
         .otherwise(F.lit("label not 0 or 1"))

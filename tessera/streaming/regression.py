@@ -54,8 +54,8 @@ def parse_labeled(feed: DataFrame, dims: int = DIMS) -> DataFrame:
     df = df.withColumn("_l", label_txt).withColumn("_x", F.transform(feats_txt, lambda v: F.trim(v)))
     syntax = ((F.size("_p") == 2) & F.col("_l").rlike(DECIMAL) & (F.size("_x") == dims) &
               F.forall("_x", lambda v: v.rlike(DECIMAL)))
-    label = F.when(syntax, F.col("_l").cast("double"))
-    features = F.when(syntax, F.transform("_x", lambda v: v.cast("double")))
+    label = F.when(syntax, F.col("_l").try_cast("double"))
+    features = F.when(syntax, F.transform("_x", lambda v: v.try_cast("double")))
     df = df.withColumn("label", label).withColumn("features", features)
     valid = syntax & _finite(F.col("label")) & F.forall("features", _finite)
     return df.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("_p", "_l", "_x")
