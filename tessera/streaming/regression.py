@@ -70,11 +70,11 @@ def land_labeled(spark: SparkSession, feed_dir: str, out_dir: str, glob: str = "
 
 
 def labeled_table(spark: SparkSession, landing: Landing) -> DataFrame:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(landing.table)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(landing.path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], LABELED_SCHEMA)
-    return landing.read(spark)
+    return landing.read(spark).select(*LABELED_COLUMNS)
 
 
 # ---------------------------------------------------------------- training
