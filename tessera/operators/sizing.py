@@ -28,3 +28,13 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what}: more than {max_rows} rows; refusing to collect")
     return rows
+
+
+def restrict_to(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Rows of ``df`` whose ``on`` value appears in ``keys``, a top-k result.
+
+    ``keys`` is bounded by construction (the output of a ``limit k``), so
+    broadcasting it is safe; the large side is then filtered in its own scan
+    instead of being shuffled or broadcast whole.
+    """
+    return df.join(F.broadcast(keys.select(on).distinct()), on, "left_semi")

@@ -53,17 +53,18 @@ def vocabulary_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct tokens after each stage: space split, word split, digit filter, final vocabulary."""
     docs = posts(spark, base_dir)
     spaced = (docs.select(F.explode(space_tokens(F.col("text"))).alias("token"))
-              .agg(F.count_distinct("token").alias("n")))
+              .agg(F.count_distinct("token").alias("n_distinct"))
+              .select(F.lit("space").alias("stage"), "n_distinct"))
     word_counts = word_token_rows(docs).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     words = word_counts.agg(
         F.count(F.lit(1)).alias("words"),
         F.count_if(~has_digit(F.col("token"))).alias("no_digits"),
         F.count_if(is_vocabulary_candidate(F.col("token")) & (F.col("n") >= MIN_COUNT))
         .alias("vocabulary"))
-    both = spaced.crossJoin(words)  # one row each
-    return both.select(F.expr(
-        "stack(4, 'space', n, 'words', words, 'no_digits', no_digits, "
-        "'vocabulary', vocabulary) AS (stage, n_distinct)"))
+    stages = words.select(F.expr(
+        "stack(3, 'words', words, 'no_digits', no_digits, 'vocabulary', vocabulary) "
+        "AS (stage, n_distinct)"))
+    return spaced.unionByName(stages)
 
 
 def extreme_tokens(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:

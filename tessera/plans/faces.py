@@ -37,6 +37,7 @@ def image_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @dataclass
 class PixelTables:
+    decoded: DataFrame     # path, pixels, error (one row per file)
     pixels: DataFrame      # path, person, pixels
     quarantine: DataFrame  # path, error
     run_dir: str
@@ -52,7 +53,7 @@ def decode_faces(spark: SparkSession, base_dir: str, job: str) -> PixelTables:
                          f"{run}/pixels")
     quarantine = write_table(decoded.filter(F.col("error").isNotNull()).select("path", "error"),
                              f"{run}/quarantine")
-    return PixelTables(pixels, quarantine, run)
+    return PixelTables(decoded, pixels, quarantine, run)
 
 
 def face_pixel_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,12 +63,12 @@ def face_pixel_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def face_matrix_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and width of the pixel matrix, and the number of files that did not decode."""
-    tables = decode_faces(spark, base_dir, "face_shape")
-    shape = tables.pixels.agg(F.count(F.lit(1)).alias("n_rows"),
-                              F.coalesce(F.max(F.size("pixels")), F.lit(WIDTH)).cast("int")
-                              .alias("n_cols"))
-    skipped = tables.quarantine.agg(F.count(F.lit(1)).alias("n_skipped"))
-    return shape.crossJoin(skipped)  # one row each
+    decoded = decode_faces(spark, base_dir, "face_shape").decoded
+    ok = F.col("error").isNull()
+    return decoded.agg(F.count_if(ok).alias("n_rows"),
+                       F.coalesce(F.max(F.when(ok, F.size("pixels"))), F.lit(WIDTH)).cast("int")
+                       .alias("n_cols"),
+                       F.count_if(~ok).alias("n_skipped"))
 
 
 @dataclass

@@ -24,7 +24,7 @@ from tessera.operators.clustering import (as_vectors, assign_nearest, centres_fr
 from tessera.operators.factorization import FactorModel, fit_als
 from tessera.operators.features import hash_unit
 from tessera.operators.ranking import top_k, top_n_per_group
-from tessera.operators.sizing import collect_bounded
+from tessera.operators.sizing import collect_bounded, restrict_to
 from tessera.plans.common import small_frame
 from tessera.session import new_run_dir
 from tessera.sources.lines import validate_ratings
@@ -129,8 +129,10 @@ def film_catalog_genres(spark: SparkSession, base_dir: str) -> DataFrame:
     return films_with_genres(spark, base_dir)
 
 
-def titles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "films").select("item_id", "title")
+def titles(spark: SparkSession, base_dir: str, only: DataFrame | None = None) -> DataFrame:
+    """Film titles; with ``only`` (a bounded top-k result), just the films it names."""
+    t = read_table(spark, base_dir, "films").select("item_id", "title")
+    return t if only is None else restrict_to(t, only, "item_id")
 
 
 def user_top_rated_films(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -191,7 +193,7 @@ def genre_similar_films(spark: SparkSession, base_dir: str, item_id: int = 1, k:
     films = read_table(spark, base_dir, "films")
     vectors = films.select("item_id", F.transform("genre_flags", lambda x: x.cast("double")).alias("vec"))
     top = nearest_by_cosine(vectors, item_id, k)
-    return (top.join(titles(spark, base_dir), "item_id", "left")
+    return (top.join(titles(spark, base_dir, top), "item_id", "left")
             .select(F.col("rank").cast("int"), "item_id", "title", "similarity"))
 
 
@@ -231,7 +233,7 @@ def similar_films_by_factors(spark: SparkSession, base_dir: str, item_id: int =
         F.col("id").alias("item_id"),
         F.transform("factors", lambda x: x.cast("double")).alias("vec"))
     top = nearest_by_cosine(vectors, item_id, k)
-    return (top.join(titles(spark, base_dir), "item_id", "left")
+    return (top.join(titles(spark, base_dir, top), "item_id", "left")
             .select(F.col("rank").cast("int"), "item_id", "title", "similarity"))
 
 
