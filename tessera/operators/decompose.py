@@ -2,8 +2,8 @@
 
 The matrix is ``n x d`` with d fixed (pixels) and n growing with the data.
 Everything that reaches the driver is d-sized: the column means (one
-``Summarizer`` pass) and the d x d Gram matrix of the centred rows, summed
-by ``RowMatrix.computeGramianMatrix`` with a tree aggregation.  Its
+``Summarizer`` pass) and the d x d Gram matrix of the centred rows, folded
+per task with NumPy and summed with a tree reduction.  Its
 eigenvectors are the principal components and the right singular vectors;
 the square roots of its eigenvalues are the singular values.  Row scores
 (projections, U) are computed back on the executors with NumPy over Arrow
@@ -42,10 +42,47 @@ def row_matrix(df: DataFrame, col: str) -> RowMatrix:
     return RowMatrix(df.select(col).rdd.map(lambda r: OldVectors.dense(r[0])))
 
 
+# Rows folded into one partial Gram matrix.  Each partial is d x d (50 MB at
+# d = 2,500), so few large partials beat many small ones.
+ROWS_PER_PARTIAL = 100_000
+CHUNK = 512
+
+
+def _partial_gram(rows):
+    acc, chunk = None, []
+
+    def fold(acc, chunk):
+        block = np.asarray(chunk, dtype=np.float64)
+        g = block.T @ block
+        return g if acc is None else acc + g
+
+    for row in rows:
+        chunk.append(row[0])
+        if len(chunk) == CHUNK:
+            acc, chunk = fold(acc, chunk), []
+    if chunk:
+        acc = fold(acc, chunk)
+    if acc is not None:
+        yield acc
+
+
 def gram_matrix(df: DataFrame, col: str) -> np.ndarray:
-    """X'X of the array rows, summed on the executors and returned as a d x d array."""
-    g = row_matrix(df, col).computeGramianMatrix()
-    return g.toArray()
+    """X'X of the array rows as a d x d array.
+
+    Each task folds its rows into a partial X'X with NumPy (BLAS on row
+    chunks); partials are summed with a tree reduction on the executors, so
+    the driver receives one d x d matrix.  Input is coalesced to about one
+    task per ``ROWS_PER_PARTIAL`` rows to keep the number of partials small.
+    """
+    n = df.count()
+    if n == 0:
+        raise ValueError("empty matrix")
+    src = df.select(col)
+    tasks = max(1, -(-n // ROWS_PER_PARTIAL))
+    if tasks < src.rdd.getNumPartitions():
+        src = src.coalesce(tasks)
+    ship_package(df.sparkSession)
+    return src.rdd.mapPartitions(_partial_gram).treeReduce(np.add, depth=2)
 
 
 def fix_signs(vectors: np.ndarray) -> np.ndarray:
