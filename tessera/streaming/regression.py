@@ -28,9 +28,8 @@ from pyspark.sql import functions as F
 from tessera.functions.vectors import dot
 from tessera.operators.sizing import broadcast_if_small
 from tessera.plans.common import small_frame
-from tessera.session import new_run_dir, ship_package
+from tessera.session import checkpoint_root, new_run_dir, ship_package
 from tessera.sources.lines import DECIMAL
-from tessera.sources.tables import write_table
 from tessera.streaming.landing import Landing, await_all, feed_stream, land, landing_paths
 
 DIMS = 100
@@ -62,9 +61,11 @@ def parse_labeled(feed: DataFrame, dims: int = DIMS) -> DataFrame:
 
 
 def land_labeled(spark: SparkSession, feed_dir: str, out_dir: str, glob: str = "*.parquet",
-                 checkpoint_dir: str | None = None) -> Landing:
+                 checkpoint_dir: str | None = None,
+                 max_files_per_trigger: int | None = None) -> Landing:
+    """Drain the feed folder into the labelled-row table and its quarantine (exactly once)."""
     paths = landing_paths(spark, out_dir, "labeled", checkpoint_dir)
-    stream = feed_stream(spark, feed_dir, glob)
+    stream = feed_stream(spark, feed_dir, glob, max_files_per_trigger)
     await_all(land(stream, parse_labeled, F.col("valid"), LABELED_COLUMNS, paths))
     return paths
 
@@ -122,36 +123,167 @@ def window_summaries(rows: DataFrame, dims: int = DIMS, period: str = PERIOD) ->
 
 def train_online(rows: DataFrame, dims: int = DIMS, step: float = STEP,
                  period: str = PERIOD) -> list[tuple]:
-    """Weights after each window, in time order: ``[(window_start, weights), ...]``."""
+    """Weights after each window of a finished table, in time order: ``[(window_start, weights)]``.
+
+    The batch form of :class:`OnlineTrainer`: every window is final.
+    """
     summaries = window_summaries(rows, dims, period).orderBy("window_start")
     w = np.zeros(dims)
     history: list[tuple] = []
-    current, n, c, factors = None, 0, np.zeros(dims), []
-
-    def apply():
-        nonlocal w
-        grad = -c.copy()
-        for f in factors:
-            grad += f.T @ (f @ w)
-        w = w - step * grad / n
-        history.append((current, w.tolist()))
-
+    current, parts = None, []
     for row in summaries.toLocalIterator():
         if current is not None and row["window_start"] != current:
-            apply()
-            n, c, factors = 0, np.zeros(dims), []
+            w = _apply_window(w, parts, dims, step)
+            history.append((current, w.tolist()))
+            parts = []
         current = row["window_start"]
-        n += row["n"]
-        c = c + np.asarray(row["c"])
-        factors.append(np.asarray(row["f"], dtype=np.float64).reshape(-1, dims))
+        parts.append((row["n"], row["c"], row["f"]))
     if current is not None:
-        apply()
+        w = _apply_window(w, parts, dims, step)
+        history.append((current, w.tolist()))
     return history
 
 
 WEIGHTS_SCHEMA = "window_start timestamp, weights array<double>"
 
 
+def _apply_window(w: np.ndarray, parts: list, dims: int, step: float) -> np.ndarray:
+    """One gradient step from a window's summaries ``[(n, c, f), ...]``."""
+    n = sum(p[0] for p in parts)
+    grad = -sum(np.asarray(p[1], dtype=np.float64) for p in parts)
+    for _, _, f in parts:
+        factor = np.asarray(f, dtype=np.float64).reshape(-1, dims)
+        grad = grad + factor.T @ (factor @ w)
+    return w - step * grad / n
+
+
+# ---------------------------------------------------------------- streaming training
+
+STATE_SCHEMA = "last_window timestamp, weights array<double>"
+LANDED_SCHEMA = "seq bigint, received_at timestamp, line string, label double, features array<double>"
+FINAL = "final"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def _latest_before(spark: SparkSession, folder: str, batch_id: int) -> int | None:
+    """The largest committed batch id below ``batch_id`` with a state row."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return None
+    ids = []
+    for status in fs.listStatus(jvm_path):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and name[6:].isdigit() and int(name[6:]) < batch_id:
+            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{status.getPath()}/_SUCCESS")):
+                ids.append(int(name[6:]))
+    return max(ids) if ids else None
+
+
+class OnlineTrainer:
+    """Incremental online regression inside a stream's micro-batches.
+
+    Batch ``b`` reads the fold state and pending window summaries committed
+    by the previous batch, adds its own rows' summaries, and finalises (in
+    time order) every window whose end is more than ``lateness`` before the
+    newest window seen.  It writes, under ``batch=b``, the weights of the
+    windows it finalised, the still-pending summaries and the new state.
+    Outputs depend only on the previous batch's committed outputs and this
+    batch's rows, so a replayed batch rewrites the same files.  Pending
+    summaries cover at most ``lateness`` of event time, so each batch reads
+    a bounded amount of state however long the stream runs.
+    """
+
+    def __init__(self, root: str, dims: int = DIMS, step: float = STEP,
+                 period: str = PERIOD, lateness_seconds: int = 600):
+        self.root, self.dims, self.step, self.period = root, dims, step, period
+        self.lateness = lateness_seconds
+        self.period_seconds = int(period.split()[0])
+
+    def _load(self, spark: SparkSession, batch_id: int):
+        prev = _latest_before(spark, f"{self.root}/state", batch_id)
+        if prev is None:
+            return np.zeros(self.dims), None, None
+        state = spark.read.parquet(f"{self.root}/state/batch={prev}").first()
+        pending_path = f"{self.root}/pending/batch={prev}"
+        pending = spark.read.parquet(pending_path) if _exists(spark, pending_path) else None
+        return np.asarray(state["weights"], dtype=np.float64), state["last_window"], pending
+
+    def step_batch(self, spark: SparkSession, rows: DataFrame | None, batch_id: int | str,
+                   flush: bool = False) -> None:
+        order_id = 10**18 if batch_id == FINAL else int(batch_id)
+        w, last_window, pending = self._load(spark, order_id)
+        parts = []
+        if pending is not None:
+            parts.append(pending)
+        if rows is not None:
+            parts.append(window_summaries(rows, self.dims, self.period))
+        summaries = parts[0] if len(parts) == 1 else (parts[0].unionByName(parts[1]) if parts else None)
+        grouped: dict = {}
+        if summaries is not None:
+            if last_window is not None:
+                summaries = summaries.filter(F.col("window_start") > F.lit(last_window))
+            for r in summaries.orderBy("window_start").toLocalIterator():
+                grouped.setdefault(r["window_start"], []).append((r["n"], r["c"], r["f"]))
+        windows = sorted(grouped)
+        if flush or not windows:
+            ready = windows
+        else:
+            horizon = windows[-1].timestamp() - self.lateness
+            ready = [ws for ws in windows if ws.timestamp() + self.period_seconds <= horizon]
+        history = []
+        for ws in ready:
+            w = _apply_window(w, grouped[ws], self.dims, self.step)
+            history.append((ws, w.tolist()))
+            last_window = ws
+        keep = [(ws, p[0], list(p[1]), [list(r) for r in p[2]])
+                for ws in windows if ws not in set(ready) for p in grouped[ws]]
+        tag = f"batch={batch_id}"
+        small_frame(spark, history, WEIGHTS_SCHEMA).coalesce(1).write.mode("overwrite") \
+            .parquet(f"{self.root}/weights/{tag}")
+        small_frame(spark, keep, SUMMARY_SCHEMA).coalesce(1).write.mode("overwrite") \
+            .parquet(f"{self.root}/pending/{tag}")
+        if batch_id != FINAL:
+            small_frame(spark, [(last_window, w.tolist())], STATE_SCHEMA).coalesce(1) \
+                .write.mode("overwrite").parquet(f"{self.root}/state/{tag}")
+
+    def weights(self, spark: SparkSession) -> DataFrame:
+        """Weights after every finalised window, the end-of-input tail included."""
+        path = f"{self.root}/weights"
+        if not _exists(spark, path):
+            return spark.createDataFrame([], WEIGHTS_SCHEMA)
+        return spark.read.parquet(path).select("window_start", "weights")
+
+
+def run_online_training(spark: SparkSession, landing: Landing, out_dir: str,
+                        checkpoint_dir: str | None = None, flush: bool = True,
+                        max_files_per_trigger: int | None = None,
+                        **trainer_args) -> OnlineTrainer:
+    """Train from the landed rows as a stream; with ``flush`` finalise the tail at end of input.
+
+    Each landing micro-batch writes several files spanning its whole time
+    range, so a trigger should take whole landing batches (the default);
+    capping files per trigger can push event time past rows not yet read,
+    and rows of an already finalised window are then ignored as late.
+    """
+    ship_package(spark)
+    trainer = OnlineTrainer(f"{out_dir}/online", **trainer_args)
+    ckpt = checkpoint_dir or f"{checkpoint_root(spark)}/streams/{out_dir.strip('/').replace('/', '_')}_online"
+    source = landing.stream(spark, LANDED_SCHEMA, max_files_per_trigger).select(
+        "received_at", "label", "features")
+    query = (source.writeStream
+             .foreachBatch(lambda batch, batch_id: trainer.step_batch(spark, batch, batch_id))
+             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    await_all([query])
+    if flush:
+        trainer.step_batch(spark, None, FINAL, flush=True)
+    return trainer
+
+
 def score_rows(rows: DataFrame, weights: DataFrame, period: str = PERIOD) -> DataFrame:
     """Add ``window_start`` and ``prediction`` (w.x with the weights after the row's window)."""
     tagged = rows.withColumn("window_start", F.window("received_at", period).start)
@@ -160,13 +292,12 @@ def score_rows(rows: DataFrame, weights: DataFrame, period: str = PERIOD) -> Dat
 
 
 def trained(spark: SparkSession, base_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
-    """Land the feed, train, write the per-window weights; return (rows, weights)."""
+    """Land the feed and train on it as a stream; return (landed rows, per-window weights)."""
     out = new_run_dir(spark, job)
     landing = land_labeled(spark, base_dir, out, glob=FEED)
     rows = labeled_table(spark, landing)
-    history = train_online(rows)
-    weights = write_table(small_frame(spark, history, WEIGHTS_SCHEMA), f"{out}/weights")
-    return rows, weights
+    trainer = run_online_training(spark, landing, out)
+    return rows, trainer.weights(spark)
 
 
 # ---------------------------------------------------------------- registered jobs

@@ -1,0 +1,40 @@
+"""The streaming online trainer agrees with the batch form across micro-batches and a restart."""
+
+from __future__ import annotations
+
+import os
+
+import numpy as np
+import pyarrow.parquet as pq
+
+from tessera.streaming.regression import (labeled_table, land_labeled, run_online_training,
+                                          train_online)
+
+
+def test_stream_matches_batch(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.01", "regression_feed.parquet")
+    table = pq.read_table(source).sort_by("seq")
+    n = table.num_rows
+    cuts = [0, n // 3, 2 * n // 3, n]
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+
+    def arrive(i: int) -> None:
+        path = os.path.join(feed, f"part-{i}.parquet")
+        pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+
+    out = os.path.join(scratch, "out")
+    land_ckpt, train_ckpt = os.path.join(scratch, "ckpt-land"), os.path.join(scratch, "ckpt-train")
+    arrive(0)
+    arrive(1)
+    landing = land_labeled(spark, feed, out, checkpoint_dir=land_ckpt, max_files_per_trigger=1)
+    run_online_training(spark, landing, out, checkpoint_dir=train_ckpt, flush=False)
+    arrive(2)
+    landing = land_labeled(spark, feed, out, checkpoint_dir=land_ckpt, max_files_per_trigger=1)
+    trainer = run_online_training(spark, landing, out, checkpoint_dir=train_ckpt)
+    streamed = sorted((r.window_start, r.weights) for r in trainer.weights(spark).collect())
+    batch = train_online(labeled_table(spark, landing))
+    assert [ws for ws, _ in streamed] == [ws for ws, _ in batch]
+    for (_, got), (_, want) in zip(streamed, batch):
+        np.testing.assert_allclose(got, want, rtol=1e-9, atol=1e-12)
