@@ -124,6 +124,8 @@ def cover_categorical_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_tree(train, "entropy", 30, 300)
     train_acc, val_acc = _accuracies(model, train, validation)
     n_train, n_val = train.count(), validation.count()
+    train.unpersist()
+    validation.unpersist()
     return small_frame(spark, [(train_acc, val_acc, n_train, n_val)],
                        "train_accuracy double, validation_accuracy double, "
                        "n_train bigint, n_validation bigint")
@@ -149,6 +151,8 @@ def cover_tree_grid_search(spark: SparkSession, base_dir: str,
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         results = list(pool.map(run, grid))
+    train.unpersist()
+    validation.unpersist()
     frame = small_frame(spark, results, "impurity string, depth int, bins int, "
                                         "train_accuracy double, validation_accuracy double")
     ranked = rank_all(frame, [F.col("validation_accuracy").desc(), F.col("impurity"),

@@ -12,6 +12,7 @@ collapse map-side.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -211,10 +212,11 @@ def explicit_als_recommendations(spark: SparkSession, base_dir: str, k: int = 10
 
     The fitted factors are written next to the recommendations.
     """
-    model, _ = fit_rating_model(spark, base_dir)
+    model, current = fit_rating_model(spark, base_dir)
     out = new_run_dir(spark, "explicit_als")
     write_table(model.factors(), f"{out}/factors")
     recs = write_table(model.recommend(k, "user_id", "item_id"), f"{out}/recommendations")
+    current.unpersist()
     return (recs.join(titles(spark, base_dir), "item_id", "left")
             .select("user_id", "rank", "item_id", "title", "score"))
 
@@ -241,9 +243,11 @@ def rating_model_error(spark: SparkSession, base_dir: str) -> DataFrame:
     """MSE and RMSE of the explicit model on its own training pairs."""
     model, current = fit_rating_model(spark, base_dir)
     scored = model.predict(current, "user_id", "item_id").filter(~F.isnan("prediction"))
-    err = scored.agg(F.count(F.lit(1)).alias("n_pairs"),
-                     F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("mse"))
-    return err.select("n_pairs", "mse", F.sqrt("mse").alias("rmse"))
+    n_pairs, mse = scored.agg(F.count(F.lit(1)),
+                              F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).first()
+    current.unpersist()
+    return small_frame(spark, [(n_pairs, mse, math.sqrt(mse) if mse is not None else None)],
+                       "n_pairs bigint, mse double, rmse double")
 
 
 # ---------------------------------------------------------------- factor clustering

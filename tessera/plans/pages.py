@@ -105,14 +105,23 @@ def _metrics_frame(spark: SparkSession, m: dict) -> DataFrame:
     return small_frame(spark, [(m["accuracy"], m["auc_roc"], m["auc_pr"])], METRICS_SCHEMA)
 
 
+def _on_cached(spark: SparkSession, base_dir: str, fit) -> DataFrame:
+    """Run a fit-and-score function on cached examples and release them afterwards."""
+    ex = _cached_examples(spark, base_dir)
+    try:
+        return _metrics_frame(spark, fit(ex))
+    finally:
+        ex.unpersist()
+
+
 def page_logistic_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten-step logistic regression on the raw 22 features; training metrics."""
-    return _metrics_frame(spark, logistic_metrics(_cached_examples(spark, base_dir), PAGE_FEATURES))
+    return _on_cached(spark, base_dir, lambda ex: logistic_metrics(ex, PAGE_FEATURES))
 
 
 def page_svm_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten-step hinge-loss model with L2 penalty 0.01; training metrics."""
-    return _metrics_frame(spark, svm_metrics(_cached_examples(spark, base_dir), PAGE_FEATURES))
+    return _on_cached(spark, base_dir, lambda ex: svm_metrics(ex, PAGE_FEATURES))
 
 
 def clipped(examples: DataFrame) -> DataFrame:
@@ -121,7 +130,7 @@ def clipped(examples: DataFrame) -> DataFrame:
 
 def page_naive_bayes_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Naive Bayes on the features with negatives set to zero; training metrics."""
-    return _metrics_frame(spark, naive_bayes_metrics(clipped(_cached_examples(spark, base_dir))))
+    return _on_cached(spark, base_dir, lambda ex: naive_bayes_metrics(clipped(ex)))
 
 
 def category_only(examples: DataFrame) -> DataFrame:
@@ -131,12 +140,12 @@ def category_only(examples: DataFrame) -> DataFrame:
 
 def page_category_bayes_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Naive Bayes on the one-hot category alone; training metrics."""
-    return _metrics_frame(spark, naive_bayes_metrics(category_only(_cached_examples(spark, base_dir))))
+    return _on_cached(spark, base_dir, lambda ex: naive_bayes_metrics(category_only(ex)))
 
 
 def page_tree_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entropy decision tree of depth 5 on the 22 features; training metrics."""
-    return _metrics_frame(spark, tree_metrics(_cached_examples(spark, base_dir)))
+    return _on_cached(spark, base_dir, tree_metrics)
 
 
 def page_classifier_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,6 +183,7 @@ def page_step_size_sweep(spark: SparkSession, base_dir: str,
     scaled, width = scaled_category_examples(spark, base_dir)
     weights = train_linear(scaled, width, LOGISTIC, list(steps), 10)
     metrics = evaluate_linear(scaled, [weights[(s, 10)] for s in steps])
+    scaled.unpersist()
     return small_frame(spark, [(float(s), m["auc_roc"]) for s, m in zip(steps, metrics)],
                        "step double, auc_roc double")
 
@@ -184,6 +194,7 @@ def page_iteration_sweep(spark: SparkSession, base_dir: str,
     scaled, width = scaled_category_examples(spark, base_dir)
     weights = train_linear(scaled, width, LOGISTIC, [1.0], max(counts), snapshots=counts)
     metrics = evaluate_linear(scaled, [weights[(1.0, t)] for t in counts])
+    scaled.unpersist()
     return small_frame(spark, [(int(t), m["auc_roc"]) for t, m in zip(counts, metrics)],
                        "iterations int, auc_roc double")
 

@@ -83,33 +83,46 @@ def labeled_table(spark: SparkSession, landing: Landing) -> DataFrame:
 SUMMARY_SCHEMA = "window_start timestamp, n bigint, c array<double>, f array<array<double>>"
 
 
+def _summary_of(window, n: int, c: np.ndarray, rows: list, a, dims: int) -> tuple:
+    if a is None:
+        factor = np.vstack(rows)
+    else:
+        values, vectors = np.linalg.eigh(a)
+        factor = (vectors * np.sqrt(np.clip(values, 0.0, None))).T
+    return window, n, c.tolist(), [list(r) for r in factor]
+
+
 def _summaries(dims: int):
+    """Per task: rows sorted by window in, one summary per window out.
+
+    Only the window being read is held: ``n``, ``X'y`` and either its rows
+    (while there are at most ``dims``) or the running ``X'X``.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
+        current, n, c, rows, a = None, 0, np.zeros(dims), [], None
         for pdf in batches:
-            for window, group in pdf.groupby("window_start", sort=False):
+            out = []
+            for window, group in pdf.groupby("window_start", sort=True):
+                if current is not None and window != current:
+                    out.append(_summary_of(current, n, c, rows, a, dims))
+                    n, c, rows, a = 0, np.zeros(dims), [], None
+                current = window
                 x = np.stack([np.asarray(v, dtype=np.float64) for v in group["features"]])
                 y = group["label"].to_numpy(dtype=np.float64)
-                entry = acc.setdefault(window, {"n": 0, "c": np.zeros(dims), "rows": [], "a": None})
-                entry["n"] += len(y)
-                entry["c"] += x.T @ y
-                if entry["a"] is None:
-                    entry["rows"].append(x)
-                    if sum(len(r) for r in entry["rows"]) > dims:
-                        stacked = np.vstack(entry["rows"])
-                        entry["a"], entry["rows"] = stacked.T @ stacked, []
+                n += len(y)
+                c = c + x.T @ y
+                if a is None:
+                    rows.append(x)
+                    if sum(len(r) for r in rows) > dims:
+                        stacked = np.vstack(rows)
+                        a, rows = stacked.T @ stacked, []
                 else:
-                    entry["a"] += x.T @ x
-        out = []
-        for window, entry in acc.items():
-            if entry["a"] is None:
-                factor = np.vstack(entry["rows"])
-            else:
-                values, vectors = np.linalg.eigh(entry["a"])
-                factor = (vectors * np.sqrt(np.clip(values, 0.0, None))).T
-            out.append((window, entry["n"], entry["c"].tolist(), [list(r) for r in factor]))
-        if out:
-            yield pd.DataFrame(out, columns=["window_start", "n", "c", "f"])
+                    a = a + x.T @ x
+            if out:
+                yield pd.DataFrame(out, columns=["window_start", "n", "c", "f"])
+        if current is not None:
+            yield pd.DataFrame([_summary_of(current, n, c, rows, a, dims)],
+                               columns=["window_start", "n", "c", "f"])
     return run
 
 
@@ -118,7 +131,8 @@ def window_summaries(rows: DataFrame, dims: int = DIMS, period: str = PERIOD) ->
     ship_package(rows.sparkSession)
     tagged = rows.select(F.window("received_at", period).start.alias("window_start"),
                          "label", "features")
-    return tagged.mapInPandas(_summaries(dims), SUMMARY_SCHEMA)
+    # A local sort (no shuffle) lets each task finish windows one at a time.
+    return tagged.sortWithinPartitions("window_start").mapInPandas(_summaries(dims), SUMMARY_SCHEMA)
 
 
 def train_online(rows: DataFrame, dims: int = DIMS, step: float = STEP,
