@@ -365,7 +365,7 @@ film_genres AS (
 RATING_HISTOGRAM_SQL = "SELECT rating, count(*) AS n FROM ratings GROUP BY rating"
 
 CLEAN_RATINGS_SQL = """
-SELECT user_id, item_id, rating, rated_at FROM (
+SELECT user_id, item_id, rating, rated_at AT TIME ZONE 'UTC' AS rated_at FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, item_id
                                ORDER BY rated_at DESC NULLS LAST, rating DESC) AS rn
   FROM ratings WHERE rating IN (1, 2, 3, 4, 5))
@@ -382,7 +382,7 @@ SELECT r.user_id, r.rank, r.item_id, r.rating, f.title
 FROM ranked r LEFT JOIN films f ON r.item_id = f.item_id WHERE r.rank <= 10"""
 
 USER_RATING_HISTORY_SQL = _CURRENT_RATINGS_SQL + """
-SELECT c.item_id, c.rating, c.rated_at, f.title
+SELECT c.item_id, c.rating, c.rated_at AT TIME ZONE 'UTC' AS rated_at, f.title
 FROM current c LEFT JOIN films f ON c.item_id = f.item_id
 WHERE c.user_id = (SELECT min(user_id) FROM ratings)"""
 

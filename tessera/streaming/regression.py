@@ -364,5 +364,5 @@ r AS (
   WHERE regexp_full_match(l, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND len(x) = 100
     AND list_bool_and(list_transform(x, lambda v: regexp_full_match(
           v, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))))
-SELECT seq, received_at, label, features FROM r
+SELECT seq, received_at AT TIME ZONE 'UTC' AS received_at, label, features FROM r
 WHERE isfinite(label) AND list_bool_and(list_transform(features, lambda v: isfinite(v)))"""

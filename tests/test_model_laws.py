@@ -110,3 +110,8 @@ def test_online_error_per_window(spark, small_dir, job):
     rows = _rows(job(spark, small_dir))
     landed = regression.parse_regression_feed(spark, small_dir).count()
     assert sum(r.n for r in rows) == landed and all(r.mse >= 0 for r in rows)
+
+
+def test_unknown_query_film_gives_empty_result(spark, small_dir):
+    df = films.genre_similar_films(spark, small_dir, item_id=987654321)
+    assert df.collect() == [] and df.columns == ["rank", "item_id", "title", "similarity"]
