@@ -242,3 +242,102 @@ SELECT CAST(j AS INTEGER) AS j, avg(v) AS mean, min(v) AS min, max(v) AS max,
        var_samp(v) AS variance, count(*) FILTER (WHERE v <> 0) AS nonzero
 FROM (SELECT unnest(range(22)) AS j, unnest(features) AS v FROM examples)
 GROUP BY j"""
+
+
+# Training metrics of hard predictions, from a ``scored(line_no, label, prediction)`` CTE.
+_METRICS_TAIL_SQL = """counts AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+         count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+         count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+         count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn
+  FROM scored),
+rates AS (
+  SELECT n, tp, tn,
+         CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS r,
+         CASE WHEN tn + fp > 0 THEN tn / (tn + fp) END AS s,
+         CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS p,
+         CASE WHEN n > 0 THEN (tp + fn) / n END AS b
+  FROM counts)
+SELECT CASE WHEN n > 0 THEN (tp + tn) / n END AS accuracy, (r + s) / 2 AS auc_roc,
+       r * p + (1 - r) * (p + b) / 2 AS auc_pr
+FROM rates"""
+
+
+def _gradient_metrics_sql(loss: str, step: float, iterations: int, reg: float) -> str:
+    """SQL of ``iterations`` full-batch gradient steps and the training metrics.
+
+    One CTE pair per step: margins of every example under the current
+    weights, then the next weights from the mean gradient (long form, one row
+    per feature position).
+    """
+    if loss == LOGISTIC:
+        coef = "1.0 / (1.0 + exp(-m.m)) - m.label"
+    else:
+        coef = "CASE WHEN (2 * m.label - 1) * m.m < 1 THEN -(2 * m.label - 1) ELSE 0.0 END"
+    parts = [_PAGE_EXAMPLES_SQL + ",",
+             "long AS (SELECT line_no, label, unnest(range(22)) AS j, unnest(features) AS x "
+             "FROM examples),",
+             "w0 AS (SELECT range AS j, 0.0 AS w FROM range(22)),"]
+    for t in range(1, iterations + 1):
+        eta = step / (t ** 0.5)
+        parts.append(
+            f"m{t} AS (SELECT l.line_no, l.label, sum(l.x * w.w) AS m FROM long l "
+            f"JOIN w{t - 1} w USING (j) GROUP BY l.line_no, l.label),")
+        parts.append(
+            f"w{t} AS (SELECT w.j, w.w * (1 - {eta!r} * {reg!r}) - {eta!r} * avg(({coef}) * l.x) AS w "
+            f"FROM long l JOIN m{t} m USING (line_no) JOIN w{t - 1} w ON w.j = l.j "
+            f"GROUP BY w.j, w.w),")
+    parts.append(
+        f"scored AS (SELECT l.line_no, any_value(l.label) AS label, "
+        f"CASE WHEN sum(l.x * w.w) > 0 THEN 1.0 ELSE 0.0 END AS prediction "
+        f"FROM long l JOIN w{iterations} w USING (j) GROUP BY l.line_no),")
+    parts.append(_METRICS_TAIL_SQL)
+    return "\n".join(parts)
+
+
+LOGISTIC_METRICS_SQL = _gradient_metrics_sql(LOGISTIC, 1.0, 10, 0.0)
+HINGE_METRICS_SQL = _gradient_metrics_sql(HINGE, 1.0, 10, 0.01)
+
+
+def _naive_bayes_metrics_sql(features: str) -> str:
+    """SQL of multinomial naive Bayes (smoothing 1) fitted and scored on the examples.
+
+    ``features`` is a SQL list expression over an ``examples`` row.
+    """
+    return _PAGE_EXAMPLES_SQL + f""",
+levels AS (
+  SELECT category, CAST(dense_rank() OVER (ORDER BY category) AS INTEGER) AS pos
+  FROM (SELECT DISTINCT category FROM examples)),
+feat AS (
+  SELECT e.line_no, e.label, {features} AS f
+  FROM examples e JOIN levels v ON e.category = v.category),
+long AS (SELECT line_no, label, unnest(range(len(f))) AS j, unnest(f) AS x FROM feat),
+width AS (SELECT max(len(f)) AS d, count(*) AS n FROM feat),
+sums AS (SELECT label, j, sum(x) AS s FROM long GROUP BY label, j),
+class_totals AS (SELECT label, sum(s) AS t FROM sums GROUP BY label),
+theta AS (
+  SELECT s.label, s.j, ln((s.s + 1) / (c.t + w.d)) AS lt
+  FROM sums s JOIN class_totals c USING (label), width w),
+prior AS (
+  SELECT f.label, ln((count(*) + 1) / (any_value(w.n) + 2)) AS lp
+  FROM feat f, width w GROUP BY f.label),
+class_scores AS (
+  SELECT l.line_no, t.label AS c, sum(l.x * t.lt) + any_value(p.lp) AS score
+  FROM long l JOIN theta t ON l.j = t.j JOIN prior p ON p.label = t.label
+  GROUP BY l.line_no, t.label),
+best AS (
+  SELECT line_no, c FROM (
+    SELECT *, row_number() OVER (PARTITION BY line_no ORDER BY score DESC, c) AS rn
+    FROM class_scores)
+  WHERE rn = 1),
+scored AS (
+  SELECT f.line_no, f.label, b.c AS prediction FROM feat f JOIN best b USING (line_no)),
+""" + _METRICS_TAIL_SQL
+
+
+NAIVE_BAYES_METRICS_SQL = _naive_bayes_metrics_sql(
+    "list_transform(e.features, lambda x: greatest(x, 0.0))")
+CATEGORY_BAYES_METRICS_SQL = _naive_bayes_metrics_sql(
+    "list_transform(range((SELECT count(*) FROM levels)), "
+    "lambda i: CASE WHEN i + 1 = v.pos THEN 1.0 ELSE 0.0 END)")
