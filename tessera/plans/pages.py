@@ -264,38 +264,95 @@ SELECT CASE WHEN n > 0 THEN (tp + tn) / n END AS accuracy, (r + s) / 2 AS auc_ro
 FROM rates"""
 
 
-def _gradient_metrics_sql(loss: str, step: float, iterations: int, reg: float) -> str:
-    """SQL of ``iterations`` full-batch gradient steps and the training metrics.
+def _feature_ctes(kind: str) -> str:
+    """CTEs ending in ``long(line_no, label, j, x)`` for a feature kind.
 
-    One CTE pair per step: margins of every example under the current
-    weights, then the next weights from the mean gradient (long form, one row
-    per feature position).
+    ``raw``: the 22 numbers; ``scaled``: the 22 numbers standardised;
+    ``category_scaled``: one-hot category then the numbers, all standardised.
+    Standardising uses the sample deviation; a constant column becomes 0.
     """
+    one_hot = kind == "category_scaled"
+    feats = ("list_concat(list_transform(range((SELECT count(*) FROM levels)), "
+             "lambda i: CASE WHEN i + 1 = v.pos THEN 1.0 ELSE 0.0 END), e.features)"
+             if one_hot else "e.features")
+    ctes = f"""levels AS (
+  SELECT category, CAST(dense_rank() OVER (ORDER BY category) AS INTEGER) AS pos
+  FROM (SELECT DISTINCT category FROM examples)),
+feat AS (
+  SELECT e.line_no, e.label, {feats} AS f
+  FROM examples e JOIN levels v ON e.category = v.category),
+raw_long AS (SELECT line_no, label, unnest(range(len(f))) AS j, unnest(f) AS x FROM feat),"""
+    if kind == "raw":
+        return ctes + "\nlong AS (SELECT * FROM raw_long),"
+    return ctes + """
+moments AS (SELECT j, avg(x) AS mu, stddev_samp(x) AS sd FROM raw_long GROUP BY j),
+long AS (
+  SELECT r.line_no, r.label, r.j,
+         CASE WHEN m.sd IS NULL OR m.sd = 0 THEN 0.0 ELSE (r.x - m.mu) / m.sd END AS x
+  FROM raw_long r JOIN moments m USING (j)),"""
+
+
+def _gradient_ctes(loss: str, step: float, iterations: int, reg: float, tag: str) -> list[str]:
+    """One CTE pair per step: margins under the current weights, then the next weights."""
     if loss == LOGISTIC:
         coef = "1.0 / (1.0 + exp(-m.m)) - m.label"
     else:
         coef = "CASE WHEN (2 * m.label - 1) * m.m < 1 THEN -(2 * m.label - 1) ELSE 0.0 END"
-    parts = [_PAGE_EXAMPLES_SQL + ",",
-             "long AS (SELECT line_no, label, unnest(range(22)) AS j, unnest(features) AS x "
-             "FROM examples),",
-             "w0 AS (SELECT range AS j, 0.0 AS w FROM range(22)),"]
+    parts = [f"{tag}w0 AS (SELECT DISTINCT j, 0.0 AS w FROM long),"]
     for t in range(1, iterations + 1):
         eta = step / (t ** 0.5)
         parts.append(
-            f"m{t} AS (SELECT l.line_no, l.label, sum(l.x * w.w) AS m FROM long l "
-            f"JOIN w{t - 1} w USING (j) GROUP BY l.line_no, l.label),")
+            f"{tag}m{t} AS (SELECT l.line_no, l.label, sum(l.x * w.w) AS m FROM long l "
+            f"JOIN {tag}w{t - 1} w USING (j) GROUP BY l.line_no, l.label),")
         parts.append(
-            f"w{t} AS (SELECT w.j, w.w * (1 - {eta!r} * {reg!r}) - {eta!r} * avg(({coef}) * l.x) AS w "
-            f"FROM long l JOIN m{t} m USING (line_no) JOIN w{t - 1} w ON w.j = l.j "
+            f"{tag}w{t} AS (SELECT w.j, w.w * (1 - {eta!r} * {reg!r}) - {eta!r} * avg(({coef}) * l.x)"
+            f" AS w FROM long l JOIN {tag}m{t} m USING (line_no) JOIN {tag}w{t - 1} w ON w.j = l.j "
             f"GROUP BY w.j, w.w),")
-    parts.append(
-        f"scored AS (SELECT l.line_no, any_value(l.label) AS label, "
-        f"CASE WHEN sum(l.x * w.w) > 0 THEN 1.0 ELSE 0.0 END AS prediction "
-        f"FROM long l JOIN w{iterations} w USING (j) GROUP BY l.line_no),")
+    return parts
+
+
+def _scored_cte(weights: str, name: str = "scored") -> str:
+    return (f"{name} AS (SELECT l.line_no, any_value(l.label) AS label, "
+            f"CASE WHEN sum(l.x * w.w) > 0 THEN 1.0 ELSE 0.0 END AS prediction "
+            f"FROM long l JOIN {weights} w USING (j) GROUP BY l.line_no),")
+
+
+def _gradient_metrics_sql(loss: str, step: float, iterations: int, reg: float,
+                          kind: str = "raw") -> str:
+    """SQL of ``iterations`` full-batch gradient steps and the training metrics."""
+    parts = [_PAGE_EXAMPLES_SQL + ",", _feature_ctes(kind)]
+    parts += _gradient_ctes(loss, step, iterations, reg, "")
+    parts.append(_scored_cte(f"w{iterations}"))
     parts.append(_METRICS_TAIL_SQL)
     return "\n".join(parts)
 
 
+def _roc_sweep_sql(runs: list[tuple[str, float, int]], key: str, key_type: str) -> str:
+    """Training ROC area of logistic runs on standardised one-hot+numeric features.
+
+    ``runs`` holds (key value, step, iterations); runs with the same step share
+    one chain of weights.
+    """
+    parts = [_PAGE_EXAMPLES_SQL + ",", _feature_ctes("category_scaled")]
+    chains: dict[float, int] = {}
+    for _, step, iterations in runs:
+        chains[step] = max(chains.get(step, 0), iterations)
+    tags = {step: f"s{i}_" for i, step in enumerate(chains)}
+    for step, iterations in chains.items():
+        parts += _gradient_ctes(LOGISTIC, step, iterations, 0.0, tags[step])
+    selects = []
+    for i, (value, step, iterations) in enumerate(runs):
+        parts.append(_scored_cte(f"{tags[step]}w{iterations}", f"scored{i}"))
+        selects.append(
+            f"SELECT CAST({value} AS {key_type}) AS {key}, "
+            f"(count(*) FILTER (WHERE label = 1 AND prediction = 1) / "
+            f"nullif(count(*) FILTER (WHERE label = 1), 0) + "
+            f"count(*) FILTER (WHERE label = 0 AND prediction = 0) / "
+            f"nullif(count(*) FILTER (WHERE label = 0), 0)) / 2 AS auc_roc FROM scored{i}")
+    parts[-1] = parts[-1].rstrip(",")
+    return "\n".join(parts) + "\n" + "\nUNION ALL\n".join(selects)
+
+
 LOGISTIC_METRICS_SQL = _gradient_metrics_sql(LOGISTIC, 1.0, 10, 0.0)
 HINGE_METRICS_SQL = _gradient_metrics_sql(HINGE, 1.0, 10, 0.01)
 
@@ -341,3 +398,25 @@ NAIVE_BAYES_METRICS_SQL = _naive_bayes_metrics_sql(
 CATEGORY_BAYES_METRICS_SQL = _naive_bayes_metrics_sql(
     "list_transform(range((SELECT count(*) FROM levels)), "
     "lambda i: CASE WHEN i + 1 = v.pos THEN 1.0 ELSE 0.0 END)")
+
+
+PAGE_FEATURE_MATRIX_SQL = _PAGE_EXAMPLES_SQL + ",\n" + _feature_ctes("category_scaled").rstrip(",") + """
+SELECT line_no, any_value(label) AS label, list(x ORDER BY j) AS features
+FROM long GROUP BY line_no"""
+
+STEP_SIZE_SWEEP_SQL = _roc_sweep_sql([(repr(float(s)), s, 10) for s in STEP_SIZES], "step", "DOUBLE")
+
+ITERATION_SWEEP_SQL = _roc_sweep_sql([(str(t), 1.0, t) for t in ITERATION_COUNTS], "iterations",
+                                     "INTEGER")
+
+
+def _feature_set_sql() -> str:
+    rows = []
+    for name, kind in (("raw", "raw"), ("scaled", "scaled"), ("category_scaled", "category_scaled")):
+        body = _gradient_metrics_sql(LOGISTIC, 1.0, 10, 0.0, kind)
+        rows.append(f"SELECT '{name}' AS feature_set, * FROM ({body})")
+    rows.append(f"SELECT 'category_bayes' AS feature_set, * FROM ({CATEGORY_BAYES_METRICS_SQL})")
+    return "\nUNION ALL\n".join(rows)
+
+
+FEATURE_SET_COMPARISON_SQL = _feature_set_sql()
