@@ -7,6 +7,7 @@ and only create a private one when it is unset (local runs and tests).
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -92,22 +93,28 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per SparkContext).
 
     Jobs that run Python over Arrow batches pickle functions that import
-    ``tessera``; the package is zipped into the checkpoint folder and added
-    with ``addPyFile`` so every executor receives it.
+    ``tessera``.  The package is zipped in memory, written into the shared
+    checkpoint folder through the Hadoop filesystem API, and added with
+    ``addPyFile`` so every executor receives it.
     """
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    target_dir = root if "://" not in root else tempfile.mkdtemp(prefix="tessera-pkg-")
-    target = os.path.join(target_dir, f"tessera-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = _join(checkpoint_root(spark), "tessera-packages", f"tessera-{uuid.uuid4().hex[:8]}.zip")
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    out = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).create(jvm_path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
     _SHIPPED.add(key)
