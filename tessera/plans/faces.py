@@ -37,23 +37,27 @@ def image_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @dataclass
 class PixelTables:
-    decoded: DataFrame     # path, pixels, error (one row per file)
+    decoded: DataFrame     # path, person, pixels, error, status (one row per file)
     pixels: DataFrame      # path, person, pixels
     quarantine: DataFrame  # path, error
     run_dir: str
 
 
 def decode_faces(spark: SparkSession, base_dir: str, job: str) -> PixelTables:
-    """Decode every image once and write the pixel table and the quarantine."""
+    """Decode every image once into one table partitioned by status.
+
+    ``status=ok`` holds the pixel vectors, ``status=quarantine`` the files
+    that did not decode, with their path and the decoder's message.
+    """
     run = new_run_dir(spark, job)
-    decoded = write_table(decode_images(read_table(spark, base_dir, "face_images"), SIDE, SIDE),
-                          f"{run}/decoded")
-    pixels = write_table(decoded.filter(F.col("error").isNull())
-                         .select("path", parent_folder("path").alias("person"), "pixels"),
-                         f"{run}/pixels")
-    quarantine = write_table(decoded.filter(F.col("error").isNotNull()).select("path", "error"),
-                             f"{run}/quarantine")
-    return PixelTables(decoded, pixels, quarantine, run)
+    decoded = decode_images(read_table(spark, base_dir, "face_images"), SIDE, SIDE)
+    labelled = decoded.select(
+        "path", parent_folder("path").alias("person"), "pixels", "error",
+        F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("quarantine")).alias("status"))
+    table = write_table(labelled, f"{run}/images", partition_by=["status"])
+    pixels = table.filter(F.col("status") == "ok").select("path", "person", "pixels")
+    quarantine = table.filter(F.col("status") == "quarantine").select("path", "error")
+    return PixelTables(table, pixels, quarantine, run)
 
 
 def face_pixel_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
