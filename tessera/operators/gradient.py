@@ -47,22 +47,22 @@ def train_linear(examples: DataFrame, dims: int, loss: str = LOGISTIC,
     data = examples.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = data.count()
         weights = {s: [0.0] * dims for s in steps}
         kept: dict[tuple[float, int], list[float]] = {}
         for s in steps:
             kept[(s, 0)] = list(weights[s])
-        if n == 0:
-            return {(s, t): [0.0] * dims for s in steps for t in set(snapshots) | {iterations}}
         for t in range(1, iterations + 1):
             # One projection computes each candidate's loss coefficient once per
             # row; the aggregation then only multiplies and sums.  Expressions
             # are built as SQL text: one JVM call each, however wide.
             coefs = [f"{_coefficient_sql(loss, dot_const_sql('x', weights[s]), 'y')} AS c{ci}"
                      for ci, s in enumerate(steps)]
-            aggs = [f"sum(c{ci} * x[{j}]) AS g{ci}_{j}"
-                    for ci in range(len(steps)) for j in range(dims)]
+            aggs = ["count(1) AS n"] + [f"sum(c{ci} * x[{j}]) AS g{ci}_{j}"
+                                        for ci in range(len(steps)) for j in range(dims)]
             sums = data.selectExpr("x", *coefs).selectExpr(*aggs).first()
+            n = sums["n"]
+            if n == 0:
+                return {(s, u): [0.0] * dims for s in steps for u in set(snapshots) | {iterations}}
             for ci, s in enumerate(steps):
                 eta = s / math.sqrt(t)
                 shrink = 1.0 - eta * reg
