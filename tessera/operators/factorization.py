@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_root
@@ -96,11 +96,13 @@ class FactorModel:
     def recommend(self, k: int, user: str, item: str) -> DataFrame:
         """Top-k items per user: ``user, rank, item, score`` (rank 1 best)."""
         recs = self.model.recommendForAllUsers(k)
-        flat = recs.select(F.col("_u"), F.posexplode("recommendations").alias("pos", "rec"))
-        flat = flat.select("_u", (F.col("pos") + 1).cast("int").alias("rank"),
-                           F.col("rec._i").alias("_i"), F.col("rec.rating").cast("double").alias("score"))
+        flat = recs.select(F.col("_u"), F.explode("recommendations").alias("rec"))
+        flat = flat.select("_u", F.col("rec._i").alias("_i"),
+                           F.col("rec.rating").cast("double").alias("score"))
         flat = self.items.to_id(self.users.to_id(flat, "_u", user), "_i", item)
-        return flat.select(user, "rank", item, "score")
+        # Rank each user's k items by score, ties by item id (a window over k rows per user).
+        order = Window.partitionBy(user).orderBy(F.col("score").desc(), F.col(item))
+        return flat.select(user, F.row_number().over(order).cast("int").alias("rank"), item, "score")
 
 
 def fit_als(interactions: DataFrame, user: str, item: str, rating: str, rank: int,
