@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -237,25 +238,35 @@ class OnlineTrainer:
         if rows is not None:
             parts.append(window_summaries(rows, self.dims, self.period))
         summaries = parts[0] if len(parts) == 1 else (parts[0].unionByName(parts[1]) if parts else None)
-        grouped: dict = {}
+        history: list[tuple] = []
+        keep: list[tuple] = []
         if summaries is not None:
             if last_window is not None:
                 summaries = summaries.filter(F.col("window_start") > F.lit(last_window))
+            summaries = summaries.persist(StorageLevel.MEMORY_AND_DISK)
+            newest = summaries.agg(F.max("window_start")).first()[0]
+            horizon = None if flush or newest is None else newest.timestamp() - self.lateness
+            # Summaries arrive in window order: a ready window is applied as soon
+            # as it is complete; only the pending tail (within the lateness
+            # horizon) is held, so driver memory stays bounded.
+            current, window_parts = None, []
             for r in summaries.orderBy("window_start").toLocalIterator():
-                grouped.setdefault(r["window_start"], []).append((r["n"], r["c"], r["f"]))
-        windows = sorted(grouped)
-        if flush or not windows:
-            ready = windows
-        else:
-            horizon = windows[-1].timestamp() - self.lateness
-            ready = [ws for ws in windows if ws.timestamp() + self.period_seconds <= horizon]
-        history = []
-        for ws in ready:
-            w = _apply_window(w, grouped[ws], self.dims, self.step)
-            history.append((ws, w.tolist()))
-            last_window = ws
-        keep = [(ws, p[0], list(p[1]), [list(r) for r in p[2]])
-                for ws in windows if ws not in set(ready) for p in grouped[ws]]
+                ws = r["window_start"]
+                ready = horizon is None or ws.timestamp() + self.period_seconds <= horizon
+                if not ready:
+                    keep.append((ws, r["n"], list(r["c"]), [list(x) for x in r["f"]]))
+                    continue
+                if current is not None and ws != current:
+                    w = _apply_window(w, window_parts, self.dims, self.step)
+                    history.append((current, w.tolist()))
+                    last_window, window_parts = current, []
+                current = ws
+                window_parts.append((r["n"], r["c"], r["f"]))
+            if current is not None:
+                w = _apply_window(w, window_parts, self.dims, self.step)
+                history.append((current, w.tolist()))
+                last_window = current
+            summaries.unpersist()
         tag = f"batch={batch_id}"
         small_frame(spark, history, WEIGHTS_SCHEMA).coalesce(1).write.mode("overwrite") \
             .parquet(f"{self.root}/weights/{tag}")
