@@ -15,7 +15,7 @@ HERE = os.path.dirname(os.path.abspath(__file__))
 if HERE not in sys.path:
     sys.path.insert(0, HERE)
 
-from tessera.session import OUTPUT_CONF, build_session  # noqa: E402  (path set above)
+from tessera.session import OUTPUT_CONF, build_session
 
 
 @pytest.fixture(scope="session")
