@@ -75,10 +75,32 @@ def hash_unit(key: Column, seed: int) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
 
 
+def hash_split_at(key: Column, seed: int, bounds: Sequence[tuple[str, float]],
+                  rest: str) -> Column:
+    """Name of the first part whose upper bound exceeds the key's hash unit, else ``rest``.
+
+    The assignment depends only on the key and the seed, never on how the
+    data is partitioned, so reruns and other engines agree.
+    """
+    u = hash_unit(key, seed)
+    expr = None
+    for name, bound in bounds:
+        expr = (F.when(u < bound, F.lit(name)) if expr is None
+                else expr.when(u < bound, F.lit(name)))
+    return F.lit(rest) if expr is None else expr.otherwise(F.lit(rest))
+
+
+def hash_split(key: Column, seed: int, parts: Sequence[tuple[str, float]]) -> Column:
+    """Split by named weights (normalised to sum to 1), e.g. ``[("fit", 6), ("holdout", 4)]``."""
+    total = float(sum(w for _, w in parts))
+    bounds, acc = [], 0.0
+    for name, weight in parts[:-1]:
+        acc += weight
+        bounds.append((name, acc / total))
+    return hash_split_at(key, seed, bounds, parts[-1][0])
+
+
 def three_way_split(key: Column, seed: int = 42, train: float = 0.8,
                     validation: float = 0.9) -> Column:
-    """'train' / 'validation' / 'test' by thresholds on :func:`hash_unit`."""
-    u = hash_unit(key, seed)
-    return (F.when(u < train, F.lit("train"))
-            .when(u < validation, F.lit("validation"))
-            .otherwise(F.lit("test")))
+    """'train' below ``train``, 'validation' below ``validation``, else 'test'."""
+    return hash_split_at(key, seed, [("train", train), ("validation", validation)], "test")

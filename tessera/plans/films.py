@@ -26,6 +26,7 @@ from tessera.operators.factorization import FactorModel, fit_als
 from tessera.operators.features import hash_unit
 from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.operators.sizing import collect_bounded, restrict_to
+from tessera.operators.stats import vector_summary
 from tessera.plans.common import small_frame
 from tessera.session import new_run_dir
 from tessera.sources.lines import validate_ratings
@@ -334,12 +335,7 @@ def film_k_holdout_sweep(spark: SparkSession, base_dir: str, ks: tuple[int, ...]
 def film_factor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per side and factor dimension: mean, min, max, sample variance, non-zero count."""
     model, _ = fit_rating_model(spark, base_dir, 50, 7, 0.1)
-    long = model.factors().select("side", F.posexplode("factors").alias("j", "v"))
-    return (long.groupBy("side", "j")
-            .agg(F.avg("v").alias("mean"), F.min("v").cast("double").alias("min"),
-                 F.max("v").cast("double").alias("max"), F.var_samp("v").alias("variance"),
-                 F.count_if(F.col("v") != 0).alias("nonzero"))
-            .select("side", F.col("j").cast("int"), "mean", "min", "max", "variance", "nonzero"))
+    return vector_summary(model.factors(), "factors", keys=["side"])
 
 
 

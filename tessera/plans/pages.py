@@ -19,6 +19,7 @@ from tessera.operators.features import (category_index, category_levels, clip_ne
                                         one_hot, standardize)
 from tessera.operators.gradient import HINGE, LOGISTIC, evaluate_linear, train_linear
 from tessera.operators.metrics import binary_metrics
+from tessera.operators.stats import vector_summary
 from tessera.plans.common import small_frame
 from tessera.session import new_run_dir
 from tessera.sources.lines import PAGE_FEATURES, parse_page_lines
@@ -60,12 +61,7 @@ def page_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_feature_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feature position: mean, min, max, sample variance and non-zero count."""
-    ex = page_examples(spark, base_dir)
-    long = ex.select(F.posexplode("features").alias("j", "v"))
-    return (long.groupBy("j")
-            .agg(F.avg("v").alias("mean"), F.min("v").alias("min"), F.max("v").alias("max"),
-                 F.var_samp("v").alias("variance"), F.count_if(F.col("v") != 0).alias("nonzero"))
-            .select(F.col("j").cast("int"), "mean", "min", "max", "variance", "nonzero"))
+    return vector_summary(page_examples(spark, base_dir), "features")
 
 
 # ---------------------------------------------------------------- models
