@@ -33,3 +33,13 @@ def test_top_n_per_group_breaks_ties(spark):
     assert sorted((r.g, r.rank, r.id) for r in ranked) == [("a", 1, 3), ("a", 2, 1), ("b", 1, 4)]
     top = top_k(df, [F.col("v"), F.col("id")], 2).collect()
     assert [(r.rank, r.id) for r in top] == [(1, 4), (2, 1)]
+
+
+def test_hash_split_by_weights(spark):
+    from tessera.operators.features import hash_split, hash_unit
+    df = spark.range(2000).select(F.col("id"), hash_split(F.col("id"), 7, [("a", 6), ("b", 4)]).alias("p"),
+                                  hash_unit(F.col("id"), 7).alias("u"))
+    rows = df.collect()
+    assert all((r.p == "a") == (r.u < 0.6) for r in rows)
+    share = sum(r.p == "a" for r in rows) / len(rows)
+    assert 0.55 < share < 0.65
