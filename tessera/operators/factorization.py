@@ -96,11 +96,25 @@ class FactorModel:
     def recommend(self, k: int, user: str, item: str) -> DataFrame:
         """Top-k items per user: ``user, rank, item, score`` (rank 1 best)."""
         recs = self.model.recommendForAllUsers(k)
+        if self.items.table is None:
+            # Item indexes are the ids themselves: order each user's array by
+            # score, ties by id, in place (no shuffle).
+            def by_score_then_id(a, b):
+                return (F.when(a["rating"] > b["rating"], -1).when(a["rating"] < b["rating"], 1)
+                        .when(a["_i"] < b["_i"], -1).when(a["_i"] > b["_i"], 1).otherwise(0))
+            ranked = recs.select("_u", F.posexplode(F.array_sort("recommendations", by_score_then_id))
+                                 .alias("pos", "rec"))
+            flat = ranked.select("_u", (F.col("pos") + 1).cast("int").alias("rank"),
+                                 F.col("rec._i").alias("_i"),
+                                 F.col("rec.rating").cast("double").alias("score"))
+            flat = self.items.to_id(self.users.to_id(flat, "_u", user), "_i", item)
+            return flat.select(user, "rank", item, "score")
         flat = recs.select(F.col("_u"), F.explode("recommendations").alias("rec"))
         flat = flat.select("_u", F.col("rec._i").alias("_i"),
                            F.col("rec.rating").cast("double").alias("score"))
         flat = self.items.to_id(self.users.to_id(flat, "_u", user), "_i", item)
-        # Rank each user's k items by score, ties by item id (a window over k rows per user).
+        # Dense item indexes do not follow id order: rank each user's k items
+        # by score, ties by id, with a window over those k rows.
         order = Window.partitionBy(user).orderBy(F.col("score").desc(), F.col(item))
         return flat.select(user, F.row_number().over(order).cast("int").alias("rank"), item, "score")
 

@@ -36,3 +36,22 @@ def test_als_recovers_planted_matrix(spark):
     assert len(scored) == 600 and err < 0.05
     recs = model.recommend(3, "user_id", "item_id").collect()
     assert len(recs) == 90 and all(r.user_id >= 2**33 for r in recs)
+
+
+def test_recommendations_with_wide_item_ids(spark):
+    rng = np.random.default_rng(4)
+    users, items = rng.normal(size=(10, 2)), rng.normal(size=(8, 2))
+    full = users @ items.T
+    rows = [(int(u), int(2**35 + 3 * i), float(full[u, i])) for u in range(10) for i in range(8)]
+    df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
+    model = fit_als(df, "user_id", "item_id", "rating", rank=2, iterations=10, reg=1e-3)
+    assert model.items.table is not None
+    recs = model.recommend(4, "user_id", "item_id").collect()
+    by_user: dict = {}
+    for r in recs:
+        by_user.setdefault(r.user_id, []).append(r)
+    for rows_ in by_user.values():
+        rows_.sort(key=lambda r: r.rank)
+        assert [r.rank for r in rows_] == [1, 2, 3, 4]
+        assert all(r.item_id >= 2**35 for r in rows_)
+        assert all((a.score, -a.item_id) >= (b.score, -b.item_id) for a, b in zip(rows_, rows_[1:]))
