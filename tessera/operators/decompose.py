@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.mllib.linalg import Vectors as OldVectors
@@ -38,10 +39,6 @@ def centre(df: DataFrame, col: str, means: np.ndarray, out: str | None = None) -
         f"zip_with({col}, {array_sql(means.tolist())}, (x, m) -> x - m)"))
 
 
-def row_matrix(df: DataFrame, col: str) -> RowMatrix:
-    return RowMatrix(df.select(col).rdd.map(lambda r: OldVectors.dense(r[0])))
-
-
 # Rows folded into one partial Gram matrix.  Each partial is d x d (50 MB at
 # d = 2,500), so few large partials beat many small ones.
 ROWS_PER_PARTIAL = 100_000
@@ -139,6 +136,15 @@ def project(df: DataFrame, col: str, basis: np.ndarray, out: str = "scores",
 
 
 def spark_svd(df: DataFrame, col: str, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Singular values and sign-fixed right singular vectors from ``RowMatrix.computeSVD``."""
-    svd = row_matrix(df, col).computeSVD(k, computeU=False)
-    return np.asarray(svd.s.toArray()), fix_signs(svd.V.toArray())
+    """Singular values and sign-fixed right singular vectors from ``RowMatrix.computeSVD``.
+
+    The solver makes many passes over the rows, so the converted rows are
+    persisted for its duration.
+    """
+    rows = df.select(col).rdd.map(lambda r: OldVectors.dense(r[0]))
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        svd = RowMatrix(rows).computeSVD(k, computeU=False)
+        return np.asarray(svd.s.toArray()), fix_signs(svd.V.toArray())
+    finally:
+        rows.unpersist()
