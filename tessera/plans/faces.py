@@ -96,10 +96,10 @@ def _components_frame(spark: SparkSession, comps: np.ndarray) -> DataFrame:
     return small_frame(spark, rows, "component int, pixel int, loading double")
 
 
-def _write_matrix_lines(spark: SparkSession, matrix: np.ndarray, path: str) -> None:
+def write_matrix_lines(spark: SparkSession, matrix: np.ndarray, path: str) -> None:
     """One delimited line per matrix row, in row order."""
     lines = [(i, ",".join(repr(float(v)) for v in matrix[i])) for i in range(matrix.shape[0])]
-    df = small_frame(spark, lines, "i int, line string").coalesce(1).orderBy("i").select("line")
+    df = small_frame(spark, lines, "i int, line string").orderBy("i").coalesce(1).select("line")
     write_delimited(df, path, sep="\t")
 
 
@@ -107,7 +107,7 @@ def face_principal_components(spark: SparkSession, base_dir: str, k: int = K) ->
     """Top-k components of the centred pixel matrix in long form; loadings written one line per pixel."""
     faces = centred_faces(spark, base_dir, "face_pca")
     _, comps = principal_components(faces.gram, k)
-    _write_matrix_lines(spark, comps, f"{faces.run_dir}/loadings_csv")
+    write_matrix_lines(spark, comps, f"{faces.run_dir}/loadings_csv")
     return _components_frame(spark, comps)
 
 
@@ -125,8 +125,8 @@ def face_svd(spark: SparkSession, base_dir: str, k: int = K) -> DataFrame:
     rank = min(k, numerical_rank(values, WIDTH))
     s = np.sqrt(values[:rank])
     v = fix_signs(vectors[:, :rank])
-    _write_matrix_lines(spark, s.reshape(1, -1), f"{faces.run_dir}/singular_values_csv")
-    _write_matrix_lines(spark, v, f"{faces.run_dir}/v_csv")
+    write_matrix_lines(spark, s.reshape(1, -1), f"{faces.run_dir}/singular_values_csv")
+    write_matrix_lines(spark, v, f"{faces.run_dir}/v_csv")
     return project(faces.rows, "x", v, out="u", scale=s)
 
 
@@ -136,7 +136,7 @@ def face_singular_spectrum(spark: SparkSession, base_dir: str, k: int = 300) ->
     values, _ = eigen_decomposition(faces.gram)
     rank = min(k, numerical_rank(values, WIDTH))
     s = np.sqrt(values[:rank])
-    _write_matrix_lines(spark, s.reshape(1, -1), f"{faces.run_dir}/spectrum_csv")
+    write_matrix_lines(spark, s.reshape(1, -1), f"{faces.run_dir}/spectrum_csv")
     return small_frame(spark, [(i + 1, float(v)) for i, v in enumerate(s)], "i int, value double")
 
 

@@ -36,3 +36,17 @@ def test_rank_and_sign_convention():
     assert numerical_rank(np.array([4.0, 1.0, 1e-20]), 3) == 2
     v = fix_signs(np.array([[0.1, -0.8], [-0.9, 0.6]]))
     assert v[1, 0] > 0 and v[0, 1] > 0
+
+
+def test_matrix_written_one_line_per_row_in_order(spark, scratch):
+    import glob
+    import os
+
+    from tessera.plans.faces import write_matrix_lines
+    m = np.arange(300 * 3, dtype=float).reshape(300, 3)
+    out = os.path.join(scratch, "matrix")
+    write_matrix_lines(spark, m, out)
+    files = sorted(glob.glob(os.path.join(out, "part-*")))
+    lines = [line for f in files for line in open(f).read().splitlines()]
+    assert len(files) == 1 and len(lines) == 300
+    assert [[float(v) for v in line.split(",")] for line in lines] == m.tolist()
