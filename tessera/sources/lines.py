@@ -39,7 +39,8 @@ def _split_by(df: DataFrame, ok: Column, valid_cols: list[Column],
               rejected_cols: list[Column]) -> Parsed:
     flagged = df.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     return Parsed(flagged.filter("_ok").select(*valid_cols),
-                  flagged.filter(~F.col("_ok")).select(*rejected_cols))
+                  flagged.filter(~F.col("_ok")).select(*rejected_cols),
+                  flagged, list(valid_cols), list(rejected_cols))
 
 
 # ---------------------------------------------------------------- forest cover

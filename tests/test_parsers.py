@@ -115,3 +115,13 @@ def test_regression_lines(spark):
     rows = {r.seq: r for r in parse_labeled(feed).collect()}
     assert sorted(s for s, r in rows.items() if r.valid) == [1, 8]
     assert rows[8].label == -300.0 and rows[1].features == [0.5] * 100
+
+
+def test_written_parse_keeps_both_parts(spark, scratch):
+    nums = ["0", "tcp", "http", "SF"] + [str(i) for i in range(20)] + ["0.50"] * 17 + ["normal."]
+    lines = [",".join(nums), "too,short"]
+    written = parse_connection_lines(_lines(spark, lines)).write(scratch, "records")
+    valid = written.valid.collect()
+    rejected = written.rejected.collect()
+    assert [(r.line_no, r.label) for r in valid] == [(1, "normal.")]
+    assert [(r.line_no, r.line, r.reason) for r in rejected] == [(2, "too,short", "field count")]
