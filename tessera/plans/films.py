@@ -87,8 +87,13 @@ def ingest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate raw ratings, quarantine bad rows and upsert the rest into the clean table."""
     out = new_run_dir(spark, "ratings")
     parsed = validate_ratings(read_table(spark, base_dir, "ratings"))
-    write_table(parsed.rejected, f"{out}/quarantine")
-    return upsert_ratings(spark, parsed.valid, f"{out}/clean")
+    # Both outputs derive from one validated scan: keep it for the two writes.
+    parsed.flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(parsed.rejected, f"{out}/quarantine")
+        return upsert_ratings(spark, parsed.valid, f"{out}/clean")
+    finally:
+        parsed.flagged.unpersist()
 
 
 def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
