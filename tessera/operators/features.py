@@ -21,11 +21,16 @@ def category_levels(df: DataFrame, col: str) -> list[str]:
 
 
 def category_index(df: DataFrame, col: str) -> DataFrame:
-    """Distinct values of ``col`` with their index (code-point order) and row counts."""
-    levels = category_levels(df, col)
-    idx = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col)) - 1
-    return (df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-            .select(F.col(col), idx.cast("int").alias("idx"), "n"))
+    """Distinct values of ``col`` with their index (code-point order) and row counts.
+
+    One grouped aggregation; its result is bounded like the levels, so it is
+    collected (with a check) and numbered on the driver.
+    """
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n")).orderBy(col)
+    rows = collect_bounded(counts, MAX_CATEGORIES, f"levels of {col}")
+    schema = f"{col} string, idx int, n bigint"
+    return df.sparkSession.createDataFrame(
+        [(r[0], i, r[1]) for i, r in enumerate(rows)], schema)
 
 
 def one_hot(value: Column, levels: Sequence[str]) -> Column:
