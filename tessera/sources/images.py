@@ -48,6 +48,12 @@ def _chunks(data: bytes):
 
 
 def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
+    """Undo the per-row PNG filters (None, Sub, Up, Average, Paeth).
+
+    None and Up are whole-row operations and Sub is a running sum per
+    channel (all vectorised); Average and Paeth depend on the reconstructed
+    left byte, so they walk the row byte by byte.
+    """
     rows = raw.reshape(height, stride + 1)
     filters, data = rows[:, 0], rows[:, 1:].astype(np.int32)
     out = np.zeros((height, stride), dtype=np.int32)
@@ -59,24 +65,22 @@ def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray
         elif kind == 2:
             cur = (line + prev) & 0xFF
         elif kind == 1:
-            cur = line.copy()
-            for i in range(bpp, stride):
-                cur[i] = (cur[i] + cur[i - bpp]) & 0xFF
-        elif kind == 3:
-            cur = line.copy()
-            for i in range(stride):
-                left = cur[i - bpp] if i >= bpp else 0
-                cur[i] = (cur[i] + ((left + prev[i]) >> 1)) & 0xFF
-        elif kind == 4:
-            cur = line.copy()
+            cur = (np.cumsum(line.reshape(-1, bpp), axis=0) & 0xFF).reshape(-1)
+        elif kind in (3, 4):
+            # Plain Python ints: faster than NumPy scalars for this byte walk.
+            cur_l, up = line.tolist(), prev.tolist()
             for i in range(stride):
-                a = cur[i - bpp] if i >= bpp else 0
-                b = prev[i]
-                c = prev[i - bpp] if i >= bpp else 0
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                cur[i] = (cur[i] + pred) & 0xFF
+                a = cur_l[i - bpp] if i >= bpp else 0
+                b = up[i]
+                if kind == 3:
+                    pred = (a + b) >> 1
+                else:
+                    c = up[i - bpp] if i >= bpp else 0
+                    p = a + b - c
+                    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
+                    pred = a if pa <= pb and pa <= pc else (b if pb <= pc else c)
+                cur_l[i] = (cur_l[i] + pred) & 0xFF
+            cur = np.asarray(cur_l, dtype=np.int32)
         else:
             raise ImageError(f"unknown filter {kind}")
         out[r] = cur
