@@ -185,11 +185,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _latest_before(spark: SparkSession, folder: str, batch_id: int) -> int | None:
-    """The largest committed batch id below ``batch_id`` with a state row."""
+    """The largest committed batch id below ``batch_id`` with a state row.
+
+    Micro-batch ids are consecutive, so the previous id is checked first; the
+    folder is listed only when it is missing (the first batch, or after a flush).
+    """
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return None
+    if batch_id > 0:
+        previous = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch={batch_id - 1}/_SUCCESS")
+        if fs.exists(previous):
+            return batch_id - 1
     ids = []
     for status in fs.listStatus(jvm_path):
         name = status.getPath().getName()
