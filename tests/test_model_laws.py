@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +116,20 @@ def test_online_error_per_window(spark, small_dir, job):
 def test_unknown_query_film_gives_empty_result(spark, small_dir):
     df = films.genre_similar_films(spark, small_dir, item_id=987654321)
     assert df.collect() == [] and df.columns == ["rank", "item_id", "title", "similarity"]
+
+
+def test_approximate_counts_within_five_percent(spark, data_root):
+    from tessera.plans import corpus
+    from tessera.streaming import purchases
+    tables = os.path.join(data_root, "sf0.01")
+    approx = {r.hour_start: r.n_users_approx
+              for r in purchases.purchase_active_users_approx(spark, tables).collect()}
+    landed = purchases.purchase_feed_landing(spark, tables)
+    exact = {r.h: r.n for r in landed.groupBy(F.window("received_at", "1 hour").start.alias("h"))
+             .agg(F.count_distinct("user").alias("n")).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[h] - exact[h]) <= 0.05 * exact[h] for h in exact)
+    words = corpus.word_token_rows(corpus.posts(spark, tables))
+    n_exact = words.agg(F.count_distinct("token")).first()[0]
+    n_approx = corpus.vocabulary_size_approx(spark, tables).first()[0]
+    assert abs(n_approx - n_exact) <= 0.05 * n_exact
