@@ -133,3 +133,21 @@ def test_approximate_counts_within_five_percent(spark, data_root):
     n_exact = words.agg(F.count_distinct("token")).first()[0]
     n_approx = corpus.vocabulary_size_approx(spark, tables).first()[0]
     assert abs(n_approx - n_exact) <= 0.05 * n_exact
+
+
+def test_quantiles_within_rank_tolerance(spark, data_root):
+    import numpy as np
+    from tessera.plans.artists import play_count_quantiles
+    tables = os.path.join(data_root, "sf0.01")
+    values = np.sort(np.array([r[0] for r in spark.read.parquet(
+        os.path.join(tables, "plays.parquet")).select("play_count").collect()]))
+    n = len(values)
+    rows = sorted(play_count_quantiles(spark, tables).collect(), key=lambda r: r.p)
+    assert [r.p for r in rows] == [0.25, 0.5, 0.75, 0.99]
+    for r in rows:
+        first = np.searchsorted(values, r.value, side="left") + 1
+        last = np.searchsorted(values, r.value, side="right")
+        assert last >= first  # the value occurs in the data
+        distance = max(0.0, first - r.p * n, r.p * n - last)
+        assert distance <= 0.01 * n
+    assert [r.value for r in rows] == sorted(r.value for r in rows)
