@@ -151,3 +151,11 @@ def test_quantiles_within_rank_tolerance(spark, data_root):
         distance = max(0.0, first - r.p * n, r.p * n - last)
         assert distance <= 0.01 * n
     assert [r.value for r in rows] == sorted(r.value for r in rows)
+
+
+def test_vocabulary_sample_rows_come_from_the_vocabulary(spark, data_root):
+    from tessera.plans import corpus
+    tables = os.path.join(data_root, "sf0.01")
+    vocab = {(r.token, r.n) for r in corpus.vocabulary(corpus.posts(spark, tables)).collect()}
+    sample = [(r.token, r.n) for r in corpus.vocabulary_sample(spark, tables).collect()]
+    assert 0 < len(sample) <= 100 and set(sample) <= vocab
