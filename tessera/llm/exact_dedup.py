@@ -37,8 +37,8 @@ def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
     short = docs.select(size.alias("_bytes"), head.alias("_head"))
 
     lengths = short.groupBy("_bytes").count().filter("count > 1")
-    heads = (short.join(lengths, "_bytes", "left_semi")
-             .groupBy("_head").count().filter("count > 1")
+    heads = (short.groupBy("_bytes", "_head").agg(F.count(F.lit(1)).alias("same"))
+             .join(lengths, "_bytes", "left_semi").filter("same > 1")
              .select(F.pmod("_head", F.lit(1 << FILTER_BITS)).alias("slot")))
     bits = (heads.groupBy(F.expr("bitmap_bucket_number(slot)").alias("_part"))
             .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("_bits")))
