@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from tessera.llm.textscan import blocks
-from tessera.llm.tokens import BatchEncoder, share_tokenizer, tokenizer_file
+from tessera.llm.tokens import share_tokenizer, shared_encoder, tokenizer_file
 from tessera.session import new_run_dir, ship_package
 from tessera.sources.tables import read_table
 
@@ -117,7 +117,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, text: str = "te
                        ("ids", pa.binary()), ("open", pa.bool_())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BatchEncoder(definition.value)
+        encoder = shared_encoder(definition.value)
         sequences = OpenSequences(capacity, slots, _first_id(0))
         for rows, data, offsets in blocks(batches, "_text"):
             ids, at = encoder.encode(data, offsets, end_id)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.textscan import blocks
-from tessera.llm.tokens import BatchEncoder, share_tokenizer, tokenizer_file
+from tessera.llm.tokens import share_tokenizer, shared_encoder, tokenizer_file
 from tessera.session import new_run_dir, ship_package
 from tessera.sources.tables import read_table, write_table
 
@@ -140,7 +140,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         store.create_dir(root, recursive=True)
         part = TaskContext.get().partitionId()
         path = f"{root}/part-{part:06d}-{uuid.uuid4().hex[:12]}.tok"
-        encoder = BatchEncoder(definition.value)
+        encoder = shared_encoder(definition.value)
         keys, n_docs = [], 0
         with store.open_output_stream(path, compression=None) as target:
             file = TokenFileWriter(target, max(encoder.tokenizer.get_vocab_size(), end_id + 1))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -13,6 +15,7 @@ from tessera.llm.textscan import RangeHasher, word_bytes
 #: Distinct pieces of text whose ids a worker remembers.
 CACHE_PIECES = 1_000_000
 
+_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 #: Bytes at which pieces can be cut, and those with which white space other than spaces and line feeds can begin in UTF-8.
 _LETTER = ~word_bytes(bytes(b for b in range(128) if chr(b).isalpha()))
@@ -31,6 +34,12 @@ def share_tokenizer(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(source.read())
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> BatchEncoder:
+    """The encoder of this Python worker; what it remembers serves all tasks that run here."""
+    return BatchEncoder(definition)
+
+
 class BatchEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces seen before.
 
@@ -47,6 +56,7 @@ class BatchEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.plain_form = self._find_plain_form()
         self._forget()
 
     def _forget(self) -> None:
@@ -54,15 +64,42 @@ class BatchEncoder:
         self.begin = np.zeros(1 << 12, np.int64)
         self.ids = np.zeros(1 << 14, np.uint32)
 
+    def _find_plain_form(self) -> tuple[str, bool] | None:
+        """What the tokenizer makes of a space before an ASCII word, and whether it lowers the word.
+
+        Such words can go to the tokenizer's model directly, which takes a third of the time.
+        """
+        parts = self.tokenizer
+        probe = parts.normalizer.normalize_str(" Ab") if parts.normalizer else " Ab"
+        forms = [form for form, _ in parts.pre_tokenizer.pre_tokenize_str(probe)]
+        if len(forms) == 1 and forms[0][-2:] in ("Ab", "ab"):
+            return forms[0][:-2], forms[0][-2:] == "ab"
+        return None
+
+    def _ids(self, pieces: list[str]) -> list[list[int]]:
+        coded: list[list[int] | None] = [None] * len(pieces)
+        if self.plain_form:
+            space, lower = self.plain_form
+            model = self.tokenizer.model
+            for i, piece in enumerate(pieces):
+                if _PLAIN_WORD.fullmatch(piece):
+                    form = space + piece[1:] if piece[0] == " " else piece
+                    coded[i] = [t.id for t in model.tokenize(form.lower() if lower else form)]
+        rest = [i for i, ids in enumerate(coded) if ids is None]
+        for i, code in zip(rest, self.tokenizer.encode_batch_fast([pieces[i] for i in rest],
+                                                                  add_special_tokens=False)):
+            coded[i] = code.ids
+        return coded
+
     def _learn(self, hashes: list[int], pieces: list[str]) -> None:
-        coded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        coded = self._ids(pieces)
         n = len(self.known)
         ends = self.begin[n] + np.cumsum([len(x) for x in coded])
         while len(self.begin) <= n + len(pieces):
             self.begin = np.concatenate([self.begin, np.zeros_like(self.begin)])
         while len(self.ids) < ends[-1]:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.begin[n]:ends[-1]] = np.fromiter((i for x in coded for i in x), np.uint32)
+        self.ids[self.begin[n]:ends[-1]] = np.fromiter(chain.from_iterable(coded), np.uint32)
         self.begin[n + 1:n + 1 + len(pieces)] = ends
         self.known.update(zip(hashes, range(n, n + len(pieces))))
 
