@@ -16,7 +16,13 @@ from tessera.session import new_run_dir, ship_package
 from tessera.sources.tables import read_table, write_table
 
 #: Texts of a family that one task joins; larger families are joined in pairs of such parts.
-PART_TEXTS = 1000
+PART_TEXTS = 4000
+
+#: Numbers that outline a set: how many of its elements fall into each of so many classes.
+OUTLINE = 48
+
+#: Size of the table of popular n-grams, as a power of two.
+POPULAR_BITS = 19
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,38 +54,72 @@ class SizeBands:
     """Ranges of set sizes such that similar sets lie in the same or in adjacent ranges.
 
     Two sets with a Jaccard similarity of ``percent`` / 100 differ in few elements.
-    If all n-grams are dealt by hash into one class more than that, the two sets
-    agree in at least one class.  ``classes[k]`` is that number for pairs whose
-    smaller set lies in range ``k``.
+    If all n-grams are dealt by hash into more classes than that, the two sets
+    agree in at least one class.  ``classes[k]`` is the number of classes for
+    pairs whose smaller set lies in range ``k``.  It leaves ``spare[k]`` classes
+    more than needed, so two similar sets agree in one that is not empty, unless
+    both have more empty classes than that.  Only such sets need a signature for
+    their empty classes, which would else bring many unlike sets together.
     """
 
     def __init__(self, percent: int, largest: int = 1 << 31):
-        self.begins, self.classes = [1], []
+        self.begins, classes = [1], []
         while self.begins[-1] <= largest:
             self.begins.append(self.begins[-1] * 100 // percent + 1)
             top = self.begins[-1] - 1
-            self.classes.append((top + top * 100 // percent) * (100 - percent) // (100 + percent) + 1)
+            classes.append((top + top * 100 // percent) * (100 - percent) // (100 + percent) + 1)
+        # Where there is one class only, none but equal sets are similar.
+        self.spare = np.array([0, *(2 + c // 20 for c in classes)])
+        self.classes = np.array([0, *(c + 2 + c // 20 if c > 1 else 0 for c in classes)])
+
+    def signatures(self, values: np.ndarray, offsets: np.ndarray,
+                   ignored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of each set's classes, for its own range and the one below, and the sets' offsets.
 
-    def signatures(self, values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of each set's classes, for its own range and the one below, and the sets' offsets."""
+        Elements for which ``ignored`` is true are left out of all classes; that
+        only makes two sets differ less.
+        """
         size = np.diff(offsets)
         band = np.searchsorted(self.begins, size, "right") - 1
-        classes = np.array([0, *self.classes])
-        # Where there is one class only, none but equal sets are similar.
-        counts = [np.where(c > 1, c, 0) for c in (classes[band + 1] * (size > 0), classes[band] * (size > 0))]
-        begin = np.append(0, np.cumsum(counts[0] + counts[1]))
-        sums = np.zeros(begin[-1], np.uint64)
-        row = np.repeat(np.arange(len(size)), size)
-        for below in (0, 1):
-            use = counts[below][row] > 0
-            at = begin[:-1][row[use]] + below * counts[0][row[use]]
-            place = at + (values[use] % counts[below][row[use]].astype(np.uint64)).astype(np.int64)
+        row = np.repeat(np.arange(len(size)), size)[~ignored]
+        values = values[~ignored]
+        found, owners = [], []
+        for of in (np.where(size > 0, band + 1, 0), np.where(size > 0, band, 0)):
+            count = self.classes[of]
+            begin = np.append(0, np.cumsum(count))
+            use = count[row] > 0
+            place = begin[row[use]] + (values[use] % count[row[use]].astype(np.uint64)).astype(np.int64)
+            sums = np.zeros(begin[-1], np.uint64)
             np.add.at(sums, place, mixed(values[use] * BASE))
-        owner = np.repeat(np.arange(len(size)), np.diff(begin))
-        position = np.arange(len(sums)) - begin[owner]
-        second = position >= counts[0][owner]
-        label = (band[owner] - second) << 32 | (position - second * counts[0][owner])
-        return mixed(sums * MIX + mixed(label.astype(np.uint64) * BASE)), begin
+            empty = np.bincount(place, minlength=len(sums)) == 0
+            owner = np.repeat(np.arange(len(size)), count)
+            many = np.bincount(owner[empty], minlength=len(size)) > self.spare[of]
+            keep = ~empty | many[owner]
+            label = (of[owner] << 32 | np.arange(len(sums)) - begin[owner]).astype(np.uint64)
+            found.append(mixed(sums * MIX + mixed(label * BASE))[keep])
+            owners.append(owner[keep])
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")
+        return np.concatenate(found)[order], np.searchsorted(owner[order], np.arange(len(offsets)))
+
+
+def popular_ngrams(docs: DataFrame, words: int) -> np.ndarray:
+    """A table that marks, by the top bits of their hashes, the n-grams that very many texts have."""
+    shift = np.uint64(64 - POPULAR_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(1 << POPULAR_BITS, np.int64)
+        for _, data, offsets in blocks(batches, "_text"):
+            found += np.bincount(ngram_sets(data, offsets, words)[0] >> shift, minlength=len(found))
+        slots = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(found[slots])], ["slot", "n"])
+
+    total = docs.select("_text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    total = total.toArrow()
+    counts = np.zeros(1 << POPULAR_BITS)
+    counts[total["slot"].to_numpy()] = total["n"].to_numpy()
+    usual = np.median(counts)
+    return counts > usual + 6 * np.sqrt(usual) + 8
 
 
 class PrefixTree:
@@ -96,6 +136,7 @@ class PrefixTree:
         self.paths = [paths[i] for i in self.order]
         self.size = np.array([len(p) for p in self.paths])
         self.elements = len(times)
+        self.outline = np.stack([np.bincount(p % OUTLINE, minlength=OUTLINE) for p in self.paths]).astype(np.int32)
         self.root = np.arange(len(paths), dtype=np.int64)
         self.shared = [self._common(a, b) for a, b in zip(self.paths, self.paths[1:])]
         self.tree = self._node(0, len(paths), 0)
@@ -124,12 +165,18 @@ class PrefixTree:
         links = []
         has = np.zeros(self.elements, bool)
         for x, path in enumerate(self.paths):
+            # Two outlines differ by no more than the sets do, so most sets need no visit at all.
+            differ = np.abs(self.outline[x + 1:] - self.outline[x]).sum(axis=1) * (100 + self.percent)
+            near = (differ <= (self.size[x + 1:] + len(path)) * (100 - self.percent)) & (self.root[x + 1:] != self.root[x])
+            if not near.any():
+                continue
+            until = np.append(np.zeros(x + 1, np.int64), np.append(0, np.cumsum(near)))
             has[path] = True
             todo = [(self.tree, 0)]
             while todo:
                 (low, high, least, most, edge, depth, children, known), overlap = todo.pop()
-                if high <= x + 1 or (self.root[max(low, x):high] == self.root[x]).all():
-                    continue  # each pair is met once, and sets that are connected need no further link
+                if until[high] == until[low] or (self.root[max(low, x):high] == self.root[x]).all():
+                    continue  # nothing near here, or all connected already
                 overlap += int(has[edge].sum())
                 reach = overlap + min(len(path) - overlap, most - depth)
                 if (100 + self.percent) * reach < self.percent * (len(path) + least):
@@ -163,11 +210,14 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", word
     ship_package(spark)
     kind = docs.schema[key].dataType.simpleString()
     bands = SizeBands(percent)
+    read = docs.select(key, F.col(text).alias("_text"))
+    # Boilerplate would give unlike texts common signatures.
+    popular = popular_ngrams(read, words)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in blocks(batches, "_text"):
             values, at = ngram_sets(data, offsets, words)
-            signatures, begin = bands.signatures(values, at)
+            signatures, begin = bands.signatures(values, at, popular[values >> np.uint64(64 - POPULAR_BITS)])
             sums = np.zeros(len(values) + 1, np.uint64)
             np.cumsum(mixed(values), out=sums[1:])
             name = mixed(sums[at[1:]] - sums[at[:-1]] + np.diff(at).astype(np.uint64) * MIX).view(np.int64)
@@ -176,7 +226,6 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", word
                 pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(signatures.view(np.int64)))],
                 [key, "n_ngrams", "name", "signatures"])
 
-    read = docs.select(key, F.col(text).alias("_text"))
     sets = write_table(read.mapInArrow(
         summarise, f"`{key}` {kind}, n_ngrams long, name long, signatures array<long>"),
         new_run_dir(spark, "ngram-sets"))
