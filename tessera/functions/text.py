@@ -24,7 +24,8 @@ def word_tokens(text: Column) -> Column:
     separators: a leading run yields one empty token, and text made only of
     separators yields no token at all.
     """
-    stripped = F.regexp_replace(text, NON_WORD_RUN + "$", "")
+    # A run is tried only from its beginning, so long runs take linear time.
+    stripped = F.regexp_replace(text, f"(?<!{NON_WORD_RUN[:-1]}){NON_WORD_RUN}+\\z", "")
     tokens = F.split(stripped, NON_WORD_RUN, -1)
     return F.transform(F.when(stripped == "", F.array().cast("array<string>"))
                        .otherwise(tokens), lambda t: F.lower(t))
@@ -36,7 +37,7 @@ def space_tokens(text: Column) -> Column:
     Trailing spaces are removed first; empty tokens between repeated spaces
     are kept and newlines or punctuation stay inside tokens.
     """
-    stripped = F.regexp_replace(text, " +$", "")
+    stripped = F.regexp_replace(text, r"(?<! ) ++\z", "")
     return F.transform(F.split(stripped, " ", -1), lambda t: F.lower(t))
 
 

@@ -175,7 +175,9 @@ def _cosine_to(vec_col: str, query: list[float]) -> Column:
     qnorm = sum(v * v for v in query) ** 0.5
     norm = F.expr(f"sqrt(aggregate({vec_col}, 0D, (acc, v) -> acc + v * v))")
     dot = F.expr(dot_const_sql(vec_col, query))
-    return F.when((norm > 0) & F.lit(qnorm > 0), dot / (norm * F.lit(qnorm if qnorm else 1.0)))
+    cosine = dot / (norm * F.lit(qnorm if qnorm else 1.0))
+    # Rounding can carry a quotient past 1 in the last digit.
+    return F.when((norm > 0) & F.lit(qnorm > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine)))
 
 
 def nearest_by_cosine(vectors: DataFrame, query_id: int, k: int) -> DataFrame:
@@ -321,10 +323,12 @@ def film_k_holdout_sweep(spark: SparkSession, base_dir: str, ks: tuple[int, ...]
         train = vecs.filter(F.col("_u") < train_share).persist(StorageLevel.MEMORY_AND_DISK)
         test = vecs.filter(F.col("_u") >= train_share).persist(StorageLevel.MEMORY_AND_DISK)
         n_train, n_test = train.count(), test.count()
-        tasks += [(side, k, train, test, n_train, n_test) for k in ks if n_train >= k]
+        tasks += [(side, k, train, test, n_train, n_test) for k in ks]
 
     def run(task):
         side, k, train, test, n_train, n_test = task
+        if n_train < k:
+            return side, k, n_train, n_test, None
         centres = centres_of(fit_best_of(train, k, 10, CLUSTER_SEEDS))
         cost = assign_nearest(test, centres).agg(F.sum("sq_distance")).first()[0]
         return (side, k, n_train, n_test, cost)

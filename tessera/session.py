@@ -35,6 +35,8 @@ def build_session(master: str | None = None, app_name: str = "tessera",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -50,13 +52,15 @@ def build_session(master: str | None = None, app_name: str = "tessera",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, registered with the SparkContext.
 
-    Uses ``spark.checkpoint.dir`` when the cluster sets it; otherwise (local
-    runs) creates a private folder and records it in the session so later
-    calls agree.
+    Uses ``spark.checkpoint.dir``.  Where it is unset, a local run gets a private
+    folder, which is recorded in the session so later calls agree; on a cluster
+    that is an error, because executors could not reach such a folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="tessera-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)

@@ -325,12 +325,15 @@ def score_rows(rows: DataFrame, weights: DataFrame, period: str = PERIOD) -> Dat
 
 
 def trained(spark: SparkSession, base_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
-    """Land the feed and train on it as a stream; return (landed rows, per-window weights)."""
+    """Land the feed and train on all its windows in time order; return (landed rows, per-window weights).
+
+    The weights are folded from the landed table, so they do not depend on the
+    order or the number of batches in which rows arrived.
+    """
     out = new_run_dir(spark, job)
     landing = land_labeled(spark, base_dir, out, glob=FEED)
     rows = labeled_table(spark, landing)
-    trainer = run_online_training(spark, landing, out)
-    return rows, trainer.weights(spark)
+    return rows, small_frame(spark, train_online(rows), WEIGHTS_SCHEMA)
 
 
 # ---------------------------------------------------------------- registered jobs
