@@ -145,21 +145,22 @@ def learn_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", key
                    label: str = "toxic") -> Neighbours:
     """Build the index of labelled examples.
 
-    ``labelled`` has ``key``, ``text`` and ``label`` (1 or 0; other rows are
-    passed over).  Of each class, the ``SAMPLE_DOCS`` texts whose keys have the
+    ``labelled`` has ``key`` and ``label`` (1 or 0; other rows are passed over).
+    Of each class, the ``SAMPLE_DOCS`` texts whose keys have the
     smallest hashes become examples.  The vector space has the terms that tell
     the classes apart; their inverse document frequencies come from all of
     ``docs``.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    rows = labelled.filter(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(
-        F.col(key).alias("key"), F.col(text).alias("body"), F.col(label).alias("label"),
-        F.xxhash64(key).alias("hash"))
+    rows = labelled.filter(F.col(label).isin(0, 1)).select(
+        F.col(key).alias("key"), F.col(label).alias("label"), F.xxhash64(key).alias("hash"))
     sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     rank = F.row_number().over(Window.partitionBy("label").orderBy("hash", "key"))
-    chosen = rows.select("key", "label", "hash").withColumn("rank", rank).filter(F.col("rank") <= SAMPLE_DOCS)
-    sample = rows.join(F.broadcast(chosen.select("key").distinct()), "key", "left_semi").orderBy("hash", "key").collect()
+    chosen = rows.withColumn("rank", rank).filter(F.col("rank") <= SAMPLE_DOCS).drop("rank")
+    # Only the few chosen keys meet the texts.
+    sample = (docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("body"))
+              .join(F.broadcast(chosen), "key").orderBy("hash", "key").collect())
     is_toxic = np.array([r.label == 1 for r in sample], bool)
     bodies = [r.body.encode() for r in sample]
 
@@ -278,7 +279,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, tables_dir, "labels").filter(~held_out).select("doc_id", "toxic")
-    index = learn_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    index = learn_toxicity(docs, labels)
     return score_toxicity(docs, index).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "nearest", "cosine", "terms")
