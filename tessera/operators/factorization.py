@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.matching import best_matches
 from tessera.session import checkpoint_root
 
 INT_MAX = 2**31 - 1
@@ -94,29 +95,19 @@ class FactorModel:
         return self.model.transform(df).drop("_u", "_i")
 
     def recommend(self, k: int, user: str, item: str) -> DataFrame:
-        """Top-k items per user: ``user, rank, item, score`` (rank 1 best)."""
-        recs = self.model.recommendForAllUsers(k)
-        if self.items.table is None:
-            # Item indexes are the ids themselves: order each user's array by
-            # score, ties by id, in place (no shuffle).
-            def by_score_then_id(a, b):
-                return (F.when(a["rating"] > b["rating"], -1).when(a["rating"] < b["rating"], 1)
-                        .when(a["_i"] < b["_i"], -1).when(a["_i"] > b["_i"], 1).otherwise(0))
-            ranked = recs.select("_u", F.posexplode(F.array_sort("recommendations", by_score_then_id))
-                                 .alias("pos", "rec"))
-            flat = ranked.select("_u", (F.col("pos") + 1).cast("int").alias("rank"),
-                                 F.col("rec._i").alias("_i"),
-                                 F.col("rec.rating").cast("double").alias("score"))
-            flat = self.items.to_id(self.users.to_id(flat, "_u", user), "_i", item)
-            return flat.select(user, "rank", item, "score")
-        flat = recs.select(F.col("_u"), F.explode("recommendations").alias("rec"))
-        flat = flat.select("_u", F.col("rec._i").alias("_i"),
-                           F.col("rec.rating").cast("double").alias("score"))
-        flat = self.items.to_id(self.users.to_id(flat, "_u", user), "_i", item)
-        # Dense item indexes do not follow id order: rank each user's k items
-        # by score, ties by id, with a window over those k rows.
-        order = Window.partitionBy(user).orderBy(F.col("score").desc(), F.col(item))
-        return flat.select(user, F.row_number().over(order).cast("int").alias("rank"), item, "score")
+        """Top-k items of every user: ``user, rank, item, score`` (rank 1 best, ties by item id)."""
+        return recommend_items(self.user_factors(), self.item_factors(), k, user, item)
+
+
+def recommend_items(users: DataFrame, items: DataFrame, k: int, user: str, item: str) -> DataFrame:
+    """The k items with the highest predicted score for each of the given users.
+
+    Both sides are factor tables (``id, factors``), fitted just now or read back;
+    ``users`` may hold a few users only, and may have ``skip``, an array of item
+    ids not to recommend.
+    """
+    found = best_matches(users.withColumnRenamed("factors", "vec"), items.withColumnRenamed("factors", "vec"), k)
+    return found.select(F.col("id").alias(user), "rank", F.col("match").alias(item), "score")
 
 
 def fit_als(interactions: DataFrame, user: str, item: str, rating: str, rank: int,
