@@ -63,9 +63,14 @@ def standardize(df: DataFrame, col: str, width: int, out: str | None = None) ->
 
     A constant column (deviation 0 or undefined) becomes 0.
     """
-    means, stds = column_moments(df, col, width)
+    return standardize_by(df, col, *column_moments(df, col, width), out)
+
+
+def standardize_by(df: DataFrame, col: str, means: Sequence[float], stds: Sequence[float],
+                   out: str | None = None) -> DataFrame:
+    """Z-score every position of ``col`` by given means and deviations."""
     scaled = []
-    for j in range(width):
+    for j in range(len(means)):
         m, s = means[j], stds[j]
         if m is None or not s:
             scaled.append("0D")

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import (STOP_WORDS, has_digit, is_vocabulary_candidate, space_tokens,
                                     word_tokens)
+from tessera.operators.features import hash_unit
 from tessera.operators.ranking import top_k, top_n_per_group
+from tessera.operators.sizing import collect_bounded
 from tessera.plans.common import parent_folder
 from tessera.session import new_run_dir
 from tessera.sources.tables import read_table, write_table
@@ -105,6 +107,77 @@ def vocabulary_sample(spark: SparkSession, base_dir: str, fraction: float = 0.3,
     return vocabulary(posts(spark, base_dir)).sample(True, fraction, seed).limit(n)
 
 
+# ---------------------------------------------------------------- newsgroup classifier
+
+MAX_GROUPS = 10_000
+
+
+def fit_group_model(train: DataFrame, groups: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Fit multinomial naive Bayes on word counts, write it to ``folder`` and read it back.
+
+    ``train`` has ``group, path, words``; ``groups`` names every group.  Gives
+    the classes (``group, prior, unseen``: log prior and log probability of a
+    vocabulary word the group has not used) and the vocabulary (``token,
+    gains``: per group that uses it, what the word adds to ``unseen``).
+    """
+    counts = (train.select("group", F.explode("words").alias("token")).groupBy("token", "group")
+              .agg(F.count(F.lit(1)).alias("n")))
+    words = (counts.groupBy("token").agg(F.sum("n").alias("total"), F.collect_list(
+        F.struct("group", "n", F.log(F.col("n") + 1.0).alias("gain"))).alias("gains"))
+        .filter(F.col("total") >= MIN_COUNT))
+    words = write_table(words.select("token", "gains"), f"{folder}/vocabulary")
+    size = words.count()
+    used = words.select(F.explode("gains").alias("g")).groupBy("g.group").agg(F.sum("g.n").alias("n_words"))
+    posts_of = train.groupBy("group").agg(F.count(F.lit(1)).alias("n_posts"))
+    smoothed = train.count() + groups.count()
+    classes = groups.join(posts_of, "group", "left").join(used, "group", "left").select(
+        "group", F.log((F.coalesce("n_posts", F.lit(0)) + 1.0) / smoothed).alias("prior"),
+        (-F.log(F.coalesce("n_words", F.lit(0)) + F.lit(float(max(size, 1))))).alias("unseen"))
+    return write_table(classes, f"{folder}/classes"), words
+
+
+def predict_groups(docs: DataFrame, classes: DataFrame, words: DataFrame) -> DataFrame:
+    """``path, predicted``: the most probable group of each document, ties to the first by code point."""
+    tokens = docs.select("path", F.explode("words").alias("token")).groupBy("path", "token").agg(
+        F.count(F.lit(1)).alias("n"))
+    known = tokens.join(words, "token")
+    n_known = known.groupBy("path").agg(F.sum("n").alias("n_known"))
+    gains = (known.select("path", "n", F.explode("gains").alias("g")).groupBy("path", "g.group")
+             .agg(F.sum(F.col("n") * F.col("g.gain")).alias("gain")))
+    # The classes are part of the model and few: each document meets them as a constant.
+    model = F.array(*[F.struct(F.lit(c["group"]).alias("group"), F.lit(c["prior"]).alias("prior"),
+                               F.lit(c["unseen"]).alias("unseen"))
+                      for c in collect_bounded(classes, MAX_GROUPS, "groups")])
+    scores = (docs.select("path").join(n_known, "path", "left").select("path", "n_known", F.explode(model).alias("c"))
+              .select("path", "n_known", "c.*").join(gains, ["path", "group"], "left"))
+    score = F.col("prior") + F.coalesce("n_known", F.lit(0)) * F.col("unseen") + F.coalesce("gain", F.lit(0.0))
+    return (scores.groupBy("path").agg(F.min(F.struct((-F.round(score, 9)).alias("cost"), "group")).alias("best"))
+            .select("path", F.col("best.group").alias("predicted")))
+
+
+def post_group_classifier(spark: SparkSession, base_dir: str, train_share: float = 0.8,
+                          seed: int = 42) -> DataFrame:
+    """Precision and recall per newsgroup of a word-count classifier on held-out posts.
+
+    The split hashes the text, so copies of a post stay on one side.
+    """
+    run = new_run_dir(spark, "post_groups")
+    docs = write_table(posts(spark, base_dir).select(
+        "path", parent_folder("path").alias("group"), (hash_unit(F.col("text"), seed) < train_share).alias("fitted"),
+        F.filter(word_tokens(F.col("text")), is_vocabulary_candidate).alias("words")), f"{run}/posts")
+    groups = docs.select("group").distinct()
+    held_out = docs.filter("NOT fitted")
+    predicted = predict_groups(held_out, *fit_group_model(docs.filter("fitted"), groups, f"{run}/model"))
+    judged = write_table(held_out.select("path", "group").join(predicted, "path"), f"{run}/predictions")
+    hit = F.col("group") == F.col("predicted")
+    tests = judged.groupBy("group").agg(F.count(F.lit(1)).alias("n_test"), F.count_if(hit).alias("n_correct"))
+    guesses = judged.groupBy(F.col("predicted").alias("group")).agg(F.count(F.lit(1)).alias("n_predicted"))
+    counts = groups.join(tests, "group", "left").join(guesses, "group", "left").na.fill(0)
+    return counts.select("group", "n_test", "n_predicted", "n_correct",
+                         *[F.coalesce(F.try_divide("n_correct", total), F.lit(0.0)).alias(name)
+                           for name, total in (("precision", "n_predicted"), ("recall", "n_test"))])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Plain SQL statements of the same results over the ``posts`` table, used by
 # the tests as an independent check of the DataFrame plans above.
@@ -164,3 +237,39 @@ ranked AS (
   SELECT "group", CAST(row_number() OVER (PARTITION BY "group" ORDER BY n DESC, token) AS INTEGER)
          AS rank, token, n FROM counts)
 SELECT * FROM ranked WHERE rank <= 10"""
+
+POST_GROUP_CLASSIFIER_SQL = f"""
+WITH docs AS (
+  SELECT path, regexp_extract(path, '([^/]*)/[^/]*$', 1) AS "group",
+         CAST('0x' || substr(md5('42:' || text), 1, 8) AS BIGINT) / 4294967296.0 < 0.8 AS fitted,
+         regexp_replace(text, '[^A-Za-z0-9_]+$', '') AS t
+  FROM posts),
+tokens AS (
+  SELECT * FROM (SELECT path, "group", fitted, lower(unnest(regexp_split_to_array(t, '[^A-Za-z0-9_]+'))) AS token
+                 FROM docs WHERE t <> '')
+  WHERE NOT regexp_matches(token, '[0-9]') AND token NOT IN ({_STOP_WORDS_SQL}) AND length(token) >= 2),
+vocab AS (SELECT token FROM tokens WHERE fitted GROUP BY token HAVING count(*) >= 2),
+counts AS (
+  SELECT "group", token, count(*) AS n FROM tokens SEMI JOIN vocab USING (token) WHERE fitted GROUP BY ALL),
+classes AS (
+  SELECT g."group", ln((count(d.path) + 1) / ((SELECT count(*) FROM docs WHERE fitted)
+                                              + (SELECT count(DISTINCT "group") FROM docs))) AS prior,
+         coalesce((SELECT sum(n) FROM counts c WHERE c."group" = g."group"), 0) AS total
+  FROM (SELECT DISTINCT "group" FROM docs) g LEFT JOIN docs d ON d."group" = g."group" AND d.fitted
+  GROUP BY g."group"),
+gains AS (
+  SELECT t.path, c."group", sum(ln((coalesce(w.n, 0) + 1) / (c.total + (SELECT count(*) FROM vocab)))) AS gain
+  FROM (SELECT * FROM tokens SEMI JOIN vocab USING (token) WHERE NOT fitted) t CROSS JOIN classes c
+  LEFT JOIN counts w ON w.token = t.token AND w."group" = c."group" GROUP BY ALL),
+judged AS (
+  SELECT d.path, d."group", c."group" AS predicted,
+         row_number() OVER (PARTITION BY d.path ORDER BY round(c.prior + coalesce(g.gain, 0), 9) DESC, c."group") AS rn
+  FROM docs d CROSS JOIN classes c LEFT JOIN gains g ON g.path = d.path AND g."group" = c."group"
+  WHERE NOT d.fitted),
+totals AS (
+  SELECT c."group", (SELECT count(*) FROM judged j WHERE rn = 1 AND j."group" = c."group") AS n_test,
+         (SELECT count(*) FROM judged j WHERE rn = 1 AND j.predicted = c."group") AS n_predicted,
+         (SELECT count(*) FROM judged j WHERE rn = 1 AND j."group" = c."group" AND j.predicted = c."group") AS n_correct
+  FROM classes c)
+SELECT *, coalesce(n_correct / nullif(n_predicted, 0), 0.0) AS "precision",
+       coalesce(n_correct / nullif(n_test, 0), 0.0) AS recall FROM totals"""

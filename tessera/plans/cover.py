@@ -161,6 +161,45 @@ def cover_tree_grid_search(spark: SparkSession, base_dir: str,
                          F.col("rank").cast("int"))
 
 
+def cover_tree_selection(spark: SparkSession, base_dir: str, grid: list[tuple[str, int, int]] = GRID,
+                         parallel: int = 4) -> DataFrame:
+    """The tree of the grid that is best on validation rows, and its accuracy on test rows.
+
+    Ties go to the first impurity by name, the smaller depth, then fewer bins.
+    The winner is saved with its settings; test rows play no part in its choice.
+    """
+    examples = categorical_rows(with_split(cover_examples(spark, base_dir))).valid
+    vec = vector_with_metadata(examples, FEATURES, CATEGORICAL).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = {name: vec.filter(F.col("part") == name) for name in ("train", "validation", "test")}
+
+    def accuracy_on(model, part: str) -> float | None:
+        return model.transform(parts[part]).agg(
+            F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+
+    def run(params):
+        model = fit_tree(parts["train"], *params)
+        return params, model, accuracy_on(model, "validation")
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        fitted = list(pool.map(run, grid))
+    params, model, validation = min(fitted, key=lambda f: (-(f[2] or 0.0), f[0]))
+    counts: dict[str, dict[float, int]] = {name: {} for name in parts}
+    for r in vec.groupBy("part", "label").count().collect():
+        counts[r["part"]][r["label"]] = r["count"]
+    sizes = {name: sum(c.values()) for name, c in counts.items()}
+    guess = sum(n / sizes["train"] * counts["test"].get(label, 0) / sizes["test"]
+                for label, n in counts["train"].items()) if sizes["test"] else 0.0
+    row = (*params, validation, accuracy_on(model, "test"), guess,
+           sizes["train"], sizes["validation"], sizes["test"])
+    vec.unpersist()
+    chosen = small_frame(spark, [row], "impurity string, depth int, bins int, validation_accuracy double, "
+                                       "test_accuracy double, guess_accuracy double, n_train bigint, "
+                                       "n_validation bigint, n_test bigint")
+    run_dir = new_run_dir(spark, "cover_tree_selection")
+    model.write().save(f"{run_dir}/model")
+    return write_table(chosen, f"{run_dir}/settings")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The same results as plain SQL over ``cover_lines``, used by the tests as an
 # independent check of the DataFrame plans above.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tessera.operators.decompose import (centre, column_means, eigen_decomposition, fix_signs,
                                          gram_matrix, numerical_rank, principal_components,
                                          project, spark_svd)
+from tessera.operators.matching import DISTANCE, best_matches
 from tessera.plans.common import parent_folder, small_frame
 from tessera.session import new_run_dir
 from tessera.sources.images import decode_images
@@ -118,6 +119,18 @@ def face_projection(spark: SparkSession, base_dir: str, k: int = K) -> DataFrame
     return project(faces.rows, "x", comps, out="scores")
 
 
+def face_nearest_match(spark: SparkSession, base_dir: str, k: int = K) -> DataFrame:
+    """For every decodable image, the other image with the nearest component scores (ties by path)."""
+    faces = centred_faces(spark, base_dir, "face_match")
+    _, comps = principal_components(faces.gram, k)
+    scores = write_table(project(faces.rows, "x", comps, out="vec").withColumnRenamed("path", "id"),
+                         f"{faces.run_dir}/scores")
+    found = best_matches(scores.withColumn("skip", F.array("id")), scores, 1, DISTANCE)
+    return scores.select("id").join(found, "id", "left").select(
+        F.col("id").alias("path"), parent_folder("id").alias("person"), F.col("match").alias("match_path"),
+        parent_folder("match").alias("match_person"), F.col("score").alias("distance"))
+
+
 def face_svd(spark: SparkSession, base_dir: str, k: int = K) -> DataFrame:
     """U of the rank-k SVD of the centred matrix; s and V are written alongside."""
     faces = centred_faces(spark, base_dir, "face_svd")

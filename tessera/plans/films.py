@@ -19,17 +19,19 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import dot_const_sql
+from tessera.functions.vectors import dot, dot_const_sql
 from tessera.operators.clustering import (as_vectors, assign_nearest, centres_frame, centres_of,
                                           fit_best_of)
-from tessera.operators.factorization import FactorModel, fit_als
+from tessera.operators.factorization import FactorModel, fit_als, recommend_items
 from tessera.operators.features import hash_unit
+from tessera.operators.matching import COSINE, best_matches
 from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.operators.sizing import collect_bounded, restrict_to
 from tessera.operators.stats import vector_summary
 from tessera.plans.common import small_frame
 from tessera.session import new_run_dir
-from tessera.sources.lines import validate_ratings
+from tessera.sources.lines import (parse_film_lines, parse_genre_lines, parse_rating_lines,
+                                   validate_ratings)
 from tessera.sources.tables import read_table, write_table
 
 MAX_GENRES = 10_000
@@ -103,9 +105,8 @@ def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- catalogue and genres
 
-def genre_dictionary(spark: SparkSession, base_dir: str) -> list[tuple[int, str]]:
-    """Valid (idx, name) dictionary entries, ordered by index then name."""
-    g = read_table(spark, base_dir, "genres")
+def genre_dictionary(g: DataFrame) -> list[tuple[int, str]]:
+    """Valid (idx, name) entries of the genre table, ordered by index then name."""
     g = g.filter(F.col("idx").isNotNull() & F.col("name").isNotNull() & (F.col("name") != ""))
     rows = collect_bounded(g.select("idx", "name").orderBy("idx", "name"), MAX_GENRES, "genres")
     return [(r[0], r[1]) for r in rows]
@@ -127,7 +128,7 @@ def genre_names(flags: Column, dictionary: list[tuple[int, str]]) -> Column:
 
 def films_with_genres(spark: SparkSession, base_dir: str) -> DataFrame:
     films = read_table(spark, base_dir, "films")
-    names = genre_names(F.col("genre_flags"), genre_dictionary(spark, base_dir))
+    names = genre_names(F.col("genre_flags"), genre_dictionary(read_table(spark, base_dir, "genres")))
     return films.select("item_id", "title", names.alias("genres"))
 
 
@@ -258,6 +259,104 @@ def rating_model_error(spark: SparkSession, base_dir: str) -> DataFrame:
                        "n_pairs bigint, mse double, rmse double")
 
 
+def rating_holdout_error(spark: SparkSession, base_dir: str, train_share: float = 0.8,
+                         seed: int = 42) -> DataFrame:
+    """Error of the explicit model on a seeded fifth of the current ratings that it has not seen.
+
+    Pairs whose user or film has no rating in the fitted part cannot be scored
+    and count only in ``n_holdout``.
+    """
+    unit = hash_unit(F.concat_ws(":", "user_id", "item_id"), seed)
+    pairs = load_current(spark, base_dir).withColumn("fitted", unit < train_share).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, held_out = pairs.filter("fitted"), pairs.filter("NOT fitted")
+        n_train, n_holdout = train.count(), held_out.count()
+        n_scored, mse = 0, None
+        if n_train:
+            model = fit_als(train, "user_id", "item_id", "rating", 50, 8, 0.01)
+
+            def side(factors: DataFrame, key: str) -> DataFrame:
+                return factors.select(F.col("id").alias(key), F.col("factors").cast("array<double>").alias(f"{key}_f"))
+
+            scored = (held_out.join(side(model.user_factors(), "user_id"), "user_id")
+                      .join(side(model.item_factors(), "item_id"), "item_id"))
+            miss = dot(F.col("user_id_f"), F.col("item_id_f")) - F.col("rating")
+            n_scored, mse = scored.agg(F.count(F.lit(1)), F.avg(miss * miss)).first()
+    finally:
+        pairs.unpersist()
+    return small_frame(spark, [(n_train, n_holdout, n_scored, mse, None if mse is None else math.sqrt(mse))],
+                       "n_train bigint, n_holdout bigint, n_scored bigint, mse double, rmse double")
+
+
+def save_rating_model(spark: SparkSession, base_dir: str, folder: str) -> str:
+    """Fit the explicit model on all current ratings and write its factors to ``folder``."""
+    model, current = fit_rating_model(spark, base_dir)
+    write_table(model.factors(), folder, partition_by=["side"])
+    current.unpersist()
+    return folder
+
+
+def saved_factors(spark: SparkSession, folder: str, side: str) -> DataFrame:
+    return spark.read.parquet(folder).filter(F.col("side") == side).select("id", "factors")
+
+
+def recommend_for_users(spark: SparkSession, base_dir: str, model_dir: str, user_ids: list[int],
+                        k: int = 10) -> DataFrame:
+    """The k best films for each listed user from a saved model, without fitting anything.
+
+    A user listed twice counts once; one without a current rating gets no row.
+    """
+    listed = spark.createDataFrame([(u,) for u in sorted(set(user_ids))], "id bigint")
+    users = restrict_to(saved_factors(spark, model_dir, "user"), listed, "id")
+    recs = recommend_items(users, saved_factors(spark, model_dir, "item"), k, "user_id", "item_id")
+    return (recs.join(titles(spark, base_dir), "item_id", "left")
+            .select("user_id", "rank", "item_id", "title", "score"))
+
+
+def film_recommendations_for_users(spark: SparkSession, base_dir: str, user_ids: list[int] | None = None,
+                                   k: int = 10) -> DataFrame:
+    """Fit and save the explicit model, then serve the given users (default: the smallest id) from it."""
+    if user_ids is None:
+        smallest = read_table(spark, base_dir, "ratings").agg(F.min("user_id")).first()[0]
+        user_ids = [] if smallest is None else [smallest]
+    model_dir = save_rating_model(spark, base_dir, f"{new_run_dir(spark, 'rating_model')}/factors")
+    return recommend_for_users(spark, base_dir, model_dir, user_ids, k)
+
+
+def related_films(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For every rated film, itself and the k - 1 nearest others by cosine of learned factors; written."""
+    run = new_run_dir(spark, "related_films")
+    films = saved_factors(spark, save_rating_model(spark, base_dir, f"{run}/factors"), "item") \
+        .withColumnRenamed("factors", "vec")
+    others = best_matches(films.withColumn("skip", F.array("id")), films, k - 1, COSINE)
+    has_direction = F.exists("vec", lambda x: x != 0)
+    itself = films.select("id", F.lit(1).alias("rank"), F.col("id").alias("match"),
+                          F.when(has_direction, 1.0).alias("score"))
+    related = itself.unionByName(others.withColumn("rank", F.col("rank") + 1)).select(
+        F.col("id").alias("item_id"), "rank", F.col("match").alias("similar_id"), F.col("score").alias("similarity"))
+    named = related.join(titles(spark, base_dir).withColumnRenamed("item_id", "similar_id"), "similar_id", "left")
+    return write_table(named.select("item_id", "rank", "similar_id", "title", "similarity"), f"{run}/related")
+
+
+# ---------------------------------------------------------------- raw text files
+
+def film_report(spark: SparkSession, ratings_path: str, films_path: str, genres_path: str) -> DataFrame:
+    """Genres, rating count and average rating of every film, from the raw text files.
+
+    Lines that do not parse go to a quarantine table for each file.  Repeated
+    rating lines each count; ratings of films that are not listed do not.
+    """
+    run = new_run_dir(spark, "film_report")
+    films = parse_film_lines(spark.read.text(films_path)).write(run, "films").valid
+    ratings = parse_rating_lines(spark.read.text(ratings_path)).write(run, "ratings").valid
+    dictionary = genre_dictionary(parse_genre_lines(spark.read.text(genres_path)))
+    totals = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating"))
+    return films.join(totals, "item_id", "left").select(
+        "item_id", "title", genre_names(F.col("genre_flags"), dictionary).alias("genres"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n_ratings"), "avg_rating")
+
+
 # ---------------------------------------------------------------- factor clustering
 
 CLUSTER_SEEDS = (1, 2, 3)

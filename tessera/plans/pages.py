@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.features import (category_index, category_levels, clip_negatives,
-                                        one_hot, standardize)
+                                        hash_unit, one_hot, standardize)
 from tessera.operators.gradient import HINGE, LOGISTIC, evaluate_linear, train_linear
 from tessera.operators.metrics import binary_metrics
 from tessera.operators.stats import vector_summary
@@ -67,30 +67,36 @@ def page_feature_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 def logistic_metrics(examples: DataFrame, dims: int, step: float = 1.0,
-                     iterations: int = 10) -> dict:
+                     iterations: int = 10, scored: DataFrame | None = None) -> dict:
+    """Metrics on ``scored`` (default: the examples themselves) of a model fitted on ``examples``."""
     w = train_linear(examples, dims, LOGISTIC, [step], iterations)[(step, iterations)]
-    return evaluate_linear(examples, [w])[0]
+    return evaluate_linear(examples if scored is None else scored, [w])[0]
 
 
 def svm_metrics(examples: DataFrame, dims: int, step: float = 1.0, iterations: int = 10,
-                reg: float = 0.01) -> dict:
+                reg: float = 0.01, scored: DataFrame | None = None) -> dict:
     w = train_linear(examples, dims, HINGE, [step], iterations, reg=reg)[(step, iterations)]
-    return evaluate_linear(examples, [w])[0]
+    return evaluate_linear(examples if scored is None else scored, [w])[0]
 
 
-def naive_bayes_metrics(examples: DataFrame, smoothing: float = 1.0) -> dict:
-    """Multinomial naive Bayes fitted and scored on the same examples."""
-    vec = examples.select(array_to_vector("features").alias("fv"), "label")
+def _vectors(examples: DataFrame) -> DataFrame:
+    return examples.select(array_to_vector("features").alias("fv"), "label")
+
+
+def naive_bayes_metrics(examples: DataFrame, smoothing: float = 1.0, scored: DataFrame | None = None) -> dict:
+    """Multinomial naive Bayes fitted on ``examples`` and scored on them or on ``scored``."""
+    vec = _vectors(examples)
     model = NaiveBayes(featuresCol="fv", labelCol="label", smoothing=smoothing,
                        modelType="multinomial").fit(vec)
-    return binary_metrics(model.transform(vec)).first().asDict()
+    return binary_metrics(model.transform(vec if scored is None else _vectors(scored))).first().asDict()
 
 
-def tree_metrics(examples: DataFrame, depth: int = 5, impurity: str = "entropy") -> dict:
-    vec = examples.select(array_to_vector("features").alias("fv"), "label")
+def tree_metrics(examples: DataFrame, depth: int = 5, impurity: str = "entropy",
+                 scored: DataFrame | None = None) -> dict:
+    vec = _vectors(examples)
     model = DecisionTreeClassifier(featuresCol="fv", labelCol="label", impurity=impurity,
                                    maxDepth=depth, seed=42).fit(vec)
-    return binary_metrics(model.transform(vec)).first().asDict()
+    return binary_metrics(model.transform(vec if scored is None else _vectors(scored))).first().asDict()
 
 
 def _cached_examples(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,6 +165,33 @@ def page_classifier_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
                        "model string, " + METRICS_SCHEMA)
 
 
+def page_holdout_metrics(spark: SparkSession, base_dir: str, train_share: float = 0.8,
+                         seed: int = 42) -> DataFrame:
+    """Metrics of the four classifiers on a seeded fifth of the pages that they have not seen.
+
+    The split hashes the whole line, so repeated lines stay together.
+    """
+    parsed = parse_page_lines(read_table(spark, base_dir, "page_lines"))
+    ex = parsed.flagged.filter("_ok").select(
+        *parsed.valid_cols, (hash_unit(F.col("line"), seed) < train_share).alias("fitted"))
+    ex = ex.persist(StorageLevel.MEMORY_AND_DISK)
+    train, held_out = ex.filter("fitted"), ex.filter("NOT fitted")
+    n_train, n_holdout = train.count(), held_out.count()
+    if n_train:
+        results = [
+            ("logistic", logistic_metrics(train, PAGE_FEATURES, scored=held_out)),
+            ("svm", svm_metrics(train, PAGE_FEATURES, scored=held_out)),
+            ("naive_bayes", naive_bayes_metrics(clipped(train), scored=clipped(held_out))),
+            ("tree", tree_metrics(train, scored=held_out)),
+        ]
+    else:
+        results = [(name, {}) for name in ("logistic", "svm", "naive_bayes", "tree")]
+    ex.unpersist()
+    return small_frame(spark, [(name, n_train, n_holdout, m.get("accuracy"), m.get("auc_roc"), m.get("auc_pr"))
+                               for name, m in results],
+                       "model string, n_train bigint, n_holdout bigint, " + METRICS_SCHEMA)
+
+
 def scaled_category_examples(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int]:
     ex = _cached_examples(spark, base_dir)
     df, width = with_category_features(ex)

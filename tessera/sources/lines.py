@@ -114,6 +114,7 @@ def parse_page_lines(lines: DataFrame) -> Parsed:
 # ---------------------------------------------------------------- connections
 
 CONN_FIELDS = 42
+CONN_FEATURES = 38
 
 
 def parse_connection_lines(lines: DataFrame) -> Parsed:
@@ -197,3 +198,47 @@ def validate_ratings(ratings: DataFrame) -> Parsed:
     cols = [F.col("user_id"), F.col("item_id"), F.col("rating"), F.col("rated_at")]
     reason = F.when(r.isNull(), F.lit("null rating")).otherwise(F.lit("rating out of range"))
     return _split_by(ratings, ok, cols, cols + [reason.alias("reason")])
+
+
+# ---------------------------------------------------------------- film files
+
+GENRE_FLAGS = 19
+FILM_FIELDS = 5 + GENRE_FLAGS
+
+
+def parse_film_lines(lines: DataFrame) -> Parsed:
+    """Film lines ('id|title|release|video release|url|' and 19 flags) to ``item_id, title, genre_flags``.
+
+    A title with a '|' or a line break changes the number of fields, so such
+    films are quarantined.
+    """
+    df = lines.select(F.col("value").alias("line"), _split(F.col("value"), r"\|").alias("_f"))
+    flags = F.slice("_f", 6, GENRE_FLAGS)
+    item_id = F.when(F.get("_f", F.lit(0)).rlike(INTEGER), F.get("_f", F.lit(0)).try_cast("bigint"))
+    ok = (F.size("_f") == FILM_FIELDS) & item_id.isNotNull() & _all_match(flags, r"^[01]\z")
+    reason = F.when(F.size("_f") != FILM_FIELDS, F.lit("field count")) \
+        .when(item_id.isNull(), F.lit("bad id")).otherwise(F.lit("flag not 0 or 1"))
+    return _split_by(df, ok,
+                     [item_id.alias("item_id"), F.get("_f", F.lit(1)).alias("title"),
+                      F.transform(flags, lambda x: x.try_cast("int")).alias("genre_flags")],
+                     [F.col("line"), reason.alias("reason")])
+
+
+def parse_rating_lines(lines: DataFrame) -> Parsed:
+    """Rating lines (tab-separated user, film, rating and anything after) to ``user_id, item_id, rating``."""
+    df = lines.select(F.col("value").alias("line"), _split(F.col("value"), "\t").alias("_f"))
+    user, item = (F.when(F.get("_f", F.lit(i)).rlike(INTEGER), F.get("_f", F.lit(i)).try_cast("bigint"))
+                  for i in (0, 1))
+    number = F.when(F.get("_f", F.lit(2)).rlike(DECIMAL), F.get("_f", F.lit(2)).try_cast("double"))
+    finite = F.abs(number) < float("inf")
+    reason = F.when(user.isNull() | item.isNull(), F.lit("bad id")).otherwise(F.lit("bad rating"))
+    return _split_by(df, user.isNotNull() & item.isNotNull() & finite,
+                     [user.alias("user_id"), item.alias("item_id"), number.alias("rating")],
+                     [F.col("line"), reason.alias("reason")])
+
+
+def parse_genre_lines(lines: DataFrame) -> DataFrame:
+    """Genre lines ('name|index') to ``name, idx``; lines without both are skipped."""
+    f = _split(F.col("value"), r"\|")
+    idx = F.when(F.get(f, F.lit(1)).rlike(DIGITS), F.get(f, F.lit(1)).try_cast("int"))
+    return lines.filter((F.size(f) == 2) & idx.isNotNull()).select(F.get(f, F.lit(0)).alias("name"), idx.alias("idx"))
