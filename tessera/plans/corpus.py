@@ -164,7 +164,7 @@ def post_group_classifier(spark: SparkSession, base_dir: str, train_share: float
     run = new_run_dir(spark, "post_groups")
     docs = write_table(posts(spark, base_dir).select(
         "path", parent_folder("path").alias("group"), (hash_unit(F.col("text"), seed) < train_share).alias("fitted"),
-        F.filter(word_tokens(F.col("text")), is_vocabulary_candidate).alias("words")), f"{run}/posts")
+        F.filter(word_tokens(F.col("text")), lambda t: is_vocabulary_candidate(t)).alias("words")), f"{run}/posts")
     groups = docs.select("group").distinct()
     held_out = docs.filter("NOT fitted")
     predicted = predict_groups(held_out, *fit_group_model(docs.filter("fitted"), groups, f"{run}/model"))

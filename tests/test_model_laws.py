@@ -103,7 +103,7 @@ def test_face_pipeline(spark, small_dir):
                                         key=lambda r: r.i)]
     assert spectrum == sorted(spectrum, reverse=True) and len(spectrum) < shape.n_rows
     agreement = _rows(faces.face_pca_svd_agreement(spark, small_dir))[0]
-    assert agreement.n_rows == shape.n_rows
+    assert agreement.n_rows == agreement.n_match == shape.n_rows
 
 
 @pytest.mark.parametrize("job", [regression.online_regression_error])
