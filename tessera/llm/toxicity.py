@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.decontamination import NOT_IN_WORDS
@@ -156,8 +156,9 @@ def learn_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", key
     rows = labelled.filter(F.col(label).isin(0, 1)).select(
         F.col(key).alias("key"), F.col(label).alias("label"), F.xxhash64(key).alias("hash"))
     sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("hash", "key"))
-    chosen = rows.withColumn("rank", rank).filter(F.col("rank") <= SAMPLE_DOCS).drop("rank")
+    # Each task keeps the smallest hashes of its own rows, so no class is sorted in one place.
+    toxic, clean = (rows.filter(F.col("label") == value).orderBy("hash", "key").limit(SAMPLE_DOCS) for value in (1, 0))
+    chosen = toxic.unionByName(clean)
     # Only the few chosen keys meet the texts.
     sample = (docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("body"))
               .join(F.broadcast(chosen), "key").orderBy("hash", "key").collect())
