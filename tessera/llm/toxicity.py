@@ -66,7 +66,7 @@ def text_terms(data: np.ndarray, offsets: np.ndarray) -> Terms:
 class Neighbours:
     """An inverted index over example vectors, in blocks with the largest weight of each term.
 
-    Examples with equal vectors form one entry with a weight for each class.
+    Examples with equal vectors form one entry with a number for each class.
     """
 
     terms: np.ndarray  # sorted hashes
@@ -77,6 +77,7 @@ class Neighbours:
     clean: np.ndarray
     examples: list[object]  # a key for each entry
     background: float  # share of toxic texts, and the score where there are no examples
+    weights: tuple[float, float] = (1.0, 1.0)  # labelled rows that a toxic and a clean example stand for
 
     def __post_init__(self):
         n = len(self.vectors)
@@ -117,8 +118,9 @@ class Neighbours:
                 left = NEIGHBOURS if place == 0 else left - taken
                 taken = min(left, alike)
             nearness = taken / alike / (1.02 - cosine_)
-            toxic += nearness * self.toxic[-entry]
-            total += nearness * self.count[-entry]
+            # The places go to examples; how many rows an example stands for counts only in its vote.
+            toxic += nearness * self.toxic[-entry] * self.weights[0]
+            total += nearness * (self.toxic[-entry] * self.weights[0] + self.clean[-entry] * self.weights[1])
         return toxic / total, -near[0][1], near[0][0]
 
     @property
@@ -192,7 +194,7 @@ def learn_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", key
     idf = np.log((1 + total) / (1 + frequency)) + 1
 
     # Votes count as if all labelled rows had been drawn.
-    weight = {1: sizes.get(1, 0) / n_toxic, 0: sizes.get(0, 0) / n_clean}
+    weights = sizes.get(1, 0) / n_toxic, sizes.get(0, 0) / n_clean
     space = Neighbours(terms, [names[t].decode("utf-8", "replace").lower() for t in terms.tolist()], idf,
                        np.zeros((0, len(terms) + 1)), np.zeros(0), np.zeros(0), [], 0.0)
     entries: dict[bytes, list] = {}
@@ -200,12 +202,13 @@ def learn_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", key
         known, which = _in_space(terms, kinds)
         vector = space.vector(which, times[known])
         entry = entries.setdefault(np.round(vector, 9).tobytes(), [vector, 0.0, 0.0, row.key])
-        entry[1 if row.label else 2] += weight[row.label]
+        entry[1 if row.label else 2] += 1
     # Alike vectors lie in the same blocks, which keeps the blocks' bounds tight.
     ordered = sorted(entries.values(), key=lambda e: (int(np.argmax(e[0])), -float(e[0].max()), str(e[3])))
     vectors = np.array([e[0] for e in ordered]) if ordered else space.vectors
     return Neighbours(terms, space.words, idf, vectors, np.array([e[1] for e in ordered]),
-                      np.array([e[2] for e in ordered]), [e[3] for e in ordered], sizes.get(1, 0) / max(1, sum(sizes.values())))
+                      np.array([e[2] for e in ordered]), [e[3] for e in ordered], sizes.get(1, 0) / max(1, sum(sizes.values())),
+                      weights)
 
 
 def document_frequencies(docs: DataFrame, terms: np.ndarray, text: str = "text") -> tuple[int, np.ndarray]:

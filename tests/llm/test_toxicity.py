@@ -29,6 +29,17 @@ def test_block_search_equals_full_search():
             assert np.isclose(score, (nearness * toxic[near]).sum() / nearness.sum())
 
 
+def test_places_go_to_examples_whatever_they_stand_for():
+    vectors = np.array([[1, 0.01 * i, 0.2] for i in range(40)])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    toxic = (np.arange(40) % 3 == 0).astype(float)
+    found = index(vectors, toxic, 1 - toxic)
+    found.weights = 30.0, 60.0
+    near = np.arange(toxicity.NEIGHBOURS)
+    votes = np.where(toxic, 30, 60)[near] / (1.02 - np.round(vectors @ vectors[0], 9)[near])
+    assert np.isclose(found.search(vectors[0])[0], (votes * toxic[near]).sum() / votes.sum())
+
+
 def made_up(spark, n=400):
     """Made-up texts: those with one of two insults are toxic."""
     random = np.random.default_rng(7)
