@@ -76,7 +76,12 @@ def grams(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray
     chars = np.zeros(len(data) + 1, np.int64)
     np.cumsum((data & 0xC0) != 0x80, out=chars[1:])
     where = chars[offsets]
-    codes = _letters()[np.where(codes < 1 << 16, codes, 0x4E00)]
+    if len(high := np.flatnonzero(codes >= 1 << 16)):
+        # All letters beyond 16 bits count as one.
+        kinds, which = np.unique(codes[high], return_inverse=True)
+        codes = codes.copy()
+        codes[high] = np.array([0x4E00 if chr(k).isalpha() else SPACE for k in kinds.tolist()], np.uint32)[which]
+    codes = _letters()[codes]
     first = np.zeros(len(codes) + 1, bool)
     first[where] = True
     blank = codes == SPACE

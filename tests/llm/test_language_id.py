@@ -19,6 +19,12 @@ def test_distributions_sum_to_one():
         assert np.allclose(mass, 1, atol=1e-4)
 
 
+def test_symbols_beyond_16_bits_are_no_letters():
+    texts = [t.encode() for t in ("😀🎉 😀", "𐐷𠀀", "a😀b")]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    assert language_id.grams(data, np.cumsum([0, *map(len, texts)]), 4)[2].tolist() == [0, 2, 2]
+
+
 def test_held_out_accuracy(spark, small_dir):
     docs = read_table(spark, small_dir, "documents")
     rows = language_id.document_languages(spark, small_dir).join(docs, "doc_id").filter("held_out").collect()
