@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -19,15 +20,15 @@ from tessera.sources.tables import read_table
 
 #: Labelled texts of each class that the index may hold.
 SAMPLE_DOCS = 2000
-#: Terms of the vector space: those whose share of texts differs most between the classes.
-MAX_TERMS = 2000
+#: What a term needs to count as one that tells the classes apart, and how much more such a term weighs.
 LEAST_Z = 5.0
 LEAST_DOCS = 5
+EMPHASIS = 6.0
 NEIGHBOURS = 15
-BLOCK = 32
+#: Terms in the most examples, which are multiplied as a matrix, and texts searched at a time.
+DENSE_TERMS = 2048
+TEXTS = 256
 BEGINNINGS = (4, 5, 7)
-#: Weight in every vector of one further term, which stands for all the other words of a text.
-OTHER_WORDS = 6.0
 #: Bytes from which on a word is so rare that texts sharing it are likely copies.
 RARE_WORD_BYTES = 10
 LEAST_RARE_WORDS = 8
@@ -64,74 +65,87 @@ def text_terms(data: np.ndarray, offsets: np.ndarray) -> Terms:
 
 @dataclass
 class Neighbours:
-    """An inverted index over example vectors, in blocks with the largest weight of each term.
+    """An inverted index over the TF-IDF vectors of examples.
 
     Examples with equal vectors form one entry with a number for each class.
     """
 
     terms: np.ndarray  # sorted hashes
-    words: list[str]
-    idf: np.ndarray
-    vectors: np.ndarray  # entry x (terms and other words), unit length
+    words: dict[int, str]  # the terms that tell the classes apart
+    weight: np.ndarray  # of each term
+    begin: np.ndarray  # where the terms of each entry begin, and the end of the last
+    term: np.ndarray
+    value: np.ndarray  # of each of these terms; an entry has unit length
     toxic: np.ndarray
     clean: np.ndarray
     examples: list[object]  # a key for each entry
-    background: float  # share of toxic texts, and the score where there are no examples
+    background: float  # share of toxic texts, and the score where no example has a term of the text
     weights: tuple[float, float] = (1.0, 1.0)  # labelled rows that a toxic and a clean example stand for
 
-    def __post_init__(self):
-        n = len(self.vectors)
-        self.begins = np.arange(0, n, BLOCK)
-        self.highest = (np.maximum.reduceat(self.vectors, self.begins, axis=0) if n
-                        else np.zeros((0, len(self.terms) + 1)))
-        self.postings = [[np.flatnonzero(column) for column in self.vectors[b:b + BLOCK].T] for b in self.begins]
-
-    def search(self, query: np.ndarray, leave_out: int | None = None) -> tuple[float, int, float]:
-        """Score of a vector, its nearest entry (or -1) and the cosine to that."""
-        used = np.flatnonzero(query)
-        bound = self.highest[:, used] @ query[used]
-        near: list[tuple[float, int]] = []
-        least, votes = 0.0, 0.0
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or (votes >= NEIGHBOURS and bound[block] < least):
-                break  # no entry of this or a later block can be nearer
-            cosine = np.zeros(min(BLOCK, len(self.vectors) - self.begins[block]))
-            for term in used:
-                at = self.postings[block][term]
-                cosine[at] += query[term] * self.vectors[self.begins[block] + at, term]
-            near += [(round(c, 9), -(self.begins[block] + i)) for i, c in enumerate(cosine) if c > 0]
-            near.sort(reverse=True)
-            votes = 0.0
-            for place, (cosine_, entry) in enumerate(near):
-                if votes >= NEIGHBOURS and cosine_ < least:
-                    del near[place:]
-                    break
-                votes += self.count[-entry]
-                least = cosine_
-        if not near:
-            return self.background, -1, 0.0
-        toxic = total = left = 0.0
-        for place, (cosine_, entry) in enumerate(near):
-            if place == 0 or cosine_ < near[place - 1][0]:
-                # What is left of the votes is shared by all examples at this distance.
-                alike = sum(self.count[-e] for c, e in near[place:] if c == cosine_)
-                left = NEIGHBOURS if place == 0 else left - taken
-                taken = min(left, alike)
-            nearness = taken / alike / (1.02 - cosine_)
-            # The places go to examples; how many rows an example stands for counts only in its vote.
-            toxic += nearness * self.toxic[-entry] * self.weights[0]
-            total += nearness * (self.toxic[-entry] * self.weights[0] + self.clean[-entry] * self.weights[1])
-        return toxic / total, -near[0][1], near[0][0]
-
-    @property
-    def count(self) -> np.ndarray:
-        return self.toxic + self.clean
-
-    def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(self.terms) + 1)
-        out[terms] = (1 + np.log(counts)) * self.idf[terms]
-        out[-1] = OTHER_WORDS
-        return out / np.linalg.norm(out)
+    @cached_property
+    def postings(self) -> tuple[np.ndarray, ...]:
+        """For each term the entries that hold it and its values there; the most frequent terms as a matrix."""
+        order = np.argsort(self.term, kind="stable")
+        entry = np.repeat(np.arange(len(self.toxic)), np.diff(self.begin))[order]
+        term, value = self.term[order], self.value[order]
+        first = np.searchsorted(term, np.arange(len(self.terms) + 1))
+        often = np.argsort(-np.diff(first), kind="stable")[:DENSE_TERMS]
+        column = np.full(len(self.terms), -1)
+        column[often] = np.arange(len(often))
+        matrix = np.zeros((len(often), len(self.toxic)), np.float32)
+        inside = np.flatnonzero(column[term] >= 0)
+        matrix[column[term[inside]], entry[inside]] = value[inside]
+        return first, entry, value, column, matrix
+
+    def _cosines(self, row: np.ndarray, term: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
+        """Cosines of ``n`` texts to all entries, to about six digits."""
+        first, entry, values, column, matrix = self.postings
+        texts = np.zeros((n, len(matrix)), np.float32)
+        often = column[term] >= 0
+        texts[row[often], column[term[often]]] = value[often]
+        row, term, value = row[~often], term[~often], value[~often]
+        length = first[term + 1] - first[term]
+        at = np.repeat(first[term] - np.cumsum(length) + length, length) + np.arange(length.sum())
+        rare = np.bincount(np.repeat(row, length) * len(self.toxic) + entry[at], values[at] * np.repeat(value, length),
+                           n * len(self.toxic))
+        return texts @ matrix + rare.reshape(n, -1)
+
+    def search(self, row: np.ndarray, term: np.ndarray, times: np.ndarray, n: int) -> Iterator[tuple[float, int, float]]:
+        """For each of ``n`` texts its score, its nearest entry (or -1) and the cosine to that.
+
+        ``row`` ascends and tells which text holds ``term``, so many ``times``.
+        """
+        value = (1 + np.log(times)) * self.weight[term]
+        value = value / np.sqrt(np.bincount(row, value**2, n))[row]
+        cut = np.searchsorted(row, np.arange(n + 1))
+        text = np.zeros(len(self.terms))
+        for start in range(0, n, TEXTS):
+            end = min(start + TEXTS, n)
+            own = slice(cut[start], cut[end])
+            cosines = self._cosines(row[own] - start, term[own], value[own], end - start)
+            for i, about in enumerate(cosines, start):
+                # Each entry takes a place at least; the nearest are then compared exactly.
+                last = np.partition(about, -NEIGHBOURS)[-NEIGHBOURS] if len(about) > NEIGHBOURS else 0
+                near = np.flatnonzero((about > 0) & (about >= last - 1e-5))
+                if not len(near):
+                    yield self.background, -1, 0.0
+                    continue
+                mine = slice(cut[i], cut[i + 1])
+                text[term[mine]] = value[mine]
+                exact = np.array([text[self.term[a:b]] @ self.value[a:b]
+                                  for a, b in zip(self.begin[near], self.begin[near + 1])]).round(9)
+                text[term[mine]] = 0
+                yield self._vote(near, exact), int(near[exact.argmax()]), float(exact.max())
+
+    def _vote(self, near: np.ndarray, cosine: np.ndarray) -> float:
+        """The share of toxic votes; examples at the same distance share the places that are left."""
+        _, level = np.unique(-cosine, return_inverse=True)
+        alike = np.bincount(level, (self.toxic + self.clean)[near])
+        taken = np.clip(NEIGHBOURS - (np.cumsum(alike) - alike), 0, alike)
+        nearness = (taken / alike)[level] / (1.02 - cosine)
+        # The places go to examples; how many rows an example stands for counts only in its vote.
+        toxic, clean = nearness @ self.toxic[near] * self.weights[0], nearness @ self.clean[near] * self.weights[1]
+        return float(toxic / (toxic + clean))
 
 
 def _in_space(terms: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,9 +163,9 @@ def learn_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", key
 
     ``labelled`` has ``key`` and ``label`` (1 or 0; other rows are passed over).
     Of each class, the ``SAMPLE_DOCS`` texts whose keys have the
-    smallest hashes become examples.  The vector space has the terms that tell
-    the classes apart; their inverse document frequencies come from all of
-    ``docs``.
+    smallest hashes become examples.  Their vectors have all their terms; the
+    inverse document frequencies come from all of ``docs``, and terms that tell
+    the classes apart weigh more.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -188,27 +202,29 @@ def learn_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", key
         share = (a + b) / (n_toxic + n_clean)
         return abs(a / n_toxic - b / n_clean) / max(1e-9, (share * (1 - share) * (1 / n_toxic + 1 / n_clean)) ** 0.5)
 
-    strong = sorted(((-z(t), t) for t in names if in_docs[True][t] + in_docs[False][t] >= LEAST_DOCS))
-    terms = np.array(sorted(t for score, t in strong[:MAX_TERMS] if -score >= LEAST_Z), np.uint64)
+    terms = np.array(sorted(names), np.uint64)
+    strength = np.array([z(t) if in_docs[True][t] + in_docs[False][t] >= LEAST_DOCS else 0 for t in terms.tolist()])
+    strength = np.where(strength >= LEAST_Z, strength, 0)
     total, frequency = document_frequencies(docs, terms, text)
-    idf = np.log((1 + total) / (1 + frequency)) + 1
+    weight = (np.log((1 + total) / (1 + frequency)) + 1) * (1 + EMPHASIS * strength)
 
-    # Votes count as if all labelled rows had been drawn.
-    weights = sizes.get(1, 0) / n_toxic, sizes.get(0, 0) / n_clean
-    space = Neighbours(terms, [names[t].decode("utf-8", "replace").lower() for t in terms.tolist()], idf,
-                       np.zeros((0, len(terms) + 1)), np.zeros(0), np.zeros(0), [], 0.0)
     entries: dict[bytes, list] = {}
     for row, (kinds, times) in zip(sample, counts):
-        known, which = _in_space(terms, kinds)
-        vector = space.vector(which, times[known])
-        entry = entries.setdefault(np.round(vector, 9).tobytes(), [vector, 0.0, 0.0, row.key])
-        entry[1 if row.label else 2] += 1
-    # Alike vectors lie in the same blocks, which keeps the blocks' bounds tight.
-    ordered = sorted(entries.values(), key=lambda e: (int(np.argmax(e[0])), -float(e[0].max()), str(e[3])))
-    vectors = np.array([e[0] for e in ordered]) if ordered else space.vectors
-    return Neighbours(terms, space.words, idf, vectors, np.array([e[1] for e in ordered]),
-                      np.array([e[2] for e in ordered]), [e[3] for e in ordered], sizes.get(1, 0) / max(1, sum(sizes.values())),
-                      weights)
+        if len(kinds):
+            entry = entries.setdefault(kinds.tobytes() + times.tobytes(), [kinds, times, 0, 0, row.key])
+            entry[2 if row.label else 3] += 1
+    found, values = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for kinds, times, *_ in entries.values():
+        found.append(np.searchsorted(terms, kinds))
+        value = (1 + np.log(times)) * weight[found[-1]]
+        values.append(value / np.linalg.norm(value))
+    toxic, clean = (np.array([e[k] for e in entries.values()], float) for k in (2, 3))
+    return Neighbours(
+        terms, {int(i): names[int(terms[i])].decode("utf-8", "replace").lower() for i in np.flatnonzero(strength)},
+        weight, np.cumsum([len(f) for f in found]), np.concatenate(found), np.concatenate(values), toxic, clean,
+        [e[4] for e in entries.values()], sizes.get(1, 0) / max(1, sum(sizes.values())),
+        # Votes count as if all labelled rows had been drawn.
+        (sizes.get(1, 0) / n_toxic, sizes.get(0, 0) / n_clean))
 
 
 def document_frequencies(docs: DataFrame, terms: np.ndarray, text: str = "text") -> tuple[int, np.ndarray]:
@@ -227,22 +243,20 @@ def document_frequencies(docs: DataFrame, terms: np.ndarray, text: str = "text")
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["term", "n"])
 
     counted = (docs.select(F.col(text).alias("_text")).mapInArrow(scan, "term long, n long")
-               .groupBy("term").agg(F.sum("n").alias("n")).collect())
+               .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
     out = np.zeros(len(terms) + 1)
-    for r in counted:
-        out[r.term] = r.n
+    out[counted["term"].to_numpy()] = counted["n"].to_numpy()
     return int(out[-1]), out[:-1]
 
 
 def score_toxicity(docs: DataFrame, index: Neighbours, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Score each text by the votes of its nearest examples, nearer ones more.
 
-    The search is exact: blocks of examples are passed over only where their
-    largest weights rule out a nearer neighbour.  Examples at equal distance
-    from a text vote in equal parts.  Returns ``key``, ``score`` (0 to 1), and as evidence
+    The search compares each text with all examples that share a term with it.
+    Examples at equal distance from a text vote in equal parts.  Returns ``key``, ``score`` (0 to 1), and as evidence
     ``nearest`` (the key of the nearest example, as text), ``cosine`` and the
-    ``terms`` found.  Null and empty texts and those without any term are nearest
-    to the examples without any.
+    ``terms`` found that tell the classes apart.  Null and empty texts and those
+    without a term of any example get the share of toxic examples.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -250,25 +264,20 @@ def score_toxicity(docs: DataFrame, index: Neighbours, text: str = "text", key:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        seen: dict[bytes, tuple[float, int, float]] = {}
+        marked = np.zeros(len(own.terms), bool)
+        marked[list(own.words)] = True
         for rows, data, offsets in blocks(batches, "_text"):
             n = rows.num_rows
-            score, nearest, cosine = np.full(n, own.background), [None] * n, np.zeros(n)
-            words: list[list[str]] = [[] for _ in range(n)]
             hashes, row, *_ = text_terms(data, offsets)
             known, which = _in_space(own.terms, hashes)
-            pairs, times = np.unique(np.stack([row[known], which]), axis=1, return_counts=True)
-            begin = np.searchsorted(pairs[0], np.arange(n + 1))
-            for i in range(n):
-                mine = slice(begin[i], begin[i + 1])
-                vector = own.vector(pairs[1][mine], times[mine])
-                if (name := vector.tobytes()) not in seen:
-                    if len(seen) > 10_000:
-                        seen.clear()
-                    seen[name] = own.search(vector)
-                score[i], entry, cosine[i] = seen[name]
-                nearest[i] = None if entry < 0 else str(own.examples[entry])
-                words[i] = [own.words[t] for t in pairs[1][mine]]
+            size = max(1, len(own.terms))
+            pairs, times = np.unique(row[known] * size + which, return_counts=True)
+            row, which = pairs // size, pairs % size
+            score, entries, cosine = zip(*own.search(row, which, times, n))
+            nearest = [None if entry < 0 else str(own.examples[entry]) for entry in entries]
+            words: list[list[str]] = [[] for _ in range(n)]
+            for i in np.flatnonzero(marked[which]).tolist():
+                words[row[i]].append(own.words[int(which[i])])
             yield pa.RecordBatch.from_arrays([
                 rows.column(key), pa.array(score), pa.array(nearest, pa.string()), pa.array(cosine),
                 pa.array(words, pa.list_(pa.string()))], [key, "score", "nearest", "cosine", "terms"])

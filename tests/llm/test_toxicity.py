@@ -6,12 +6,20 @@ from tessera.llm import toxicity
 
 
 def index(vectors, toxic, clean):
-    n = vectors.shape[1] - 1
-    return toxicity.Neighbours(np.arange(n, dtype=np.uint64), [str(i) for i in range(n)], np.ones(n), vectors,
+    n = vectors.shape[1]
+    entry, term = np.nonzero(vectors)
+    return toxicity.Neighbours(np.arange(n, dtype=np.uint64), {}, np.ones(n),
+                               np.searchsorted(entry, np.arange(len(vectors) + 1)), term, vectors[entry, term],
                                toxic, clean, list(range(len(vectors))), 0.1)
 
 
-def test_block_search_equals_full_search():
+def search(found, query):
+    """Look up one vector of unit length."""
+    term = np.flatnonzero(query)
+    return next(found.search(np.zeros(len(term), int), term, np.exp(query[term] - 1), 1))
+
+
+def test_search_equals_full_search():
     random = np.random.default_rng(3)
     vectors = random.random((400, 13)) * (random.random((400, 13)) < 0.3)
     vectors[:, -1] = 0.2
@@ -23,7 +31,7 @@ def test_block_search_equals_full_search():
         order = np.argsort(-cosines, kind="stable")
         near = order[:toxicity.NEIGHBOURS]
         nearness = 1 / (1.02 - cosines[near])
-        score, entry, cosine = full.search(query)
+        score, entry, cosine = search(full, query)
         assert cosine == cosines[order[0]] and cosines[entry] == cosine
         if cosines[near[-1]] > cosines[order[toxicity.NEIGHBOURS]]:  # no tie at the border
             assert np.isclose(score, (nearness * toxic[near]).sum() / nearness.sum())
@@ -37,7 +45,7 @@ def test_places_go_to_examples_whatever_they_stand_for():
     found.weights = 30.0, 60.0
     near = np.arange(toxicity.NEIGHBOURS)
     votes = np.where(toxic, 30, 60)[near] / (1.02 - np.round(vectors @ vectors[0], 9)[near])
-    assert np.isclose(found.search(vectors[0])[0], (votes * toxic[near]).sum() / votes.sum())
+    assert np.isclose(search(found, vectors[0])[0], (votes * toxic[near]).sum() / votes.sum())
 
 
 def made_up(spark, n=400):
@@ -61,6 +69,16 @@ def test_held_out_accuracy(spark):
     assert all(r.terms for r in rows if r.toxic)
 
 
+def test_edited_copy_of_an_example_without_insults_is_found(spark):
+    # Made-up words that no other text has.
+    told = [f"{a}{b}" for a in ("silver", "harbour", "lantern") for b in "abcdefgh"]
+    more = [(1001, " ".join(told), 1), (1002, " ".join(told[2:] + ["plaina"]), 0)]
+    docs = made_up(spark).unionByName(spark.createDataFrame(more, "doc_id long, text string, toxic int"))
+    found = toxicity.learn_toxicity(docs, docs.filter("doc_id != 1002"))
+    row = toxicity.score_toxicity(docs.filter("doc_id = 1002"), found).first()
+    assert row.nearest == "1001" and 0.8 < row.cosine < 1
+
+
 def test_odd_rows(spark):
     docs = made_up(spark).drop("toxic")
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "rotterish " * 9000), (-4, "?!")],
