@@ -8,6 +8,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import SparkSession
 
 from tessera.llm.textscan import RangeHasher, word_bytes
@@ -40,6 +41,34 @@ def shared_encoder(definition: str) -> BatchEncoder:
     return BatchEncoder(definition)
 
 
+class IdStore:
+    """The ids of many pieces of text, one after another in one array that grows."""
+
+    def __init__(self):
+        self.count = 0
+        self.begin = np.zeros(1 << 12, np.int64)
+        self.ids = np.zeros(1 << 14, np.uint32)
+
+    def add(self, coded: list[list[int]]) -> None:
+        n = self.count
+        ends = self.begin[n] + np.cumsum([len(x) for x in coded])
+        while len(self.begin) <= n + len(coded):
+            self.begin = np.concatenate([self.begin, np.zeros_like(self.begin)])
+        while len(self.ids) < ends[-1]:
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[self.begin[n]:ends[-1]] = np.fromiter(chain.from_iterable(coded), np.uint32)
+        self.begin[n + 1:n + 1 + len(coded)] = ends
+        self.count += len(coded)
+
+    def take(self, pieces: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``pieces``, and where those of the texts begin whose pieces begin at ``offsets``."""
+        begin = self.begin[pieces]
+        size = self.begin[pieces + 1] - begin
+        before = np.zeros(len(pieces) + 1, np.int64)
+        np.cumsum(size, out=before[1:])
+        return self.ids[np.repeat(begin - before[:-1], size) + np.arange(before[-1])], before[offsets]
+
+
 class BatchEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces seen before.
 
@@ -48,21 +77,23 @@ class BatchEncoder:
     tokenizers used here never join characters across these borders, so the ids
     of a text are those of its pieces.  A text with white space other than
     spaces and line feeds is one piece.  Pieces are told apart by 64-bit hashes.
+
+    The names of special tokens in a text become those tokens, as the tokenizer
+    itself does, or plain text with ``special_as_text``.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
         self.plain_form = self._find_plain_form()
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
-        self.begin = np.zeros(1 << 12, np.int64)
-        self.ids = np.zeros(1 << 14, np.uint32)
+        self.store = IdStore()
 
     def _find_plain_form(self) -> tuple[str, bool] | None:
         """What the tokenizer makes of a space before an ASCII word, and whether it lowers the word.
@@ -91,17 +122,8 @@ class BatchEncoder:
             coded[i] = code.ids
         return coded
 
-    def _learn(self, hashes: list[int], pieces: list[str]) -> None:
-        coded = self._ids(pieces)
-        n = len(self.known)
-        ends = self.begin[n] + np.cumsum([len(x) for x in coded])
-        while len(self.begin) <= n + len(pieces):
-            self.begin = np.concatenate([self.begin, np.zeros_like(self.begin)])
-        while len(self.ids) < ends[-1]:
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.begin[n]:ends[-1]] = np.fromiter(chain.from_iterable(coded), np.uint32)
-        self.begin[n + 1:n + 1 + len(pieces)] = ends
-        self.known.update(zip(hashes, range(n, n + len(pieces))))
+    def _learn(self, pieces: list[str]) -> None:
+        self.store.add(self._ids(pieces))
 
     def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where the pieces of all texts begin."""
@@ -118,31 +140,31 @@ class BatchEncoder:
         begins[offsets[:-1][np.diff(offsets) > 0]] = True
         return np.flatnonzero(begins)
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray,
-               end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the ``n + 1`` offsets of the texts in it.
-
-        ``data`` and ``offsets`` are the texts' bytes as in ``textscan.blocks``.
-        ``end_id`` is added after each text, empty ones included.
-        """
+    def _known_pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number under which each piece of all texts is stored, and the ``n + 1`` offsets of the texts in them."""
         if len(self.known) > CACHE_PIECES:
             self._forget()
         start = self._pieces(data, offsets)
         end = np.append(start[1:], len(data))
-        kinds, example, which = np.unique(RangeHasher(data)(start, end) if len(start) else start,
-                                          return_index=True, return_inverse=True)
+        which, kinds = pd.factorize(RangeHasher(data)(start, end) if len(start) else start)
+        example = np.zeros(len(kinds), np.int64)
+        example[which[::-1]] = np.arange(len(start))[::-1]
         kinds = kinds.tolist()
         if new := [i for i, kind in enumerate(kinds) if kind not in self.known]:
             raw = data.tobytes()
-            self._learn([kinds[i] for i in new],
-                        [raw[start[e]:end[e]].decode("utf-8", "replace") for e in example[new]])
+            self._learn([raw[start[e]:end[e]].decode("utf-8", "replace") for e in example[new]])
+            self.known.update(zip([kinds[i] for i in new], range(len(self.known), len(self.known) + len(new))))
         known = np.fromiter(map(self.known.__getitem__, kinds), np.int64, len(kinds))[which]
-        begin = self.begin[known]
-        size = self.begin[known + 1] - begin
-        before = np.zeros(len(start) + 1, np.int64)
-        np.cumsum(size, out=before[1:])
-        ids = self.ids[np.repeat(begin - before[:-1], size) + np.arange(before[-1])]
-        offsets = before[np.searchsorted(start, offsets)]
+        return known, np.searchsorted(start, offsets)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray,
+               end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and the ``n + 1`` offsets of the texts in it.
+
+        ``data`` and ``offsets`` are the texts' bytes as in ``textscan.blocks``.
+        ``end_id`` is added after each text, empty ones included.
+        """
+        ids, offsets = self.store.take(*self._known_pieces(data, offsets))
         if end_id is not None:
             ids = np.insert(ids, offsets[1:], np.uint32(end_id))
             offsets = offsets + np.arange(len(offsets))
