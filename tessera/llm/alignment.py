@@ -25,8 +25,8 @@ from tessera.llm.tokens import BatchEncoder, IdStore, share_tokenizer, tokenizer
 from tessera.session import new_run_dir, ship_package
 from tessera.sources.tables import read_table, write_table
 
-#: Bytes of text whose links share one dictionary.
-DICTIONARY_BYTES = 16 << 20
+#: Bytes of text that are aligned at a time, and whose links share one dictionary.
+ALIGNED_BYTES, DICTIONARY_BYTES = 1 << 20, 8 << 20
 
 #: A link is one number: the id of the first tokenizer above these bits, that of the second below.
 SECOND_BITS = 32
@@ -293,7 +293,7 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, text: str =
                                               names)
 
         names = ["block", key, "n_a", "n_b", "n_groups", "groups", "links", "times", "block_links", "block_docs"]
-        for rows, data, offsets in blocks(batches, "_text"):
+        for rows, data, offsets in blocks(batches, "_text", ALIGNED_BYTES):
             n, key_kind = rows.num_rows, rows.column(key).type
             a, b = tokenize_both(encoder, data, offsets)
             groups = token_groups(a, b)
