@@ -5,33 +5,22 @@ row per distinct valid ``seq``.  Training walks the 10-second windows of
 ``received_at`` in time order from zero weights:
 ``w <- w - step * mean over the window of (w.x - y) x``, no intercept.
 
-The update of window b needs only ``n_b``, ``c_b = X_b'y_b`` and ``A_b = X_b'X_b``
-(gradient ``(A_b w - c_b) / n_b``).  Each task summarises its rows of every
-window as ``n``, ``c`` and a factor F with ``F'F = A``: the rows themselves
-when there are at most d of them, else a d x d factor from the eigenvalues
-of A.  Only these summaries reach the driver, streamed in window order, so
-the sequential part of the algorithm touches d-sized data per window
-whatever the volume.  Weights after every window are written as a table
-keyed by window start; recomputing from the landed rows gives the same
-weights, so replays and restarts change nothing.
+The model itself is in :mod:`tessera.streaming.online_model`; the weights after
+every window are stored as a table keyed by window start.  Late rows, replays and
+restarts lead to the same weights.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.vectors import dot
-from tessera.operators.sizing import broadcast_if_small
-from tessera.plans.common import small_frame
-from tessera.session import checkpoint_root, new_run_dir, ship_package
+from tessera.session import new_run_dir
 from tessera.sources.lines import DECIMAL
 from tessera.streaming.landing import Landing, await_all, feed_stream, land, landing_paths
+from tessera.streaming.online_model import OnlineModel
 
 DIMS = 100
 STEP = 0.01
@@ -45,22 +34,30 @@ def _finite(c: Column) -> Column:
     return (c < MAX_DOUBLE) & (c > -MAX_DOUBLE)
 
 
-def parse_labeled(feed: DataFrame, dims: int = DIMS) -> DataFrame:
-    """Add ``label, features, valid`` to feed rows: one tab, a finite label, exactly ``dims`` finite numbers."""
+def parse_features(feed: DataFrame, dims: int = DIMS) -> DataFrame:
+    """Add ``label, features, valid`` to feed rows: one tab, then exactly ``dims`` finite numbers.
+
+    What stands before the tab is the label if it is a finite number, else the label is null.
+    """
     parts = F.split(F.col("line"), "\t", -1)
     df = feed.withColumn("_p", parts)
     label_txt = F.trim(F.try_element_at("_p", F.lit(1)))
     feats_txt = F.split(F.try_element_at("_p", F.lit(2)), ",", -1)
     df = df.withColumn("_l", label_txt).withColumn("_x", F.transform(feats_txt, lambda v: F.trim(v)))
-    syntax = ((F.size("_p") == 2) & F.col("_l").rlike(DECIMAL) & (F.size("_x") == dims) &
-              F.forall("_x", lambda v: v.rlike(DECIMAL)))
-    label = F.when(syntax, F.col("_l").try_cast("double"))
-    features = F.when(syntax, F.transform("_x", lambda v: v.try_cast("double")))
-    df = df.withColumn("label", label).withColumn("features", features)
-    valid = syntax & _finite(F.col("label")) & F.forall("features", _finite)
+    syntax = (F.size("_p") == 2) & (F.size("_x") == dims) & F.forall("_x", lambda v: v.rlike(DECIMAL))
+    label = F.when(F.col("_l").rlike(DECIMAL), F.col("_l").try_cast("double"))
+    df = df.withColumn("label", F.when(_finite(label), label))
+    df = df.withColumn("features", F.when(syntax, F.transform("_x", lambda v: v.try_cast("double"))))
+    valid = syntax & F.forall("features", _finite)
     return df.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("_p", "_l", "_x")
 
 
+def parse_labeled(feed: DataFrame, dims: int = DIMS) -> DataFrame:
+    """As :func:`parse_features`, but only rows with a label are valid."""
+    parsed = parse_features(feed, dims)
+    return parsed.withColumn("valid", F.col("valid") & F.col("label").isNotNull())
+
+
 def land_labeled(spark: SparkSession, feed_dir: str, out_dir: str, glob: str = "*.parquet",
                  checkpoint_dir: str | None = None,
                  max_files_per_trigger: int | None = None) -> Landing:
@@ -79,261 +76,60 @@ def labeled_table(spark: SparkSession, landing: Landing) -> DataFrame:
     return landing.read(spark).select(*LABELED_COLUMNS)
 
 
-# ---------------------------------------------------------------- training
+# ---------------------------------------------------------------- training and prediction
 
-SUMMARY_SCHEMA = "window_start timestamp, n bigint, c array<double>, f array<array<double>>"
+def online_model(spark: SparkSession, folder: str, dims: int = DIMS, step: float = STEP,
+                 period: str = PERIOD) -> OnlineModel:
+    """The model whose sums and weights are stored in ``folder``, or a new one there."""
+    return OnlineModel(spark, folder, dims, step, period)
 
 
-def _summary_of(window, n: int, c: np.ndarray, rows: list, a, dims: int) -> tuple:
-    if a is None:
-        factor = np.vstack(rows)
-    else:
-        values, vectors = np.linalg.eigh(a)
-        factor = (vectors * np.sqrt(np.clip(values, 0.0, None))).T
-    return window, n, c.tolist(), [list(r) for r in factor]
+LANDED_SCHEMA = "seq bigint, received_at timestamp, line string, label double, features array<double>"
 
 
-def _summaries(dims: int):
-    """Per task: rows sorted by window in, one summary per window out.
+def follow_training(model: OnlineModel, landing: Landing, checkpoint_dir: str, available_now: bool = False,
+                    processing_time: str = "10 seconds") -> StreamingQuery:
+    """Train on the landed rows as they come, until the returned query is stopped.
 
-    Only the window being read is held: ``n``, ``X'y`` and either its rows
-    (while there are at most ``dims``) or the running ``X'X``.
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, n, c, rows, a = None, 0, np.zeros(dims), [], None
-        for pdf in batches:
-            out = []
-            for window, group in pdf.groupby("window_start", sort=True):
-                if current is not None and window != current:
-                    out.append(_summary_of(current, n, c, rows, a, dims))
-                    n, c, rows, a = 0, np.zeros(dims), [], None
-                current = window
-                x = np.stack([np.asarray(v, dtype=np.float64) for v in group["features"]])
-                y = group["label"].to_numpy(dtype=np.float64)
-                n += len(y)
-                c = c + x.T @ y
-                if a is None:
-                    rows.append(x)
-                    if sum(len(r) for r in rows) > dims:
-                        stacked = np.vstack(rows)
-                        a, rows = stacked.T @ stacked, []
-                else:
-                    a = a + x.T @ x
-            if out:
-                yield pd.DataFrame(out, columns=["window_start", "n", "c", "f"])
-        if current is not None:
-            yield pd.DataFrame([_summary_of(current, n, c, rows, a, dims)],
-                               columns=["window_start", "n", "c", "f"])
-    return run
-
-
-def window_summaries(rows: DataFrame, dims: int = DIMS, period: str = PERIOD) -> DataFrame:
-    """Per task and window: row count, X'y and a factor of X'X."""
-    ship_package(rows.sparkSession)
-    tagged = rows.select(F.window("received_at", period).start.alias("window_start"),
-                         "label", "features")
-    # A local sort (no shuffle) lets each task finish windows one at a time.
-    return tagged.sortWithinPartitions("window_start").mapInPandas(_summaries(dims), SUMMARY_SCHEMA)
-
-
-def train_online(rows: DataFrame, dims: int = DIMS, step: float = STEP,
-                 period: str = PERIOD) -> list[tuple]:
-    """Weights after each window of a finished table, in time order: ``[(window_start, weights)]``.
-
-    The batch form of :class:`OnlineTrainer`: every window is final.
+    Every batch leaves the weights of all windows as if their rows had come in
+    order.  With ``available_now`` the query takes what is there and ends.  After a
+    stop, the same checkpoint goes on where it was.
     """
-    summaries = window_summaries(rows, dims, period).orderBy("window_start")
-    w = np.zeros(dims)
-    history: list[tuple] = []
-    current, parts = None, []
-    for row in summaries.toLocalIterator():
-        if current is not None and row["window_start"] != current:
-            w = _apply_window(w, parts, dims, step)
-            history.append((current, w.tolist()))
-            parts = []
-        current = row["window_start"]
-        parts.append((row["n"], row["c"], row["f"]))
-    if current is not None:
-        w = _apply_window(w, parts, dims, step)
-        history.append((current, w.tolist()))
-    return history
-
-
-WEIGHTS_SCHEMA = "window_start timestamp, weights array<double>"
-
-
-def _apply_window(w: np.ndarray, parts: list, dims: int, step: float) -> np.ndarray:
-    """One gradient step from a window's summaries ``[(n, c, f), ...]``."""
-    n = sum(p[0] for p in parts)
-    grad = -sum(np.asarray(p[1], dtype=np.float64) for p in parts)
-    for _, _, f in parts:
-        factor = np.asarray(f, dtype=np.float64).reshape(-1, dims)
-        grad = grad + factor.T @ (factor @ w)
-    return w - step * grad / n
-
-
-# ---------------------------------------------------------------- streaming training
-
-STATE_SCHEMA = "last_window timestamp, weights array<double>"
-LANDED_SCHEMA = "seq bigint, received_at timestamp, line string, label double, features array<double>"
-FINAL = "final"
+    spark = model.spark
+    rows = landing.stream(spark, LANDED_SCHEMA).select("received_at", "label", "features")
+    writer = rows.writeStream.foreachBatch(model.learn).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)).start()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
+def score_rows(rows: DataFrame, weights: DataFrame, using: str = "weights", period: str = PERIOD) -> DataFrame:
+    """Add ``window_start`` and ``prediction``: w.x with the weights after the row's window, or ``before`` it."""
+    tagged = rows.withColumn("window_start", F.window("received_at", period).start)
+    joined = tagged.join(weights.select("window_start", F.col(using).alias("_w")), "window_start")
+    return joined.withColumn("prediction", dot(F.col("features"), F.col("_w"))).drop("_w")
 
-def _latest_before(spark: SparkSession, folder: str, batch_id: int) -> int | None:
-    """The largest committed batch id below ``batch_id`` with a state row.
 
-    Micro-batch ids are consecutive, so the previous id is checked first; the
-    folder is listed only when it is missing (the first batch, or after a flush).
-    """
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    if batch_id > 0:
-        previous = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch={batch_id - 1}/_SUCCESS")
-        if fs.exists(previous):
-            return batch_id - 1
-    ids = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and name[6:].isdigit() and int(name[6:]) < batch_id:
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{status.getPath()}/_SUCCESS")):
-                ids.append(int(name[6:]))
-    return max(ids) if ids else None
-
-
-class OnlineTrainer:
-    """Incremental online regression inside a stream's micro-batches.
-
-    Batch ``b`` reads the fold state and pending window summaries committed
-    by the previous batch, adds its own rows' summaries, and finalises (in
-    time order) every window whose end is more than ``lateness`` before the
-    newest window seen.  It writes, under ``batch=b``, the weights of the
-    windows it finalised, the still-pending summaries and the new state.
-    Outputs depend only on the previous batch's committed outputs and this
-    batch's rows, so a replayed batch rewrites the same files.  Pending
-    summaries cover at most ``lateness`` of event time, so each batch reads
-    a bounded amount of state however long the stream runs.
-    """
+def trained(spark: SparkSession, base_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """Land the feed and train on all its windows; return (landed rows, stored weights per window)."""
+    out = new_run_dir(spark, job)
+    rows = labeled_table(spark, land_labeled(spark, base_dir, out, glob=FEED))
+    model = online_model(spark, f"{out}/model")
+    model.learn(rows)
+    return rows, model.weights()
 
-    def __init__(self, root: str, dims: int = DIMS, step: float = STEP,
-                 period: str = PERIOD, lateness_seconds: int = 600):
-        self.root, self.dims, self.step, self.period = root, dims, step, period
-        self.lateness = lateness_seconds
-        self.period_seconds = int(period.split()[0])
-
-    def _load(self, spark: SparkSession, batch_id: int):
-        prev = _latest_before(spark, f"{self.root}/state", batch_id)
-        if prev is None:
-            return np.zeros(self.dims), None, None
-        state = spark.read.parquet(f"{self.root}/state/batch={prev}").first()
-        pending_path = f"{self.root}/pending/batch={prev}"
-        pending = spark.read.parquet(pending_path) if _exists(spark, pending_path) else None
-        return np.asarray(state["weights"], dtype=np.float64), state["last_window"], pending
-
-    def step_batch(self, spark: SparkSession, rows: DataFrame | None, batch_id: int | str,
-                   flush: bool = False) -> None:
-        order_id = 10**18 if batch_id == FINAL else int(batch_id)
-        w, last_window, pending = self._load(spark, order_id)
-        parts = []
-        if pending is not None:
-            parts.append(pending)
-        if rows is not None:
-            parts.append(window_summaries(rows, self.dims, self.period))
-        summaries = parts[0] if len(parts) == 1 else (parts[0].unionByName(parts[1]) if parts else None)
-        history: list[tuple] = []
-        keep: list[tuple] = []
-        if summaries is not None:
-            if last_window is not None:
-                summaries = summaries.filter(F.col("window_start") > F.lit(last_window))
-            summaries = summaries.persist(StorageLevel.MEMORY_AND_DISK)
-            newest = summaries.agg(F.max("window_start")).first()[0]
-            horizon = None if flush or newest is None else newest.timestamp() - self.lateness
-            # Summaries arrive in window order: a ready window is applied as soon
-            # as it is complete; only the pending tail (within the lateness
-            # horizon) is held, so driver memory stays bounded.
-            current, window_parts = None, []
-            for r in summaries.orderBy("window_start").toLocalIterator():
-                ws = r["window_start"]
-                ready = horizon is None or ws.timestamp() + self.period_seconds <= horizon
-                if not ready:
-                    keep.append((ws, r["n"], list(r["c"]), [list(x) for x in r["f"]]))
-                    continue
-                if current is not None and ws != current:
-                    w = _apply_window(w, window_parts, self.dims, self.step)
-                    history.append((current, w.tolist()))
-                    last_window, window_parts = current, []
-                current = ws
-                window_parts.append((r["n"], r["c"], r["f"]))
-            if current is not None:
-                w = _apply_window(w, window_parts, self.dims, self.step)
-                history.append((current, w.tolist()))
-                last_window = current
-            summaries.unpersist()
-        tag = f"batch={batch_id}"
-        small_frame(spark, history, WEIGHTS_SCHEMA).coalesce(1).write.mode("overwrite") \
-            .parquet(f"{self.root}/weights/{tag}")
-        small_frame(spark, keep, SUMMARY_SCHEMA).coalesce(1).write.mode("overwrite") \
-            .parquet(f"{self.root}/pending/{tag}")
-        if batch_id != FINAL:
-            small_frame(spark, [(last_window, w.tolist())], STATE_SCHEMA).coalesce(1) \
-                .write.mode("overwrite").parquet(f"{self.root}/state/{tag}")
-
-    def weights(self, spark: SparkSession) -> DataFrame:
-        """Weights after every finalised window, the end-of-input tail included."""
-        path = f"{self.root}/weights"
-        if not _exists(spark, path):
-            return spark.createDataFrame([], WEIGHTS_SCHEMA)
-        return spark.read.parquet(path).select("window_start", "weights")
-
-
-def run_online_training(spark: SparkSession, landing: Landing, out_dir: str,
-                        checkpoint_dir: str | None = None, flush: bool = True,
-                        max_files_per_trigger: int | None = None,
-                        **trainer_args) -> OnlineTrainer:
-    """Train from the landed rows as a stream; with ``flush`` finalise the tail at end of input.
-
-    Each landing micro-batch writes several files spanning its whole time
-    range, so a trigger should take whole landing batches (the default);
-    capping files per trigger can push event time past rows not yet read,
-    and rows of an already finalised window are then ignored as late.
-    """
-    ship_package(spark)
-    trainer = OnlineTrainer(f"{out_dir}/online", **trainer_args)
-    ckpt = checkpoint_dir or f"{checkpoint_root(spark)}/streams/{out_dir.strip('/').replace('/', '_')}_online"
-    source = landing.stream(spark, LANDED_SCHEMA, max_files_per_trigger).select(
-        "received_at", "label", "features")
-    query = (source.writeStream
-             .foreachBatch(lambda batch, batch_id: trainer.step_batch(spark, batch, batch_id))
-             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    await_all([query])
-    if flush:
-        trainer.step_batch(spark, None, FINAL, flush=True)
-    return trainer
-
-
-def score_rows(rows: DataFrame, weights: DataFrame, period: str = PERIOD) -> DataFrame:
-    """Add ``window_start`` and ``prediction`` (w.x with the weights after the row's window)."""
-    tagged = rows.withColumn("window_start", F.window("received_at", period).start)
-    joined = tagged.join(broadcast_if_small(weights), "window_start", "inner")
-    return joined.withColumn("prediction", dot(F.col("features"), F.col("weights")))
 
+def land_unlabeled_too(spark: SparkSession, feed_dir: str, out_dir: str, glob: str = "*.parquet",
+                       checkpoint_dir: str | None = None, available_now: bool = True,
+                       processing_time: str = "10 seconds") -> tuple[Landing, list[StreamingQuery]]:
+    """Start landing every line with usable features; the label is null where it is not a finite number."""
+    paths = landing_paths(spark, out_dir, "usable", checkpoint_dir)
+    return paths, land(feed_stream(spark, feed_dir, glob), parse_features, F.col("valid"), LABELED_COLUMNS, paths,
+                       available_now, processing_time)
 
-def trained(spark: SparkSession, base_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
-    """Land the feed and train on all its windows in time order; return (landed rows, per-window weights).
 
-    The weights are folded from the landed table, so they do not depend on the
-    order or the number of batches in which rows arrived.
-    """
-    out = new_run_dir(spark, job)
-    landing = land_labeled(spark, base_dir, out, glob=FEED)
-    rows = labeled_table(spark, landing)
-    return rows, small_frame(spark, train_online(rows), WEIGHTS_SCHEMA)
+def serve_predictions(landed: DataFrame, model: OnlineModel) -> DataFrame:
+    """Each landed row, labelled or not, with what all windows before its own had taught."""
+    return score_rows(landed, model.weights(), "before", model.period).select(
+        "seq", "received_at", "label", "prediction")
 
 
 # ---------------------------------------------------------------- registered jobs
@@ -361,6 +157,16 @@ def online_regression_predictions(spark: SparkSession, base_dir: str) -> DataFra
     return score_rows(rows, weights).select("seq", "label", "prediction")
 
 
+def online_regression_serving(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable row scored with the weights from before its window, learned while the feed is followed."""
+    out = new_run_dir(spark, "online_serving")
+    landing, queries = land_unlabeled_too(spark, base_dir, out, glob=FEED)
+    await_all(queries)
+    model = online_model(spark, f"{out}/model")
+    await_all([follow_training(model, landing, f"{out}/training", available_now=True)])
+    return serve_predictions(labeled_table(spark, landing), model)
+
+
 def online_regression_error(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean squared error of the online predictions per window."""
     rows, weights = trained(spark, base_dir, "online_error")
