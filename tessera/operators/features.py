@@ -4,40 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import double_sql
-from tessera.operators.sizing import collect_bounded
-
-MAX_CATEGORIES = 100_000
-
-
-def category_levels(df: DataFrame, col: str) -> list[str]:
-    """Distinct values of ``col`` in ascending code-point order (the index order)."""
-    rows = collect_bounded(df.select(col).distinct().orderBy(col), MAX_CATEGORIES,
-                           f"levels of {col}")
-    return [r[0] for r in rows]
-
+from tessera.functions.vectors import array_sql, double_sql
+from tessera.operators.numbering import number_in_order
 
 def category_index(df: DataFrame, col: str) -> DataFrame:
-    """Distinct values of ``col`` with their index (code-point order) and row counts.
-
-    One grouped aggregation; its result is bounded like the levels, so it is
-    collected (with a check) and numbered on the driver.
-    """
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n")).orderBy(col)
-    rows = collect_bounded(counts, MAX_CATEGORIES, f"levels of {col}")
-    schema = f"{col} string, idx int, n bigint"
-    return df.sparkSession.createDataFrame(
-        [(r[0], i, r[1]) for i, r in enumerate(rows)], schema)
+    """Distinct values of ``col`` with their index ``idx`` (code-point order) and row counts ``n``."""
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    return number_in_order(counts, col, name="idx").select(col, F.col("idx").cast("int"), "n")
 
 
-def one_hot(value: Column, levels: Sequence[str]) -> Column:
-    """1-of-n double array for ``value`` over ``levels``; no level is dropped."""
-    idx = F.array_position(F.array(*[F.lit(v) for v in levels]), value)
-    return F.transform(F.sequence(F.lit(1), F.lit(len(levels))),
-                       lambda i: F.when(i == idx, 1.0).otherwise(0.0))
+def one_hot(idx: Column, levels: int) -> Column:
+    """1-of-n double array with the one at position ``idx``; no level is dropped."""
+    return F.transform(F.sequence(F.lit(0), F.lit(levels - 1)), lambda i: F.when(i == idx, 1.0).otherwise(0.0))
 
 
 def clip_negatives(arr: Column) -> Column:
@@ -47,21 +30,17 @@ def clip_negatives(arr: Column) -> Column:
 def column_moments(df: DataFrame, col: str, width: int) -> tuple[list[float], list[float]]:
     """Per-position mean and sample standard deviation of a fixed-width array column.
 
-    One aggregation pass; a deviation that is undefined (one row) is NULL.
+    One aggregation over vectors, whatever their width.  The deviation of fewer than two rows is 0.
     """
-    aggs = []
-    for j in range(width):
-        aggs += [F.expr(f"avg({col}[{j}])"), F.expr(f"stddev_samp({col}[{j}])")]
-    row = df.agg(*aggs).first()
-    means = [row[2 * j] for j in range(width)]
-    stds = [row[2 * j + 1] for j in range(width)]
-    return means, stds
+    summary = Summarizer.metrics("mean", "std").summary(array_to_vector(F.col(col)))
+    row = df.select(summary.alias("s")).first()["s"] if not df.isEmpty() else None
+    return (row["mean"].toArray().tolist(), row["std"].toArray().tolist()) if row else ([0.0] * width,) * 2
 
 
 def standardize(df: DataFrame, col: str, width: int, out: str | None = None) -> DataFrame:
     """Z-score every position of ``col``: subtract the mean, divide by the sample deviation.
 
-    A constant column (deviation 0 or undefined) becomes 0.
+    A constant column (deviation 0) becomes 0.
     """
     return standardize_by(df, col, *column_moments(df, col, width), out)
 
@@ -69,14 +48,9 @@ def standardize(df: DataFrame, col: str, width: int, out: str | None = None) ->
 def standardize_by(df: DataFrame, col: str, means: Sequence[float], stds: Sequence[float],
                    out: str | None = None) -> DataFrame:
     """Z-score every position of ``col`` by given means and deviations."""
-    scaled = []
-    for j in range(len(means)):
-        m, s = means[j], stds[j]
-        if m is None or not s:
-            scaled.append("0D")
-        else:
-            scaled.append(f"({col}[{j}] - {double_sql(m)}) / {double_sql(s)}")
-    return df.withColumn(out or col, F.expr("array(" + ", ".join(scaled) + ")"))
+    divisors = "array(" + ", ".join(double_sql(s) if s else "double(NULL)" for s in stds) + ")"
+    return df.withColumn(out or col, F.expr(
+        f"zip_with(zip_with({col}, {array_sql(means)}, (x, m) -> x - m), {divisors}, (x, s) -> coalesce(x / s, 0D))"))
 
 
 def hash_unit(key: Column, seed: int) -> Column:

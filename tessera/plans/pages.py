@@ -15,9 +15,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.features import (category_index, category_levels, clip_negatives,
-                                        hash_unit, one_hot, standardize)
-from tessera.operators.gradient import HINGE, LOGISTIC, evaluate_linear, train_linear
+from tessera.operators.features import category_index, clip_negatives, hash_unit, one_hot, standardize
+from tessera.operators.gradient import (HINGE, LOGISTIC, Inputs, evaluate_linear, scaled_inputs, train_linear,
+                                        with_levels)
 from tessera.operators.metrics import binary_metrics
 from tessera.operators.stats import vector_summary
 from tessera.plans.common import small_frame
@@ -44,19 +44,12 @@ def page_category_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return category_index(page_examples(spark, base_dir), "category")
 
 
-def with_category_features(examples: DataFrame) -> tuple[DataFrame, int]:
-    """Prepend the one-hot category block to the numeric features."""
-    levels = category_levels(examples, "category")
-    df = examples.withColumn(
-        "features", F.concat(one_hot(F.col("category"), levels), F.col("features")))
-    return df, len(levels) + PAGE_FEATURES
-
-
 def page_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-hot category plus numeric features per page, every column standardised."""
-    examples = page_examples(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    df, width = with_category_features(examples)
-    return standardize(df, "features", width).select("line_no", "label", "features")
+    examples, index = with_levels(page_examples(spark, base_dir), "category")
+    levels = index.count()
+    wide = examples.withColumn("features", F.concat(one_hot(F.col("level"), levels), F.col("features")))
+    return standardize(wide, "features", levels + PAGE_FEATURES).select("line_no", "label", "features")
 
 
 def page_feature_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,16 +59,17 @@ def page_feature_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
-def logistic_metrics(examples: DataFrame, dims: int, step: float = 1.0,
+def logistic_metrics(examples: DataFrame, inputs: Inputs | None = None, step: float = 1.0,
                      iterations: int = 10, scored: DataFrame | None = None) -> dict:
     """Metrics on ``scored`` (default: the examples themselves) of a model fitted on ``examples``."""
-    w = train_linear(examples, dims, LOGISTIC, [step], iterations)[(step, iterations)]
-    return evaluate_linear(examples if scored is None else scored, [w])[0]
+    inputs = inputs or Inputs(PAGE_FEATURES)
+    w = train_linear(examples, inputs, LOGISTIC, [step], iterations)[(step, iterations)]
+    return evaluate_linear(examples if scored is None else scored, [w], inputs)[0]
 
 
-def svm_metrics(examples: DataFrame, dims: int, step: float = 1.0, iterations: int = 10,
+def svm_metrics(examples: DataFrame, step: float = 1.0, iterations: int = 10,
                 reg: float = 0.01, scored: DataFrame | None = None) -> dict:
-    w = train_linear(examples, dims, HINGE, [step], iterations, reg=reg)[(step, iterations)]
+    w = train_linear(examples, PAGE_FEATURES, HINGE, [step], iterations, reg=reg)[(step, iterations)]
     return evaluate_linear(examples if scored is None else scored, [w])[0]
 
 
@@ -118,12 +112,12 @@ def _on_cached(spark: SparkSession, base_dir: str, fit) -> DataFrame:
 
 def page_logistic_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten-step logistic regression on the raw 22 features; training metrics."""
-    return _on_cached(spark, base_dir, lambda ex: logistic_metrics(ex, PAGE_FEATURES))
+    return _on_cached(spark, base_dir, lambda ex: logistic_metrics(ex))
 
 
 def page_svm_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten-step hinge-loss model with L2 penalty 0.01; training metrics."""
-    return _on_cached(spark, base_dir, lambda ex: svm_metrics(ex, PAGE_FEATURES))
+    return _on_cached(spark, base_dir, lambda ex: svm_metrics(ex))
 
 
 def clipped(examples: DataFrame) -> DataFrame:
@@ -136,8 +130,8 @@ def page_naive_bayes_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_only(examples: DataFrame) -> DataFrame:
-    levels = category_levels(examples, "category")
-    return examples.withColumn("features", one_hot(F.col("category"), levels))
+    leveled, index = with_levels(examples, "category")
+    return leveled.withColumn("features", one_hot(F.col("level"), index.count()))
 
 
 def page_category_bayes_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,8 +148,8 @@ def page_classifier_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training metrics of the logistic, hinge-loss, naive Bayes and tree models."""
     ex = _cached_examples(spark, base_dir)
     results = [
-        ("logistic", logistic_metrics(ex, PAGE_FEATURES)),
-        ("svm", svm_metrics(ex, PAGE_FEATURES)),
+        ("logistic", logistic_metrics(ex)),
+        ("svm", svm_metrics(ex)),
         ("naive_bayes", naive_bayes_metrics(clipped(ex))),
         ("tree", tree_metrics(ex)),
     ]
@@ -179,8 +173,8 @@ def page_holdout_metrics(spark: SparkSession, base_dir: str, train_share: float
     n_train, n_holdout = train.count(), held_out.count()
     if n_train:
         results = [
-            ("logistic", logistic_metrics(train, PAGE_FEATURES, scored=held_out)),
-            ("svm", svm_metrics(train, PAGE_FEATURES, scored=held_out)),
+            ("logistic", logistic_metrics(train, scored=held_out)),
+            ("svm", svm_metrics(train, scored=held_out)),
             ("naive_bayes", naive_bayes_metrics(clipped(train), scored=clipped(held_out))),
             ("tree", tree_metrics(train, scored=held_out)),
         ]
@@ -192,11 +186,10 @@ def page_holdout_metrics(spark: SparkSession, base_dir: str, train_share: float
                        "model string, n_train bigint, n_holdout bigint, " + METRICS_SCHEMA)
 
 
-def scaled_category_examples(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int]:
-    ex = _cached_examples(spark, base_dir)
-    df, width = with_category_features(ex)
-    scaled = standardize(df, "features", width).persist(StorageLevel.MEMORY_AND_DISK)
-    return scaled, width
+def scaled_category_examples(examples: DataFrame) -> tuple[DataFrame, Inputs]:
+    """Examples with the level of their category, and inputs that standardise category and numbers."""
+    leveled, index = with_levels(examples, "category")
+    return leveled, scaled_inputs(examples, PAGE_FEATURES, index)
 
 
 STEP_SIZES = (0.001, 0.01, 0.1, 1.0, 10.0)
@@ -209,10 +202,11 @@ def page_step_size_sweep(spark: SparkSession, base_dir: str,
 
     All step sizes train side by side: each gradient scan serves every candidate.
     """
-    scaled, width = scaled_category_examples(spark, base_dir)
-    weights = train_linear(scaled, width, LOGISTIC, list(steps), 10)
-    metrics = evaluate_linear(scaled, [weights[(s, 10)] for s in steps])
-    scaled.unpersist()
+    ex = _cached_examples(spark, base_dir)
+    scaled, inputs = scaled_category_examples(ex)
+    weights = train_linear(scaled, inputs, LOGISTIC, list(steps), 10)
+    metrics = evaluate_linear(scaled, [weights[(s, 10)] for s in steps], inputs)
+    ex.unpersist()
     return small_frame(spark, [(float(s), m["auc_roc"]) for s, m in zip(steps, metrics)],
                        "step double, auc_roc double")
 
@@ -220,10 +214,11 @@ def page_step_size_sweep(spark: SparkSession, base_dir: str,
 def page_iteration_sweep(spark: SparkSession, base_dir: str,
                          counts: tuple[int, ...] = ITERATION_COUNTS) -> DataFrame:
     """Training ROC area after 1, 5, 10 and 50 steps of one logistic run (step 1.0)."""
-    scaled, width = scaled_category_examples(spark, base_dir)
-    weights = train_linear(scaled, width, LOGISTIC, [1.0], max(counts), snapshots=counts)
-    metrics = evaluate_linear(scaled, [weights[(1.0, t)] for t in counts])
-    scaled.unpersist()
+    ex = _cached_examples(spark, base_dir)
+    scaled, inputs = scaled_category_examples(ex)
+    weights = train_linear(scaled, inputs, LOGISTIC, [1.0], max(counts), snapshots=counts)
+    metrics = evaluate_linear(scaled, [weights[(1.0, t)] for t in counts], inputs)
+    ex.unpersist()
     return small_frame(spark, [(int(t), m["auc_roc"]) for t, m in zip(counts, metrics)],
                        "iterations int, auc_roc double")
 
@@ -231,18 +226,14 @@ def page_iteration_sweep(spark: SparkSession, base_dir: str,
 def page_feature_set_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training metrics on raw, scaled, category-plus-scaled and category-only features."""
     ex = _cached_examples(spark, base_dir)
-    raw = logistic_metrics(ex, PAGE_FEATURES)
-    scaled_only = standardize(ex, "features", PAGE_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
-    scaled = logistic_metrics(scaled_only, PAGE_FEATURES)
-    with_cat, width = with_category_features(ex)
-    cat_scaled_df = standardize(with_cat, "features", width).persist(StorageLevel.MEMORY_AND_DISK)
-    cat_scaled = logistic_metrics(cat_scaled_df, width)
+    raw = logistic_metrics(ex)
+    scaled = logistic_metrics(ex, scaled_inputs(ex, PAGE_FEATURES))
+    cat_scaled = logistic_metrics(*scaled_category_examples(ex))
     cat_bayes = naive_bayes_metrics(category_only(ex))
     rows = [(name, m["accuracy"], m["auc_roc"], m["auc_pr"]) for name, m in
             [("raw", raw), ("scaled", scaled), ("category_scaled", cat_scaled),
              ("category_bayes", cat_bayes)]]
-    for df in (scaled_only, cat_scaled_df, ex):
-        df.unpersist()
+    ex.unpersist()
     return small_frame(spark, rows, "feature_set string, " + METRICS_SCHEMA)
 
 

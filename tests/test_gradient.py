@@ -6,7 +6,8 @@ import math
 
 import numpy as np
 
-from tessera.operators.gradient import HINGE, LOGISTIC, evaluate_linear, train_linear
+from tessera.operators.gradient import (HINGE, LOGISTIC, evaluate_linear, scaled_inputs, train_linear,
+                                        with_levels)
 from tessera.operators.metrics import binary_metric_values
 
 
@@ -45,6 +46,20 @@ def test_logistic_and_hinge_match_numpy(spark):
     np.testing.assert_allclose(hinge, _numpy_train(x, y, HINGE, 1.0, 10, 0.01), rtol=1e-10)
 
 
+def test_standardised_category_is_one_number_per_row(spark):
+    df, x, y = _examples(spark, n=90)
+    names = np.array(["b", "a", "d", "c"])[np.arange(90) % 7 % 4]
+    rows = [(x[i].tolist(), float(y[i]), str(names[i])) for i in range(90)]
+    leveled, index = with_levels(spark.createDataFrame(rows, "features array<double>, label double, kind string"), "kind")
+    inputs = scaled_inputs(leveled, 4, index)
+    dense = np.hstack([names[:, None] == np.array(["a", "b", "c", "d"]), x])
+    dense = (dense - dense.mean(axis=0)) / dense.std(axis=0, ddof=1)
+    w = train_linear(leveled, inputs, LOGISTIC, [1.0], 10)[(1.0, 10)]
+    np.testing.assert_allclose(w, _numpy_train(dense, y, LOGISTIC, 1.0, 10), rtol=1e-9)
+    found = evaluate_linear(leveled, [w], inputs)[0]["accuracy"]
+    assert math.isclose(found, ((dense @ w > 0) == y).mean())
+
+
 def test_metrics_of_hard_predictions(spark):
     df, x, y = _examples(spark)
     w = _numpy_train(x, y, LOGISTIC, 1.0, 10)
