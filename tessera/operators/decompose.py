@@ -1,13 +1,13 @@
 """Principal components and singular values of a tall matrix of array rows.
 
-The matrix is ``n x d`` with d fixed (pixels) and n growing with the data.
-Everything that reaches the driver is d-sized: the column means (one
-``Summarizer`` pass) and the d x d Gram matrix of the centred rows, folded
-per task with NumPy and summed with a tree reduction.  Its
-eigenvectors are the principal components and the right singular vectors;
-the square roots of its eigenvalues are the singular values.  Row scores
-(projections, U) are computed back on the executors with NumPy over Arrow
-batches, so rows never leave their tasks.
+The matrix is ``n x d`` with d fixed (pixels) and n growing with the data.  All
+that is needed of it is the triangular factor R of its QR decomposition, since
+``R'R = X'X``.  Every task reduces its rows to such a factor, at most d rows high;
+factors stack in small groups and reduce again until one is left.  A leading
+column of ones makes its first row hold the column means, and the rest the
+factor of the centred matrix, so rows are read once and never written centred.
+The right singular vectors of that factor are the principal components.  Row
+scores are computed back on the executors, so rows never leave their tasks.
 """
 
 from __future__ import annotations
@@ -15,10 +15,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
+from pyspark import StorageLevel, TaskContext
 from pyspark.mllib.linalg import Vectors as OldVectors
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame
@@ -28,58 +26,61 @@ from tessera.functions.vectors import array_sql
 from tessera.session import ship_package
 
 
-def column_means(df: DataFrame, col: str) -> np.ndarray:
-    row = df.select(Summarizer.mean(array_to_vector(F.col(col))).alias("m")).first()
-    return np.asarray(row["m"].toArray(), dtype=np.float64)
-
-
 def centre(df: DataFrame, col: str, means: np.ndarray, out: str | None = None) -> DataFrame:
     """Subtract the column means from every row of an array column."""
     return df.withColumn(out or col, F.expr(
         f"zip_with({col}, {array_sql(means.tolist())}, (x, m) -> x - m)"))
 
 
-# Rows folded into one partial Gram matrix.  Each partial is d x d (50 MB at
-# d = 2,500), so few large partials beat many small ones.
-ROWS_PER_PARTIAL = 100_000
-CHUNK = 512
+#: Rows that a task takes before it reduces them, and factors that one task reduces together.
+ROWS_AT_ONCE, FAN_IN = 2048, 8
 
 
-def _partial_gram(rows):
-    acc, chunk = None, []
+def _reduced(stacked: list[np.ndarray]) -> np.ndarray:
+    return np.linalg.qr(np.vstack(stacked), mode="r")
 
-    def fold(acc, chunk):
-        block = np.asarray(chunk, dtype=np.float64)
-        g = block.T @ block
-        return g if acc is None else acc + g
 
-    for row in rows:
-        chunk.append(row[0])
-        if len(chunk) == CHUNK:
-            acc, chunk = fold(acc, chunk), []
-    if chunk:
-        acc = fold(acc, chunk)
-    if acc is not None:
-        yield acc
+def _factor_row(factor: np.ndarray) -> dict:
+    return {"width": pa.array([factor.shape[1]], pa.int32()), "factor": pa.array([factor.tobytes()], pa.binary())}
 
 
-def gram_matrix(df: DataFrame, col: str) -> np.ndarray:
-    """X'X of the array rows as a d x d array.
+def _factor_rows(widths, factors) -> list[np.ndarray]:
+    return [np.frombuffer(f.as_py()).reshape(-1, w.as_py()) for w, f in zip(widths, factors)]
+
+
+def centred_factor(df: DataFrame, col: str) -> tuple[np.ndarray, np.ndarray]:
+    """Column means of the array rows, and the triangular factor of the centred matrix."""
+
+    def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                x = part.column("x").flatten().to_numpy(zero_copy_only=False).reshape(part.num_rows, -1)
+                waiting.append(np.column_stack([np.ones(len(x)), x]))
+                rows += len(x)
+                if rows >= ROWS_AT_ONCE:
+                    waiting, rows = [_reduced(waiting)], 0
+        if waiting:
+            yield pa.RecordBatch.from_pydict(
+                {"part": pa.array([TaskContext.get().partitionId()], pa.int32()), **_factor_row(_reduced(waiting))})
+
+    def reduce_factors(group: pa.Table) -> pa.Table:
+        return pa.table({"part": pa.array([group["part"][0].as_py() // FAN_IN], pa.int32()),
+                         **_factor_row(_reduced(_factor_rows(group["width"], group["factor"])))})
 
-    Each task folds its rows into a partial X'X with NumPy (BLAS on row
-    chunks); partials are summed with a tree reduction on the executors, so
-    the driver receives one d x d matrix.  Input is coalesced to about one
-    task per ``ROWS_PER_PARTIAL`` rows to keep the number of partials small.
-    """
-    n = df.count()
-    if n == 0:
-        raise ValueError("empty matrix")
-    src = df.select(col)
-    tasks = max(1, -(-n // ROWS_PER_PARTIAL))
-    if tasks < src.rdd.getNumPartitions():
-        src = src.coalesce(tasks)
     ship_package(df.sparkSession)
-    return src.rdd.mapPartitions(_partial_gram).treeReduce(np.add, depth=2)
+    schema = "part int, width int, factor binary"
+    source = df.select(F.col(col).alias("x"))
+    factors, left = source.mapInArrow(reduce_rows, schema), source.rdd.getNumPartitions()
+    while left > 1:
+        factors = factors.groupBy(F.floor(F.col("part") / FAN_IN)).applyInArrow(reduce_factors, schema)
+        left = -(-left // FAN_IN)
+    found = factors.first()
+    if found is None:
+        raise ValueError("empty matrix")
+    factor = np.frombuffer(found["factor"]).reshape(-1, found["width"])
+    return factor[0, 1:] / factor[0, 0], factor[1:, 1:]
 
 
 def fix_signs(vectors: np.ndarray) -> np.ndarray:
@@ -90,49 +91,47 @@ def fix_signs(vectors: np.ndarray) -> np.ndarray:
     return vectors * signs
 
 
-def eigen_decomposition(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Eigenvalues (descending, negatives clipped to 0) and unit eigenvectors of a Gram matrix."""
-    values, vectors = np.linalg.eigh(gram)
-    order = np.argsort(values)[::-1]
-    return np.clip(values[order], 0.0, None), vectors[:, order]
+def singular_values(factor: np.ndarray, least: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Singular values (descending) and unit right singular vectors, one per column, of a factor.
 
-
-def numerical_rank(eigenvalues: np.ndarray, width: int) -> int:
-    """Rank of X from the eigenvalues of X'X, with the usual relative tolerance."""
-    if eigenvalues.size == 0 or eigenvalues[0] <= 0:
-        return 0
-    tol = eigenvalues[0] * width * np.finfo(np.float64).eps
-    return int(np.sum(eigenvalues > tol))
+    There are as many as the factor has rows, but at least ``least``, with zero values beyond the rank.
+    """
+    width = factor.shape[1]
+    missing = max(0, min(least, width) - len(factor))
+    _, values, vectors = np.linalg.svd(np.vstack([factor, np.zeros((missing, width))]), full_matrices=False)
+    return values, vectors.T
 
 
-def principal_components(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Top-k eigenvalues and sign-fixed unit eigenvectors (d x k)."""
-    values, vectors = eigen_decomposition(gram)
-    return values[:k], fix_signs(vectors[:, :k])
+def numerical_rank(values: np.ndarray, width: int) -> int:
+    """Rank from the singular values, with a tolerance relative to the largest."""
+    if values.size == 0 or values[0] <= 0:
+        return 0
+    return int(np.sum(values > values[0] * np.sqrt(width * np.finfo(np.float64).eps)))
 
 
 def project(df: DataFrame, col: str, basis: np.ndarray, out: str = "scores",
-            keep: tuple[str, ...] = ("path",), scale: np.ndarray | None = None) -> DataFrame:
-    """Row scores ``x . basis[:, j]`` (divided by ``scale[j]`` if given), per Arrow batch."""
+            keep: tuple[str, ...] = ("path",), scale: np.ndarray | None = None,
+            means: np.ndarray | None = None) -> DataFrame:
+    """Row scores ``(x - means) . basis[:, j]`` (divided by ``scale[j]`` if given), per Arrow batch."""
     basis = np.asarray(basis, dtype=np.float64)
     divisor = None if scale is None else np.asarray(scale, dtype=np.float64)
     keep = list(keep)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[col]])
-            scores = x @ basis
+    shift = 0.0 if means is None else means @ basis
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column(col).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, len(basis))
+            scores = x @ basis - shift
             if divisor is not None:
                 scores = scores / divisor
-            result = pdf[keep].copy()
-            result[out] = list(scores)
-            yield result
+            ends = np.arange(batch.num_rows + 1, dtype=np.int32) * basis.shape[1]
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(scores.ravel()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), lists], [*keep, out])
 
     ship_package(df.sparkSession)
     schema = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keep)
-    return df.select(*keep, col).mapInPandas(run, f"{schema}, {out} array<double>")
+    return df.select(*keep, col).mapInArrow(run, f"{schema}, {out} array<double>")
 
 
 def spark_svd(df: DataFrame, col: str, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -15,9 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.decompose import (centre, column_means, eigen_decomposition, fix_signs,
-                                         gram_matrix, numerical_rank, principal_components,
-                                         project, spark_svd)
+from tessera.operators.decompose import (centre, centred_factor, fix_signs, numerical_rank, project,
+                                         singular_values, spark_svd)
 from tessera.operators.matching import DISTANCE, best_matches
 from tessera.plans.common import parent_folder, small_frame
 from tessera.session import new_run_dir
@@ -77,18 +76,26 @@ def face_matrix_shape(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 @dataclass
-class CentredFaces:
-    rows: DataFrame        # path, x (centred pixels)
-    gram: np.ndarray
+class FaceMatrix:
+    """The decoded pixels and what is known of the centred matrix."""
+
+    pixels: DataFrame
+    means: np.ndarray
+    values: np.ndarray     # singular values, descending
+    vectors: np.ndarray    # right singular vectors, one per column
     run_dir: str
 
+    def components(self, k: int) -> np.ndarray:
+        return fix_signs(self.vectors[:, :k])
+
+    def scores(self, basis: np.ndarray, out: str, scale: np.ndarray | None = None) -> DataFrame:
+        return project(self.pixels, "pixels", basis, out, scale=scale, means=self.means)
+
 
-def centred_faces(spark: SparkSession, base_dir: str, job: str) -> CentredFaces:
+def face_matrix(spark: SparkSession, base_dir: str, job: str) -> FaceMatrix:
     tables = decode_faces(spark, base_dir, job)
-    means = column_means(tables.pixels, "pixels")
-    rows = write_table(centre(tables.pixels, "pixels", means, out="x").select("path", "x"),
-                       f"{tables.run_dir}/centred")
-    return CentredFaces(rows, gram_matrix(rows, "x"), tables.run_dir)
+    means, factor = centred_factor(tables.pixels, "pixels")
+    return FaceMatrix(tables.pixels, means, *singular_values(factor, least=K), tables.run_dir)
 
 
 def _components_frame(spark: SparkSession, comps: np.ndarray) -> DataFrame:
@@ -106,24 +113,24 @@ def write_matrix_lines(spark: SparkSession, matrix: np.ndarray, path: str) -> No
 
 def face_principal_components(spark: SparkSession, base_dir: str, k: int = K) -> DataFrame:
     """Top-k components of the centred pixel matrix in long form; loadings written one line per pixel."""
-    faces = centred_faces(spark, base_dir, "face_pca")
-    _, comps = principal_components(faces.gram, k)
+    faces = face_matrix(spark, base_dir, "face_pca")
+    comps = faces.components(k)
     write_matrix_lines(spark, comps, f"{faces.run_dir}/loadings_csv")
     return _components_frame(spark, comps)
 
 
 def face_projection(spark: SparkSession, base_dir: str, k: int = K) -> DataFrame:
     """Scores of every centred image on the top-k components."""
-    faces = centred_faces(spark, base_dir, "face_projection")
-    _, comps = principal_components(faces.gram, k)
-    return project(faces.rows, "x", comps, out="scores")
+    faces = face_matrix(spark, base_dir, "face_projection")
+    comps = faces.components(k)
+    return faces.scores(comps, "scores")
 
 
 def face_nearest_match(spark: SparkSession, base_dir: str, k: int = K) -> DataFrame:
     """For every decodable image, the other image with the nearest component scores (ties by path)."""
-    faces = centred_faces(spark, base_dir, "face_match")
-    _, comps = principal_components(faces.gram, k)
-    scores = write_table(project(faces.rows, "x", comps, out="vec").withColumnRenamed("path", "id"),
+    faces = face_matrix(spark, base_dir, "face_match")
+    comps = faces.components(k)
+    scores = write_table(faces.scores(comps, "vec").withColumnRenamed("path", "id"),
                          f"{faces.run_dir}/scores")
     found = best_matches(scores.withColumn("skip", F.array("id")), scores, 1, DISTANCE)
     return scores.select("id").join(found, "id", "left").select(
@@ -133,22 +140,18 @@ def face_nearest_match(spark: SparkSession, base_dir: str, k: int = K) -> DataFr
 
 def face_svd(spark: SparkSession, base_dir: str, k: int = K) -> DataFrame:
     """U of the rank-k SVD of the centred matrix; s and V are written alongside."""
-    faces = centred_faces(spark, base_dir, "face_svd")
-    values, vectors = eigen_decomposition(faces.gram)
-    rank = min(k, numerical_rank(values, WIDTH))
-    s = np.sqrt(values[:rank])
-    v = fix_signs(vectors[:, :rank])
+    faces = face_matrix(spark, base_dir, "face_svd")
+    rank = min(k, numerical_rank(faces.values, WIDTH))
+    s, v = faces.values[:rank], faces.components(rank)
     write_matrix_lines(spark, s.reshape(1, -1), f"{faces.run_dir}/singular_values_csv")
     write_matrix_lines(spark, v, f"{faces.run_dir}/v_csv")
-    return project(faces.rows, "x", v, out="u", scale=s)
+    return faces.scores(v, "u", scale=s)
 
 
 def face_singular_spectrum(spark: SparkSession, base_dir: str, k: int = 300) -> DataFrame:
     """The k largest singular values (at most the rank), also written as one delimited line."""
-    faces = centred_faces(spark, base_dir, "face_spectrum")
-    values, _ = eigen_decomposition(faces.gram)
-    rank = min(k, numerical_rank(values, WIDTH))
-    s = np.sqrt(values[:rank])
+    faces = face_matrix(spark, base_dir, "face_spectrum")
+    s = faces.values[:min(k, numerical_rank(faces.values, WIDTH))]
     write_matrix_lines(spark, s.reshape(1, -1), f"{faces.run_dir}/spectrum_csv")
     return small_frame(spark, [(i + 1, float(v)) for i, v in enumerate(s)], "i int, value double")
 
@@ -157,18 +160,18 @@ def face_pca_svd_agreement(spark: SparkSession, base_dir: str, k: int = K,
                            tolerance: float = 1e-6) -> DataFrame:
     """Images whose SVD scores U*s match their PCA projection, one sign per component.
 
-    PCA comes from the eigenvectors of the Gram matrix; the SVD independently
+    PCA comes from the triangular factor of the matrix; the SVD independently
     from ``RowMatrix.computeSVD``.  Each SVD component's sign is aligned with
     its PCA component before rows are compared within ``tolerance``.
     """
-    faces = centred_faces(spark, base_dir, "face_agreement")
-    _, comps = principal_components(faces.gram, k)
-    s, v = spark_svd(faces.rows, "x", k)
+    faces = face_matrix(spark, base_dir, "face_agreement")
+    comps = faces.components(k)
+    s, v = spark_svd(centre(faces.pixels, "pixels", faces.means), "pixels", k)
     width = min(comps.shape[1], v.shape[1])
     signs = np.sign(np.sum(comps[:, :width] * v[:, :width], axis=0))
     signs[signs == 0] = 1.0
     both = np.hstack([comps[:, :width], v[:, :width] * signs])
-    scored = project(faces.rows, "x", both, out="scores")
+    scored = faces.scores(both, "scores")
     close = F.forall(F.sequence(F.lit(0), F.lit(width - 1)),
                      lambda j: F.abs(F.element_at("scores", j + 1) -
                                      F.element_at("scores", j + 1 + width)) <= tolerance)

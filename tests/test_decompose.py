@@ -1,39 +1,40 @@
-"""PCA and SVD from the Gram matrix against NumPy's SVD."""
+"""PCA and SVD from the triangular factor against NumPy's SVD."""
 
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from tessera.operators.decompose import (centre, column_means, eigen_decomposition, fix_signs,
-                                         gram_matrix, numerical_rank, principal_components, project,
-                                         spark_svd)
+from tessera.operators.decompose import (centre, centred_factor, fix_signs, numerical_rank, project,
+                                         singular_values, spark_svd)
 
 
-def test_components_and_scores_match_numpy(spark):
+@pytest.mark.parametrize("rows, parts", [(40, 1), (40, 20), (4, 3), (5000, 2)])
+def test_components_and_scores_match_numpy(spark, rows, parts):
     rng = np.random.default_rng(5)
-    x = rng.normal(size=(40, 6)) @ np.diag([5, 4, 3, 2, 1, 0.5])
-    df = spark.createDataFrame([(f"r{i}", x[i].tolist()) for i in range(40)],
-                               "path string, pixels array<double>")
-    means = column_means(df, "pixels")
-    np.testing.assert_allclose(means, x.mean(axis=0), atol=1e-12)
-    rows = centre(df, "pixels", means, out="x")
-    gram = gram_matrix(rows, "x")
+    x = rng.normal(size=(rows, 6)) @ np.diag([5, 4, 3, 2, 1, 0.5]) + 100
+    df = spark.createDataFrame([(f"r{i}", x[i].tolist()) for i in range(rows)],
+                               "path string, pixels array<double>").repartition(parts)
+    means, factor = centred_factor(df, "pixels")
+    np.testing.assert_allclose(means, x.mean(axis=0))
     xc = x - x.mean(axis=0)
-    np.testing.assert_allclose(gram, xc.T @ xc, rtol=1e-10)
-    _, comps = principal_components(gram, 3)
+    np.testing.assert_allclose(factor.T @ factor, xc.T @ xc, atol=1e-7)
+    values, vectors = singular_values(factor)
     _, s, vt = np.linalg.svd(xc, full_matrices=False)
-    np.testing.assert_allclose(comps, fix_signs(vt[:3].T), atol=1e-9)
-    values, _ = eigen_decomposition(gram)
-    np.testing.assert_allclose(np.sqrt(values), s, rtol=1e-9)
-    scores = {r.path: r.scores for r in project(rows, "x", comps).collect()}
-    np.testing.assert_allclose(np.array([scores[f"r{i}"] for i in range(40)]), xc @ comps, atol=1e-9)
-    s_spark, v_spark = spark_svd(rows, "x", 3)
-    np.testing.assert_allclose(s_spark, s[:3], rtol=1e-8)
-    np.testing.assert_allclose(np.abs(v_spark), np.abs(comps), atol=1e-7)
+    np.testing.assert_allclose(values[:len(s)], s, atol=1e-9)
+    k = min(3, rows - 1)
+    comps = fix_signs(vectors[:, :k])
+    np.testing.assert_allclose(comps, fix_signs(vt[:k].T), atol=1e-8)
+    scores = {r.path: r.scores for r in project(df, "pixels", comps, means=means).collect()}
+    np.testing.assert_allclose(np.array([scores[f"r{i}"] for i in range(rows)]), xc @ comps, atol=1e-8)
+    if parts == 1:
+        s_spark, v_spark = spark_svd(centre(df, "pixels", means), "pixels", 3)
+        np.testing.assert_allclose(s_spark, s[:3], rtol=1e-8)
+        np.testing.assert_allclose(np.abs(v_spark), np.abs(comps), atol=1e-7)
 
 
 def test_rank_and_sign_convention():
-    assert numerical_rank(np.array([4.0, 1.0, 1e-20]), 3) == 2
+    assert numerical_rank(np.array([2.0, 1.0, 1e-10]), 3) == 2
     v = fix_signs(np.array([[0.1, -0.8], [-0.9, 0.6]]))
     assert v[1, 0] > 0 and v[0, 1] > 0
 
