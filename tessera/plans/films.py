@@ -13,6 +13,7 @@ collapse map-side.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -30,6 +31,7 @@ from tessera.operators.sizing import collect_bounded, restrict_to
 from tessera.operators.stats import vector_summary
 from tessera.plans.common import small_frame
 from tessera.session import new_run_dir
+from tessera.sources.kept import BUCKET, KeptTable
 from tessera.sources.lines import (parse_film_lines, parse_genre_lines, parse_rating_lines,
                                    validate_ratings)
 from tessera.sources.tables import read_table, write_table
@@ -39,16 +41,15 @@ MAX_GENRES = 10_000
 
 # ---------------------------------------------------------------- current ratings
 
-def reduce_to_current(rows: DataFrame) -> DataFrame:
+def reduce_to_current(rows: DataFrame, *more: Column) -> DataFrame:
     """One row per (user_id, item_id): the latest rating, NULL times oldest, ties to the higher rating."""
     latest = F.max(F.struct(F.col("rated_at").isNotNull().alias("has_time"),
                             F.coalesce(F.col("rated_at"), F.timestamp_seconds(F.lit(0)))
                             .alias("t"),
                             F.col("rating").alias("rating"),
                             F.col("rated_at").alias("rated_at"))).alias("m")
-    return (rows.groupBy("user_id", "item_id").agg(latest)
-            .select("user_id", "item_id", F.col("m.rating").alias("rating"),
-                    F.col("m.rated_at").alias("rated_at")))
+    return (rows.groupBy("user_id", "item_id").agg(latest, *more)
+            .withColumns({"rating": F.col("m.rating"), "rated_at": F.col("m.rated_at")}).drop("m"))
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
@@ -59,45 +60,87 @@ def load_current(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_ratings(read_table(spark, base_dir, "ratings"))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+#: Columns of the kept table; ``held`` is the rating that the pair had before its bucket's last load, if any.
+KEPT_RATINGS = "user_id long, item_id long, rating double, rated_at timestamp, held double"
 
+#: Buckets, by user, of the kept table.  A load rewrites those that hold its users.
+RATING_BUCKETS = 16
 
-def upsert_ratings(spark: SparkSession, incoming: DataFrame, table_path: str) -> DataFrame:
-    """Merge validated rating rows into the clean table at ``table_path``; latest wins.
 
-    The table is versioned (``version=N`` partitions): the merge reads the
-    current version, reduces it together with the incoming rows and writes
-    the next version.  Merging the same rows again yields the same table.
+def merge_ratings(table: KeptTable, incoming: DataFrame, buckets: int = RATING_BUCKETS,
+                  note: Callable[[DataFrame], dict] | None = None) -> None:
+    """Merge validated rating rows into a kept table; per user and film, the latest wins.
+
+    Merging the same rows again, or loads in another order, gives the same
+    ratings.  ``buckets`` must stay the same for a table.
+    """
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+    version = table.current()
+    touched = [r[0] for r in incoming.select(bucket).distinct().collect()]
+    old = table.read(version, touched).withColumn("held", F.col("rating"))
+    both = old.unionByName(incoming.select("user_id", "item_id", "rating", "rated_at"), allowMissingColumns=True)
+    merged = reduce_to_current(both, F.max("held").alias("held"))
+    table.replace(merged.withColumn(BUCKET, bucket).repartition(BUCKET), touched, version, note=note)
+
+
+def rating_table(spark: SparkSession, path: str) -> KeptTable:
+    """The kept table of current ratings at ``path``, or a new one there."""
+    return KeptTable(spark, path, KEPT_RATINGS)
+
+
+def ingest_ratings(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Validate raw ratings, quarantine bad rows and merge the rest into the table kept in ``folder``.
+
+    Without ``folder``, a new table is begun.
     """
-    if table_exists(spark, table_path):
-        all_versions = spark.read.parquet(table_path)
-        current_version = all_versions.agg(F.max("version")).first()[0]
-        existing = all_versions.filter(F.col("version") == current_version).drop("version")
-        merged = reduce_to_current(existing.unionByName(incoming))
-        version = current_version + 1
-    else:
-        merged, version = reduce_to_current(incoming), 1
-    (merged.withColumn("version", F.lit(version)).write.mode("append")
-     .partitionBy("version").parquet(table_path))
-    return spark.read.parquet(f"{table_path}/version={version}")
-
-
-def ingest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validate raw ratings, quarantine bad rows and upsert the rest into the clean table."""
-    out = new_run_dir(spark, "ratings")
+    out = folder or new_run_dir(spark, "ratings")
     parsed = validate_ratings(read_table(spark, base_dir, "ratings"))
     # Both outputs derive from one validated scan: keep it for the two writes.
     parsed.flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(parsed.rejected, f"{out}/quarantine")
-        return upsert_ratings(spark, parsed.valid, f"{out}/clean")
+        parsed.rejected.write.mode("append").parquet(f"{out}/quarantine")
+        table = rating_table(spark, f"{out}/clean")
+        merge_ratings(table, parsed.valid)
+        return table.read().drop("held")
     finally:
         parsed.flagged.unpersist()
 
 
+def load_delivery(table: KeptTable, rows: DataFrame, month: str | None, quarantine: str) -> None:
+    """Merge one month's raw ratings and note what that added, changed and rejected."""
+    parsed = validate_ratings(rows)
+    parsed.rejected.write.mode("overwrite").parquet(f"{quarantine}/{month or 'undated'}")
+    counts = parsed.flagged.agg(F.count(F.lit(1)), F.count_if(~F.coalesce("_ok", F.lit(False)))).first()
+    pairs = sum(n["n_new"] for n in table.notes())
+
+    def describe(written: DataFrame) -> dict:
+        new, changed = written.agg(F.count_if(F.col("held").isNull()), F.count_if(F.col("held") != F.col("rating"))).first()
+        return {"month": month, "n_rows": counts[0], "n_rejected": counts[1], "n_new": new, "n_changed": changed,
+                "n_pairs": pairs + new}
+
+    merge_ratings(table, parsed.valid, note=describe)
+
+
+def rating_monthly_loads(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Load the ratings month by month into the table kept in ``folder``; one row per load.
+
+    Months are those of UTC; rows without a time are loaded first.  Months that
+    the table took in before, as after a stop, are not loaded again.
+    """
+    out = folder or new_run_dir(spark, "rating_loads")
+    table = rating_table(spark, f"{out}/clean")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("rated_at") / 86400).cast("int"))
+    raw = read_table(spark, base_dir, "ratings").withColumn("month", F.date_format(F.trunc(day, "month"), "yyyy-MM-dd"))
+    deliveries = write_table(raw, f"{new_run_dir(spark, 'rating_deliveries')}/raw", partition_by=["month"])
+    deliveries = deliveries.withColumn("month", F.col("month").cast("string"))
+    done = {note["month"] for note in table.notes()}
+    months = {r[0] for r in deliveries.select("month").distinct().collect()}
+    for month in sorted(months - done, key=lambda m: m or ""):
+        load_delivery(table, deliveries.filter(F.col("month").eqNullSafe(month)).drop("month"), month, f"{out}/quarantine")
+    log = small_frame(spark, table.notes(), "month string, n_rows long, n_rejected long, n_new long, n_changed long, n_pairs long")
+    return log.withColumn("month", F.to_date("month"))
+
+
 def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per stored rating value, NULL included."""
     return read_table(spark, base_dir, "ratings").groupBy("rating").agg(F.count(F.lit(1)).alias("n"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -67,17 +68,30 @@ class KeptTable:
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(*places) if places else self.spark.createDataFrame([], self.schema)
 
-    def replace(self, rows: DataFrame, buckets: list[int], since: Version, batch: int | None = None) -> Version:
+    def notes(self) -> list[dict]:
+        """What each change noted about itself, oldest first."""
+        folder = f"{self.path}/versions"
+        if not self._names(folder):
+            return []
+        texts = self.spark.read.text(folder, wholetext=True).collect()
+        versions = sorted((json.loads(r[0]) for r in texts if r[0].endswith("}\n")), key=lambda v: v["number"])
+        return [v["note"] for v in versions if v["note"] is not None]
+
+    def replace(self, rows: DataFrame, buckets: list[int], since: Version, batch: int | None = None,
+                note: Callable[[DataFrame], dict] | None = None) -> Version:
         """Put ``rows``, which have a column ``bucket``, in the place of ``buckets``.
 
         ``since`` is the version that ``rows`` were made from.  ``batch`` notes the
         stream batch that the change takes in, so that a repeated batch can be told.
+        ``note`` says, from the written rows, what :meth:`notes` keeps with the change.
         """
         folder = uuid.uuid4().hex
         rows.write.partitionBy(BUCKET).parquet(f"{self.path}/data/{folder}")
         written = [int(n.split("=")[1]) for n in self._names(f"{self.path}/data/{folder}") if n.startswith(BUCKET)]
         held = {b: p for b, p in since.buckets.items() if b not in buckets} | dict.fromkeys(written, folder)
         new = Version(since.number + 1, held, since.batch if batch is None else batch)
+        noted = note(self.read(Version(0, dict.fromkeys(written, folder)))) if note else None
+        text = json.dumps({"number": new.number, "buckets": held, "batch": new.batch, "note": noted}) + "\n"
         fs, place = self._at(f"{self.path}/versions/{new.number}")
         try:
             out = fs.create(place, False)
@@ -85,7 +99,7 @@ class KeptTable:
             if fs.exists(place):
                 raise ConcurrentChange(f"version {new.number} of {self.path} exists already") from error
             raise
-        out.write(bytearray(json.dumps({"buckets": held, "batch": new.batch}).encode() + b"\n"))
+        out.write(bytearray(text.encode()))
         out.close()
         self._made.append((new.number, folder))
         self._drop_old(new)
