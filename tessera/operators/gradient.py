@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import array_sql, dot_const, dot_const_sql, double_sql
@@ -73,6 +73,26 @@ class Inputs:
         return " + ".join(parts)
 
 
+def save_linear(spark: SparkSession, weights: Sequence[float], inputs: Inputs, folder: str,
+                levels: DataFrame | None = None) -> None:
+    """Write a model: one row per column with its moments and weight, and the index of its category."""
+    means, deviations = inputs.means or [None] * inputs.width, inputs.deviations or [None] * inputs.width
+    rows = [(j, j < inputs.levels, *column) for j, column in enumerate(zip(means, deviations, weights))]
+    columns = spark.createDataFrame(rows, "position int, category boolean, mean double, deviation double, weight double")
+    columns.coalesce(1).write.parquet(f"{folder}/columns")
+    if levels is not None:
+        levels.write.parquet(f"{folder}/levels")
+
+
+def load_linear(spark: SparkSession, folder: str) -> tuple[list[float], Inputs]:
+    """Weights and inputs of a model that :func:`save_linear` wrote."""
+    rows = spark.read.parquet(f"{folder}/columns").orderBy("position").collect()
+    levels = sum(r.category for r in rows)
+    scaled = bool(rows) and rows[0].mean is not None
+    moments = (tuple(r.mean for r in rows), tuple(r.deviation for r in rows)) if scaled else (None, None)
+    return [r.weight for r in rows], Inputs(len(rows) - levels, levels, *moments)
+
+
 def with_levels(examples: DataFrame, col: str) -> tuple[DataFrame, DataFrame]:
     """Add ``level``, the index of ``col`` in code-point order; also return the index table."""
     index = category_index(examples, col)

@@ -96,21 +96,39 @@ def parse_page_lines(lines: DataFrame) -> Parsed:
     fields = F.col("_f")
     label_txt = F.try_element_at(fields, F.lit(PAGE_FIELDS))
     ok = (F.size(fields) == PAGE_FIELDS) & label_txt.isin("0", "1")
-    feats = F.transform(
-        F.slice(fields, 5, PAGE_FEATURES),
-        lambda x: F.coalesce(
-            F.when(F.trim(x).rlike(DECIMAL), F.trim(x).try_cast("double")), F.lit(0.0)),
-    )
     reason = F.when(F.size(fields) != PAGE_FIELDS, F.lit("field count")) \
         .otherwise(F.lit("label not 0 or 1"))
     return _split_by(
         df, ok,
         [F.col("line_no"), F.try_element_at(fields, F.lit(4)).alias("category"),
-         feats.alias("features"), label_txt.cast("double").alias("label")],
+         _page_numbers(F.slice(fields, 5, PAGE_FEATURES)).alias("features"), label_txt.cast("double").alias("label")],
         [F.col("line_no"), F.col("line"), reason.alias("reason")],
     )
 
 
+def _page_numbers(texts: Column) -> Column:
+    return F.transform(texts, lambda x: F.coalesce(
+        F.when(F.trim(x).rlike(DECIMAL), F.trim(x).try_cast("double")), F.lit(0.0)))
+
+
+def parse_new_page_lines(lines: DataFrame) -> Parsed:
+    """Lines of pages without a label: a page number and a tab come first, then fields 0 to 25 of a page line.
+
+    Valid rows give ``line_no`` (that number), ``category`` and ``features``, cleaned as in :func:`parse_page_lines`.
+    """
+    df = lines.withColumn("_f", _split(F.translate(F.col("line"), '"', ""), "\t"))
+    fields, number = F.col("_f"), F.try_element_at("_f", F.lit(1))
+    line_no = F.when(number.rlike(DIGITS), number.try_cast("bigint"))
+    ok = (F.size(fields) == PAGE_FIELDS) & line_no.isNotNull()
+    reason = F.when(F.size(fields) != PAGE_FIELDS, F.lit("field count")).otherwise(F.lit("bad page number"))
+    return _split_by(
+        df, ok,
+        [line_no.alias("line_no"), F.try_element_at(fields, F.lit(5)).alias("category"),
+         _page_numbers(F.slice(fields, 6, PAGE_FEATURES)).alias("features")],
+        [F.col("line"), reason.alias("reason")],
+    )
+
+
 # ---------------------------------------------------------------- connections
 
 CONN_FIELDS = 42
