@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.rows import ROW, with_row_ids
 from tessera.llm.textscan import (RangeHasher, blocks, find_words, lower_ascii, word_bytes,
                                   word_run_hashes)
 from tessera.session import ship_package
@@ -212,15 +213,15 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "tex
 
     A document loses the passages found in it; one of whose words more than
     ``max_share`` belong to such passages is left out as a whole.  All columns
-    are kept, and documents without a finding come back unchanged.
+    are kept, and documents without a finding come back unchanged.  Repeated and
+    missing keys do no harm.  ``docs`` is read twice, see ``rows.with_row_ids``.
     """
-    found = (find_contamination(docs, benchmark, text, key).filter("n_hit > 0")
-             .select(F.col(key).alias("_key"), F.col("clean_text").alias("_clean"),
+    rows = with_row_ids(docs, key)
+    found = (find_contamination(rows, benchmark, text, ROW).filter("n_hit > 0")
+             .select(ROW, F.col("clean_text").alias("_clean"),
                      (F.col("n_hit") > max_share * F.col("n_words")).alias("_drop")))
-    return (docs.join(found, F.col(key) == F.col("_key"), "left")
-            .filter(~F.coalesce("_drop", F.lit(False)))
-            .select(*[F.coalesce("_clean", text).alias(text) if c == text else docs[c]
-                      for c in docs.columns]))
+    return (rows.join(found, ROW, "left").filter(~F.coalesce("_drop", F.lit(False)))
+            .withColumn(text, F.coalesce("_clean", text)).select(docs.columns))
 
 
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.rows import ROW, with_row_ids, without_rows
 from tessera.session import new_run_dir
 from tessera.sources.tables import read_table, write_table
 
@@ -68,9 +69,13 @@ def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
 
 
 def drop_exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` without the dropped members of each group of equal texts."""
-    dropped = exact_duplicates(docs, text, key).filter("not kept").select(key)
-    return docs.join(dropped, key, "left_anti")
+    """One row of ``docs`` for each text: that with the largest key.
+
+    Rows without a key give way to others.  Repeated keys do no harm, and of rows
+    that are wholly equal one stays.  ``docs`` is read twice, see ``rows.with_row_ids``.
+    """
+    rows = with_row_ids(docs, key)
+    return without_rows(rows, exact_duplicates(rows, text, ROW).filter("not kept"))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
+from tessera.llm.rows import ROW, with_row_ids, without_rows
 from tessera.llm.textscan import (BASE, MIX, WHITE_SPACE, RangeHasher, blocks, find_words, lower_ascii, mixed,
                                   word_bytes, word_run_hashes)
 from tessera.session import new_run_dir, ship_package
@@ -273,9 +274,13 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", word
 
 def keep_one_of_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5,
                         percent: int = 80) -> DataFrame:
-    """``docs`` with one row, that with the smallest key, of each group of similar texts."""
-    dropped = similar_texts(docs, text, key, words, percent).filter(F.col("component") != F.col(key)).select(key)
-    return docs.join(dropped, key, "left_anti")
+    """``docs`` with one row, that with the smallest key, of each group of similar texts.
+
+    A missing key counts as the smallest; repeated keys do no harm.  ``docs`` is read
+    several times, see ``rows.with_row_ids``.
+    """
+    rows = with_row_ids(docs, key)
+    return without_rows(rows, similar_texts(rows, text, ROW, words, percent).filter(F.col("component") != F.col(ROW)))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

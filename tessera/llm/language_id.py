@@ -11,15 +11,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.rows import ROW, with_row_ids, without_rows
 from tessera.llm.textscan import BLOCK_BYTES, blocks, mixed
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
 #: Characters per n-gram; an n-gram packs into 64 bits, 16 for each character.
 ORDER = 4
-#: Labelled texts per language that the models are fitted on, and the size of each in bytes.
+#: Labelled texts per language that the models are fitted on, the characters of each that count there,
+#: and the size in bytes below which others are preferred.
 SAMPLE_DOCS = 600
-SAMPLE_BYTES = (100, 20_000)
+SAMPLE_CHARS, SHORT_BYTES = 20_000, 100
 #: Bits per character by which a text may exceed the worst calibration text of its language.
 SLACK_BITS = 2.0
 #: The label of texts without letters.
@@ -174,23 +176,27 @@ def learn_languages(labelled: DataFrame, text: str = "text", label: str = "lang"
                     sample_docs: int = SAMPLE_DOCS) -> CharacterModels:
     """Fit a model per language on a bounded sample of labelled texts.
 
-    The sample takes, for each language, the ``sample_docs`` texts of
-    ``SAMPLE_BYTES`` whose keys have the smallest hashes.  Rows without text or
-    label are passed over.  A fifth of the sample is held back to find how many
-    bits per character a text of each language takes at most; texts well beyond
-    that are rejected.
+    The sample takes, for each language, the ``sample_docs`` texts whose keys have
+    the smallest hashes, short ones only where there are too few others; of a very
+    long text it takes ``SAMPLE_CHARS``.  Rows without letters or label are passed
+    over.  A fifth of the sample is held back to find how many bits per character a
+    text of each language takes at most; texts well beyond that are rejected.
     """
     spark = labelled.sparkSession
-    rank = Window.partitionBy("label").orderBy("hash", "body")
-    sized = (labelled.select(F.col(label).alias("label"), F.col(text).alias("body"),
-                             F.xxhash64(F.col(key)).alias("hash"))
-             .filter(F.col("label").isNotNull()
-                     & F.octet_length("body").between(*SAMPLE_BYTES) & F.col("body").rlike(r"\p{L}")))
-    chosen = (sized.select("label", "hash", F.xxhash64("body").alias("body"))
-              .withColumn("rank", F.row_number().over(rank)).filter(F.col("rank") <= sample_docs)
-              .select("label", F.col("hash").alias("_hash"), "rank"))
-    sample = (sized.join(F.broadcast(chosen.select("_hash", "rank")), F.col("hash") == F.col("_hash"))
-              .select("label", "body", "rank").orderBy("label", "rank").collect())
+    rows = (labelled.filter(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
+            .select(F.col(label).alias("label"), F.xxhash64(F.col(key), F.col(text)).alias("hash"),
+                    (F.octet_length(text) < SHORT_BYTES).alias("short"), F.col(text).alias("body")))
+    sizes = rows.groupBy("label", "short").agg(F.count(F.lit(1)).alias("n"))
+    # So small a share of a large language has enough rows that few need to be ranked.
+    share = F.least(F.lit(1.0), 4 * sample_docs / F.col("n"))
+    few = (rows.join(F.broadcast(sizes), ["label", "short"])
+           .filter(F.pmod("hash", F.lit(1 << 30)) < share * (1 << 30))
+           .select("label", "short", "hash", F.substring("body", 1, SAMPLE_CHARS).alias("body")))
+    rank = Window.partitionBy("label").orderBy("short", "hash")
+    chosen = (few.select("label", "short", "hash").withColumn("rank", F.row_number().over(rank))
+              .filter(F.col("rank") <= sample_docs).select(F.col("hash").alias("_hash"), "rank"))
+    sample = (few.join(F.broadcast(chosen), F.col("hash") == F.col("_hash"))
+              .select("label", "body", "rank").dropDuplicates(["label", "rank"]).orderBy("label", "rank").collect())
     languages = sorted({r.label for r in sample})
     models = CharacterModels(languages)
     if not languages:
@@ -257,9 +263,14 @@ def identify_language(docs: DataFrame, models: CharacterModels, text: str = "tex
 
 def keep_identified(docs: DataFrame, models: CharacterModels, text: str = "text",
                     key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose language is recognised."""
-    rejected = identify_language(docs, models, text, key).filter("not accepted").select(key)
-    return docs.join(rejected, key, "left_anti")
+    """The rows of ``docs`` whose language is recognised; all rows if no language was learned.
+
+    Repeated and missing keys do no harm.  ``docs`` is read twice, see ``rows.with_row_ids``.
+    """
+    if not models.languages:
+        return docs
+    rows = with_row_ids(docs, key)
+    return without_rows(rows, identify_language(rows, models, text, ROW).filter("not accepted"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def test_null_empty_and_same_head(spark):
                    (6, 6, 2, True)}
     left = exact_dedup.drop_exact_duplicates(docs)
     assert left.columns == docs.columns
-    assert sorted(r.doc_id for r in left.collect()) == [2, 4, 5, 6, 6]
+    assert sorted(r.doc_id for r in left.collect()) == [2, 4, 5, 6]
 
 
 def test_empty_table(spark):
