@@ -207,6 +207,17 @@ def parse_artist_aliases(raw: DataFrame) -> Parsed:
     )
 
 
+def parse_play_lines(lines: DataFrame) -> Parsed:
+    """Play lines ('user artist count', single spaces) to ``user_id, artist_id, play_count``."""
+    fields = _split(F.col("line"), " ")
+    numbers = [F.when(F.get(fields, F.lit(i)).rlike(INTEGER), F.get(fields, F.lit(i)).try_cast("bigint")) for i in range(3)]
+    whole = numbers[0].isNotNull() & numbers[1].isNotNull() & numbers[2].isNotNull()
+    reason = F.when(F.size(fields) != 3, F.lit("field count")).otherwise(F.lit("non-numeric field"))
+    return _split_by(lines, (F.size(fields) == 3) & whole,
+                     [n.alias(name) for n, name in zip(numbers, ("user_id", "artist_id", "play_count"))],
+                     [F.col("line_no"), F.col("line"), reason.alias("reason")])
+
+
 # ---------------------------------------------------------------- ratings
 
 def validate_ratings(ratings: DataFrame) -> Parsed:
