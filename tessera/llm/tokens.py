@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from functools import lru_cache
@@ -15,6 +16,8 @@ from tessera.llm.textscan import RangeHasher, word_bytes
 
 #: Distinct pieces of text whose ids a worker remembers.
 CACHE_PIECES = 1_000_000
+#: From so many bytes on, regular patterns of two letters can share a polynomial hash; such pieces get a digest.
+LONG_PIECE = 512
 
 _PLAIN_WORD = re.compile(" ?[A-Za-z]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
@@ -146,7 +149,11 @@ class BatchEncoder:
             self._forget()
         start = self._pieces(data, offsets)
         end = np.append(start[1:], len(data))
-        which, kinds = pd.factorize(RangeHasher(data)(start, end) if len(start) else start)
+        hashes = RangeHasher(data)(start, end) if len(start) else start
+        for i in np.flatnonzero(end - start >= LONG_PIECE) if len(start) else ():
+            digest = hashlib.blake2b(data[start[i]:end[i]], digest_size=8).digest()
+            hashes[i] = int.from_bytes(digest, "little")
+        which, kinds = pd.factorize(hashes)
         example = np.zeros(len(kinds), np.int64)
         example[which[::-1]] = np.arange(len(start))[::-1]
         kinds = kinds.tolist()
@@ -164,7 +171,9 @@ class BatchEncoder:
         ``data`` and ``offsets`` are the texts' bytes as in ``textscan.blocks``.
         ``end_id`` is added after each text, empty ones included.
         """
-        ids, offsets = self.store.take(*self._known_pieces(data, offsets))
+        # Looking pieces up can replace the store.
+        pieces, offsets = self._known_pieces(data, offsets)
+        ids, offsets = self.store.take(pieces, offsets)
         if end_id is not None:
             ids = np.insert(ids, offsets[1:], np.uint32(end_id))
             offsets = offsets + np.arange(len(offsets))

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tessera.llm import token_files
+from tessera.llm import token_files, tokens
 from tessera.llm.textscan import blocks
 from tessera.llm.tokens import BatchEncoder, tokenizer_file
 from tessera.sources.tables import read_table
@@ -34,6 +34,28 @@ def test_pieces_encode_like_whole_texts(encoder, texts):
         assert got == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def _encoded(encoder, texts):
+    for _, data, offsets in blocks([pa.RecordBatch.from_pydict({"text": texts})]):
+        ids, at = encoder.encode(data, offsets)
+        yield from (ids[a:b].tolist() for a, b in zip(at, at[1:]))
+
+
+def test_more_words_than_are_remembered(encoder, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_PIECES", 3)
+    for texts in (["one two three four", "five"], ["six", "one seven"], ["eight"], ["two six"]):
+        assert list(_encoded(encoder, texts)) == [
+            encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_long_regular_words_are_told_apart(encoder):
+    # Made-up words, each the other with a and b swapped, whose polynomial hashes are equal.
+    one, other = "a", "b"
+    for _ in range(11):
+        one, other = one + other, other + one
+    assert list(_encoded(encoder, [one, other])) == [
+        encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in (one, other)]
+
+
 @given(st.integers(1, 32), st.data())
 def test_bit_packing_round_trip(bits, data):
     ids = np.array(data.draw(st.lists(st.integers(0, 2**bits - 1))), np.uint32)
