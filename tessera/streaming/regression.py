@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.vectors import dot
 from tessera.session import new_run_dir
 from tessera.sources.lines import DECIMAL
-from tessera.streaming.landing import Landing, await_all, feed_stream, land, landing_paths
+from tessera.streaming.landing import Landing, await_all, feed_stream, has_parts, land, landing_paths
 from tessera.streaming.online_model import OnlineModel
 
 DIMS = 100
@@ -69,9 +69,7 @@ def land_labeled(spark: SparkSession, feed_dir: str, out_dir: str, glob: str = "
 
 
 def labeled_table(spark: SparkSession, landing: Landing) -> DataFrame:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(landing.path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not has_parts(spark, landing.path):
         return spark.createDataFrame([], LABELED_SCHEMA)
     return landing.read(spark).select(*LABELED_COLUMNS)
 
