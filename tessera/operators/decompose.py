@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
+from pyspark import StorageLevel
 from pyspark.mllib.linalg import Vectors as OldVectors
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame
@@ -32,55 +32,62 @@ def centre(df: DataFrame, col: str, means: np.ndarray, out: str | None = None) -
         f"zip_with({col}, {array_sql(means.tolist())}, (x, m) -> x - m)"))
 
 
-#: Rows that a task takes before it reduces them, and factors that one task reduces together.
+#: Rows that a task takes before it reduces them, and factors whose rows go to one task.
 ROWS_AT_ONCE, FAN_IN = 2048, 8
+#: Rows that leave a task in one batch.
+ROWS_OUT = 256
 
 
 def _reduced(stacked: list[np.ndarray]) -> np.ndarray:
     return np.linalg.qr(np.vstack(stacked), mode="r")
 
 
-def _factor_row(factor: np.ndarray) -> dict:
-    return {"width": pa.array([factor.shape[1]], pa.int32()), "factor": pa.array([factor.tobytes()], pa.binary())}
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _factor_rows(widths, factors) -> list[np.ndarray]:
-    return [np.frombuffer(f.as_py()).reshape(-1, w.as_py()) for w, f in zip(widths, factors)]
+def _array_column(rows: np.ndarray) -> pa.Array:
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))
 
 
-def centred_factor(df: DataFrame, col: str) -> tuple[np.ndarray, np.ndarray]:
-    """Column means of the array rows, and the triangular factor of the centred matrix."""
+def _reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the triangular factor of all rows of a task."""
+    waiting, rows = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            # A copy, so that the batch can go.
+            waiting.append(_matrix(batch.column(0).slice(start, ROWS_AT_ONCE)).copy())
+            rows += len(waiting[-1])
+            if rows >= ROWS_AT_ONCE:
+                waiting, rows = [_reduced(waiting)], 0
+    if waiting:
+        factor = _reduced(waiting)
+        for start in range(0, len(factor), ROWS_OUT):
+            yield pa.RecordBatch.from_arrays([_array_column(factor[start:start + ROWS_OUT])], ["x"])
 
-    def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, rows = [], 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                x = part.column("x").flatten().to_numpy(zero_copy_only=False).reshape(part.num_rows, -1)
-                waiting.append(np.column_stack([np.ones(len(x)), x]))
-                rows += len(x)
-                if rows >= ROWS_AT_ONCE:
-                    waiting, rows = [_reduced(waiting)], 0
-        if waiting:
-            yield pa.RecordBatch.from_pydict(
-                {"part": pa.array([TaskContext.get().partitionId()], pa.int32()), **_factor_row(_reduced(waiting))})
-
-    def reduce_factors(group: pa.Table) -> pa.Table:
-        return pa.table({"part": pa.array([group["part"][0].as_py() // FAN_IN], pa.int32()),
-                         **_factor_row(_reduced(_factor_rows(group["width"], group["factor"])))})
 
+def centred_factor(df: DataFrame, col: str) -> tuple[np.ndarray, np.ndarray]:
+    """Column means of the array rows, and the triangular factor of the centred matrix.
+
+    A factor is itself a small matrix with the same products, so its rows travel and
+    are reduced like those of the data; a task never holds more than one factor and
+    the rows that it takes next.
+    """
     ship_package(df.sparkSession)
-    schema = "part int, width int, factor binary"
-    source = df.select(F.col(col).alias("x"))
-    factors, left = source.mapInArrow(reduce_rows, schema), source.rdd.getNumPartitions()
+    source = df.select(F.concat(F.array(F.lit(1.0)), F.col(col)).alias("x"))
+    factors, left = source.mapInArrow(_reduce_rows, "x array<double>"), source.rdd.getNumPartitions()
     while left > 1:
-        factors = factors.groupBy(F.floor(F.col("part") / FAN_IN)).applyInArrow(reduce_factors, schema)
         left = -(-left // FAN_IN)
-    found = factors.first()
-    if found is None:
+        factors = factors.repartition(left).mapInArrow(_reduce_rows, "x array<double>")
+    found = factors.toArrow()
+    if not found.num_rows:
         raise ValueError("empty matrix")
-    factor = np.frombuffer(found["factor"]).reshape(-1, found["width"])
-    return factor[0, 1:] / factor[0, 0], factor[1:, 1:]
+    factor = _reduced([_matrix(found["x"].combine_chunks())])
+    centred = factor[1:, 1:]
+    # The first column holds the root of the number of rows; as many rows, up to the width, are returned.
+    missing = min(round(factor[0, 0] ** 2), centred.shape[1]) - len(centred)
+    return factor[0, 1:] / factor[0, 0], np.vstack([centred, np.zeros((max(0, missing), centred.shape[1]))])
 
 
 def fix_signs(vectors: np.ndarray) -> np.ndarray:
@@ -125,9 +132,7 @@ def project(df: DataFrame, col: str, basis: np.ndarray, out: str = "scores",
             scores = x @ basis - shift
             if divisor is not None:
                 scores = scores / divisor
-            ends = np.arange(batch.num_rows + 1, dtype=np.int32) * basis.shape[1]
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(scores.ravel()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), lists], [*keep, out])
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), _array_column(scores)], [*keep, out])
 
     ship_package(df.sparkSession)
     schema = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keep)

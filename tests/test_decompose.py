@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tessera.operators import decompose
 from tessera.operators.decompose import (centre, centred_factor, fix_signs, numerical_rank, project,
                                          singular_values, spark_svd)
 
@@ -33,6 +35,16 @@ def test_components_and_scores_match_numpy(spark, rows, parts):
         np.testing.assert_allclose(np.abs(v_spark), np.abs(comps), atol=1e-7)
 
 
+def test_factor_leaves_a_task_in_small_batches():
+    rows = np.random.default_rng(3).normal(size=(900, 700))
+    batches = [pa.RecordBatch.from_arrays([pa.array(list(rows[i:i + 300]))], ["x"]) for i in range(0, 900, 300)]
+    out = list(decompose._reduce_rows(iter(batches)))
+    assert max(b.num_rows for b in out) <= 256
+    factor = np.vstack([b.column("x").flatten().to_numpy().reshape(-1, 700) for b in out])
+    assert factor.shape == (700, 700)
+    np.testing.assert_allclose(factor.T @ factor, rows.T @ rows, atol=1e-9)
+
+
 def test_rank_and_sign_convention():
     assert numerical_rank(np.array([2.0, 1.0, 1e-10]), 3) == 2
     v = fix_signs(np.array([[0.1, -0.8], [-0.9, 0.6]]))

@@ -6,8 +6,10 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from tessera.sources import images
 from tessera.sources.images import ImageError, decode_images, decode_png, grey_vector
 
 
@@ -93,3 +95,11 @@ def test_truncated_file_is_rejected(spark):
     rows = {r.path: r for r in decode_images(df, 50, 50).collect()}
     assert rows["faces/a/a_1.png"].error is None and len(rows["faces/a/a_1.png"].pixels) == 2500
     assert rows["faces/a/a_2.png"].pixels is None and rows["faces/a/a_2.png"].error
+
+
+def test_pixels_leave_a_task_in_small_batches():
+    # Made-up files that are no images: one row each all the same.
+    files = pd.DataFrame({"path": [f"p/{i}.png" for i in range(600)], "content": [b"no image"] * 600})
+    out = list(images._decode_batches(50, 50)(iter([files])))
+    assert [len(part) for part in out] == [256, 256, 88]
+    assert pd.concat(out)["path"].tolist() == files["path"].tolist()
