@@ -17,8 +17,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.mllib.linalg import Vectors as OldVectors
+from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,9 +144,9 @@ def spark_svd(df: DataFrame, col: str, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Singular values and sign-fixed right singular vectors from ``RowMatrix.computeSVD``.
 
     The solver makes many passes over the rows, so the converted rows are
-    persisted for its duration.
+    persisted for its duration.  They never pass through Python.
     """
-    rows = df.select(col).rdd.map(lambda r: OldVectors.dense(r[0]))
+    rows = MLUtils.convertVectorColumnsFromML(df.select(array_to_vector(col).alias("row")), "row")
     rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         svd = RowMatrix(rows).computeSVD(k, computeU=False)
