@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import lm_scoring
@@ -145,3 +146,9 @@ def test_mixer_learns_from_training_texts(spark, small_dir):
     docs = read_table(spark, small_dir, "documents").selectExpr("text AS _text")
     model = lm_scoring.learn_model(docs)
     assert np.abs(model.weights - 0.35).max() > 0.01 and model.hits.sum() > 1000
+
+
+def test_texts_are_coded_in_small_blocks():
+    texts = pa.RecordBatch.from_pydict({"_text": ["some words " * 20_000] * 6})
+    sizes = [len(data) for _, data, _, _ in lm_scoring._rows([texts])]
+    assert sum(sizes) == 6 * 220_000 and max(sizes) <= 1 << 19
