@@ -45,8 +45,13 @@ def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [values[a:b] for a, b in zip(ends, ends[1:])]
 
 
+def _utc(times: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    """Times as Spark takes them back; they come in the session's time zone."""
+    return times.cast(pa.timestamp("us", "UTC"))
+
+
 def _sums_columns(windows, n, factors, spans) -> dict:
-    return {"window_start": windows, "n": pa.array(n, pa.int64()),
+    return {"window_start": _utc(windows), "n": pa.array(n, pa.int64()),
             "factor": pa.array([f.ravel() for f in factors], pa.list_(pa.float64())), BUCKET: spans}
 
 
@@ -165,7 +170,7 @@ class OnlineModel:
                 out.append((start, n, w, after))
                 w = after
             starts, n, before, weights = zip(*out)
-            return pa.table({"window_start": pa.array(starts, windows["window_start"].type), "n": n,
+            return pa.table({"window_start": _utc(pa.array(starts, windows["window_start"].type)), "n": n,
                              "before": list(before), "weights": list(weights), BUCKET: windows[BUCKET]})
 
         return walk
