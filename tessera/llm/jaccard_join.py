@@ -215,25 +215,33 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", word
     # Boilerplate would give unlike texts common signatures.
     popular = popular_ngrams(read, words)
 
+    def names(values: np.ndarray, at: np.ndarray) -> pa.Array:
+        """A hash of each set as a whole."""
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(mixed(values), out=sums[1:])
+        return pa.array(mixed(sums[at[1:]] - sums[at[:-1]] + np.diff(at).astype(np.uint64) * MIX).view(np.int64))
+
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in blocks(batches, "_text"):
+            values, at = ngram_sets(data, offsets, words)
+            yield pa.RecordBatch.from_arrays([rows.column(key), pa.array(np.diff(at), pa.int64()), names(values, at)],
+                                             [key, "n_ngrams", "name"])
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in blocks(batches, "_text"):
             values, at = ngram_sets(data, offsets, words)
             signatures, begin = bands.signatures(values, at, popular[values >> np.uint64(64 - POPULAR_BITS)])
-            sums = np.zeros(len(values) + 1, np.uint64)
-            np.cumsum(mixed(values), out=sums[1:])
-            name = mixed(sums[at[1:]] - sums[at[:-1]] + np.diff(at).astype(np.uint64) * MIX).view(np.int64)
-            yield pa.RecordBatch.from_arrays([
-                rows.column(key), pa.array(np.diff(at), pa.int64()), pa.array(name),
-                pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(signatures.view(np.int64)))],
-                [key, "n_ngrams", "name", "signatures"])
-
-    sets = write_table(read.mapInArrow(
-        summarise, f"`{key}` {kind}, n_ngrams long, name long, signatures array<long>"),
-        new_run_dir(spark, "ngram-sets"))
+            yield pa.RecordBatch.from_arrays(
+                [names(values, at), pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(signatures.view(np.int64)))],
+                ["name", "signatures"])
+
+    sets = write_table(read.mapInArrow(summarise, f"`{key}` {kind}, n_ngrams long, name long"), new_run_dir(spark, "ngram-sets"))
 
+    # Signatures take as much room as the texts.  They go straight to where they are compared and are never stored.
+    signed = read.select("_text").mapInArrow(sign, "name long, signatures array<long>")
     # Neighbours in the list of a signature are enough to connect all that have it.
     before = F.lag("name").over(Window.partitionBy("signature").orderBy("name"))
-    edges = (sets.select("name", F.explode("signatures").alias("signature"))
+    edges = (signed.select("name", F.explode("signatures").alias("signature"))
              .withColumn("before", before).filter("before != name")
              .select(F.col("before").alias("a"), F.col("name").alias("b")).distinct())
     family = write_table(connected_components(edges), new_run_dir(spark, "families"))

@@ -6,6 +6,7 @@ import numpy as np
 
 from tessera.llm import jaccard_join
 from tessera.llm.components import connected_components
+from tessera.session import OUTPUT_CONF
 from tessera.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -78,3 +79,18 @@ def test_components_of_long_chain(spark):
     chain = spark.range(300).selectExpr("id * 7919 % 301 AS a", "(id + 1) * 7919 % 301 AS b")
     rows = connected_components(chain.union(spark.sql("SELECT 900L, 901L UNION ALL SELECT 5L, 5L"))).collect()
     assert {r.node: r.component for r in rows} == {**{i: 0 for i in range(301)}, 900: 900, 901: 900}
+
+
+def test_stored_tables_are_smaller_than_the_texts(spark, tmp_path):
+    # Made-up texts of random words, which hardly compress.
+    draw = np.random.default_rng(4)
+    rows = [(i, " ".join(f"{w:x}" for w in draw.integers(0, 1 << 40, 400))) for i in range(300)]
+    before = spark.conf.get(OUTPUT_CONF)
+    spark.conf.set(OUTPUT_CONF, str(tmp_path))
+    try:
+        found = jaccard_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert found.filter("component != doc_id").count() == 0
+    finally:
+        spark.conf.set(OUTPUT_CONF, before)
+    stored = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file())
+    assert stored < 0.1 * sum(len(text) for _, text in rows)
