@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.operators import matching
@@ -49,3 +50,15 @@ def test_equal_items_go_by_id_and_text_ids_work(spark):
     assert [r.match for r in best_matches(user, items, 5).orderBy("rank").collect()] == [f"i{n:02}" for n in range(5)]
     assert best_matches(user.limit(0), items, 5).count() == 0
     assert best_matches(user, items.limit(0), 5).count() == 0
+
+
+def test_short_items_are_not_scored(monkeypatch):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(20_000, 4)) / np.arange(1, 20_001)[:, None]
+    q = rng.normal(size=(300, 4))
+    scored, goodness = [], matching._goodness
+    monkeypatch.setattr(matching, "_goodness", lambda a, b, m: scored.append(len(a) * len(b)) or goodness(a, b, m))
+    queries = pa.table({"vec": list(q), "skip": pa.array([[]] * len(q), pa.list_(pa.int64()))})
+    _, found, _ = matching._match_blocks(queries, pa.table({"id": np.arange(len(x)), "vec": list(x)}), 5, DOT)
+    assert np.concatenate(found).reshape(-1, 5).tolist() == np.argsort(-(q @ x.T), axis=1)[:, :5].tolist()
+    assert sum(scored) < len(q) * len(x) / 5
