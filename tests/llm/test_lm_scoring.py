@@ -148,6 +148,16 @@ def test_mixer_learns_from_training_texts(spark, small_dir):
     assert np.abs(model.weights - 0.35).max() > 0.01 and model.hits.sum() > 1000
 
 
+def test_every_training_text_teaches_the_mixer(spark):
+    # Made-up sentences.
+    texts = [f"boat {i} lay near the harbour of {i * 7}" for i in range(40)]
+    docs = spark.createDataFrame([(t,) for t in texts], "_text string").repartition(3)
+    model = lm_scoring.learn_model(docs)
+    code = model.tables.value.code
+    bits = sum(int(code.length[list((t + "  ").encode())].sum()) for t in texts)
+    assert model.hits.sum() == pytest.approx(bits)
+
+
 def test_texts_are_coded_in_small_blocks():
     texts = pa.RecordBatch.from_pydict({"_text": ["some words " * 20_000] * 6})
     sizes = [len(data) for _, data, _, _ in lm_scoring._rows([texts])]
